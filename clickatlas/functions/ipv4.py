@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Four dot-separated runs of decimal digits and nothing else (\z is the very
-# end of the text, so no trailing line break slips through). Each run is
-# bounded to 0-255 after the cast, so leading zeros are accepted as decimal.
-_DOTTED = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
+# One octet: any leading zeros, then a decimal number 0 to 255.
+_OCTET = r"0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+# Exactly four octets and nothing else; \z is the very end of the text, so
+# not even a trailing line break is accepted.
+_DOTTED = r"^" + r"\.".join([_OCTET] * 4) + r"\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -23,15 +24,9 @@ def ip_number(address: str | Column) -> Column:
     octets over 255, signs, spaces, line breaks, IPv6 text or words.
     """
     text = _col(address)
-    shaped = text.rlike(_DOTTED)
-    parts = F.split(text, r"\.")
-    octets = [F.try_element_at(parts, F.lit(i)).try_cast("long") for i in range(1, 5)]
-    in_range = F.lit(True)
-    for octet in octets:
-        in_range = in_range & octet.isNotNull() & (octet <= 255)
-    value = (F.shiftleft(octets[0], 24) + F.shiftleft(octets[1], 16)
-             + F.shiftleft(octets[2], 8) + octets[3])
-    return F.when(shaped & in_range, value)
+    value = F.aggregate(F.split(text, r"\."), F.lit(0).cast("long"),
+                        lambda acc, octet: acc * 256 + octet.cast("long"))
+    return F.when(text.rlike(_DOTTED), value)
 
 
 def cidr_address(network: str | Column) -> Column:
@@ -51,7 +46,7 @@ def cidr_length(network: str | Column) -> Column:
 
 def host_bits_clear(net: Column, plen: Column) -> Column:
     """True when no address bit below the prefix length is set."""
-    low_bits = F.shiftleft(F.lit(1).cast("long"), 32 - plen) - 1
+    low_bits = F.call_function("shiftleft", F.lit(1).cast("long"), 32 - plen) - 1
     return net.bitwiseAND(low_bits) == 0
 
 

@@ -32,12 +32,14 @@ def identities(cookie_map: DataFrame, people: DataFrame) -> DataFrame:
 
 def click_emails(clicks: DataFrame, cookie_map: DataFrame) -> DataFrame:
     """Each click once per mapping row of its cookie, with email and mapped_at."""
-    return join_dimension(clicks, mappings(cookie_map), "cookie", "inner")
+    joined = join_dimension(clicks, mappings(cookie_map), "cookie", "inner")
+    return joined.select(*clicks.columns, "email", "mapped_at")
 
 
 def identified_clicks(clicks: DataFrame, cookie_map: DataFrame, people: DataFrame) -> DataFrame:
     """Each click once per (mapping, person) pair it links to."""
-    return join_dimension(clicks, identities(cookie_map, people), "cookie", "inner")
+    joined = join_dimension(clicks, identities(cookie_map, people), "cookie", "inner")
+    return joined.select(*clicks.columns, "email", "mapped_at", *PERSON_DETAILS)
 
 
 def clicks_per_cookie(clicks: DataFrame) -> DataFrame:

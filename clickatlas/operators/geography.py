@@ -29,7 +29,8 @@ def attach_locations(clicks: DataFrame, locations: DataFrame) -> DataFrame:
     A repeated id multiplies the click; a NULL or unknown id keeps one row
     with NULL names.
     """
-    return join_dimension(clicks, location_names(locations), "geoname_id", "left")
+    joined = join_dimension(clicks, location_names(locations), "geoname_id", "left")
+    return joined.select(*clicks.columns, *LOCATION_NAMES)
 
 
 def geoname_counts(click_geonames: DataFrame) -> DataFrame:

@@ -26,14 +26,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickatlas.functions.ipv4 import ip_number, masked
-from clickatlas.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, join_dimension
+from clickatlas.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
+from clickatlas.session import ensure_checkpoint_dir
 
 _IP = "_ip_number"
 
 
-def _keyed(blocks: DataFrame) -> DataFrame:
-    return blocks.select((F.col("net") * 64 + F.col("plen")).alias("_bkey"),
-                         F.col("geoname_id").alias("_bgeo"))
+class KeyedBlocks:
+    """A usable block table keyed for probing, with its size and prefix lengths.
+
+    The keyed table is checkpointed once, so its row count, its lengths and
+    every probe read the same materialized rows instead of parsing the block
+    list again.
+    """
+
+    def __init__(self, blocks: DataFrame, materialize: bool = True):
+        keyed = blocks.select((F.col("net") * 64 + F.col("plen")).alias("_bkey"),
+                              F.col("geoname_id").alias("_bgeo"), F.col("plen").alias("_bplen"))
+        if materialize and not keyed.isStreaming:
+            ensure_checkpoint_dir(keyed.sparkSession)
+            keyed = keyed.checkpoint(eager=True)
+        stats = keyed.agg(F.count(F.lit(1)).alias("rows"),
+                          F.array_sort(F.collect_set("_bplen")).alias("lengths")).first()
+        self.table = keyed.select("_bkey", "_bgeo")
+        self.rows = stats["rows"]
+        self.lengths = sorted(stats["lengths"] or [], reverse=True)
 
 
 def prefix_lengths(blocks: DataFrame) -> list[int]:
@@ -46,10 +63,9 @@ def _chained(df: DataFrame, keyed: DataFrame, lengths: Sequence[int], out: str,
     cur = df
     found = []
     for plen in lengths:
-        k, g = f"_k{plen}", f"_g{plen}"
-        probe = side.select(F.col("_bkey").alias(k), F.col("_bgeo").alias(g))
-        cur = cur.join(probe, (masked(F.col(_IP), plen) * 64 + plen) == F.col(k), "left")
-        found.append(F.col(g))
+        probe = side.alias(f"_b{plen}")
+        cur = cur.join(probe, (masked(F.col(_IP), plen) * 64 + plen) == F.col(f"_b{plen}._bkey"), "left")
+        found.append(F.col(f"_b{plen}._bgeo"))
     geo = F.coalesce(*found) if found else F.lit(None).cast("long")
     return cur.select(*[F.col(c) for c in df.columns if c != _IP], geo.alias(out))
 
@@ -65,22 +81,20 @@ def _exploded(df: DataFrame, keyed: DataFrame, lengths: Sequence[int], out: str)
     return join_dimension(df, best, _IP, "left").drop(_IP)
 
 
-def longest_prefix_join(df: DataFrame, blocks: DataFrame, ip: str = "ip", out: str = "geoname_id",
-                        lengths: Sequence[int] | None = None,
+def longest_prefix_join(df: DataFrame, blocks: DataFrame | KeyedBlocks, ip: str = "ip",
+                        out: str = "geoname_id",
                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Add ``out``: the geoname_id of the most specific usable block holding ``ip``.
 
     ``blocks`` is a usable block table (net, plen, geoname_id), one row per
-    network, as made by ``usable_blocks``. NULL when the address is not
-    valid dotted IPv4 or no block holds it. Both edge addresses of a block
-    belong to it. One output row per input row, repeats included. Pass
-    ``lengths`` to skip reading the lengths from the blocks.
+    network, as made by ``usable_blocks``, or the same already keyed. NULL
+    when the address is not valid dotted IPv4 or no block holds it. Both edge
+    addresses of a block belong to it. One output row per input row,
+    repeats included.
     """
-    lengths = list(lengths) if lengths is not None else prefix_lengths(blocks)
-    lengths = sorted(set(lengths), reverse=True)
-    keyed = _keyed(blocks)
+    keyed = blocks if isinstance(blocks, KeyedBlocks) else KeyedBlocks(blocks)
     with_number = df.withColumn(_IP, ip_number(F.col(ip)))
-    small = fits_broadcast(keyed, max_broadcast_rows)
+    small = keyed.rows <= max_broadcast_rows
     if small or df.isStreaming:
-        return _chained(with_number, keyed, lengths, out, broadcast=small)
-    return _exploded(with_number, keyed, lengths, out)
+        return _chained(with_number, keyed.table, keyed.lengths, out, broadcast=small)
+    return _exploded(with_number, keyed.table, keyed.lengths, out)

@@ -62,3 +62,11 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     other and nothing has to be cleared.
     """
     return "/".join([checkpoint_root(spark), "clickatlas", *parts, uuid.uuid4().hex])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)

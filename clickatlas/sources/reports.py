@@ -11,10 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from clickatlas.operators.indexing import with_new_ids
-from clickatlas.session import ensure_checkpoint_dir
+from clickatlas.session import ensure_checkpoint_dir, path_exists
 
 
 def stamp(df: DataFrame, name: str, at: dt.datetime) -> DataFrame:
@@ -32,11 +31,14 @@ class ReportStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def exists(self, table: str) -> bool:
+        """Whether the table has been written."""
+        return path_exists(self.spark, self.path(table))
+
     def read(self, table: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
+        if not self.exists(table):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     def next_id(self, table: str, schema: T.StructType) -> int:
         if "id" not in schema.fieldNames():

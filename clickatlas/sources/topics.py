@@ -24,12 +24,22 @@ def click_stream(spark: SparkSession, servers: str, topic: str, starting: str =
             .load())
 
 
+def _stream_path(spark: SparkSession, path: str) -> str:
+    """A file stream reads folders; a single file is named by a glob matching only itself."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and not fs.getFileStatus(hadoop_path).isDirectory():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of records stored as Parquet under ``path``, with the declared record schema."""
+    """A stream of records stored as Parquet at ``path`` (a folder or one file), with the declared schema."""
     reader = spark.readStream.schema(RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(_stream_path(spark, path))
 
 
 def decode_records(records: DataFrame) -> DataFrame:

@@ -10,9 +10,12 @@ Two plans:
 * The block table is broadcast after its row count is checked. Every probe
   reuses that one broadcast, clicks are never shuffled, and the plan also
   runs on a stream.
-* Beyond the bound, the distinct addresses are exploded over the lengths,
-  shuffle-joined with the blocks, reduced to the longest match per address,
-  and joined back to the clicks with hot addresses salted.
+* Beyond the bound, blocks of length 16 or less, of which there can be at
+  most 2^17, are still probed by broadcast. For the longer lengths the
+  distinct addresses are exploded over the lengths, shuffle-joined with the
+  blocks (a key of length 17 or more covers at most 2^15 addresses, so no
+  key is hot), reduced to the longest match per address, and joined back to
+  the clicks with hot addresses salted.
 
 Clicks have no id, so the winner is never chosen by grouping click rows;
 each click keeps exactly one row.
@@ -30,6 +33,8 @@ from clickatlas.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 from clickatlas.session import ensure_checkpoint_dir
 
 _IP = "_ip_number"
+# Blocks this short number at most 2^(SHORT_PREFIX + 1) - 1, so they always fit a broadcast.
+SHORT_PREFIX = 16
 
 
 class KeyedBlocks:
@@ -97,4 +102,16 @@ def longest_prefix_join(df: DataFrame, blocks: DataFrame | KeyedBlocks, ip: str
     small = keyed.rows <= max_broadcast_rows
     if small or df.isStreaming:
         return _chained(with_number, keyed.table, keyed.lengths, out, broadcast=small)
-    return _exploded(with_number, keyed.table, keyed.lengths, out)
+    long_lengths = [p for p in keyed.lengths if p > SHORT_PREFIX]
+    short_lengths = [p for p in keyed.lengths if p <= SHORT_PREFIX]
+    short_table = keyed.table.where(F.pmod(F.col("_bkey"), F.lit(64)) <= SHORT_PREFIX)
+    long_table = keyed.table.where(F.pmod(F.col("_bkey"), F.lit(64)) > SHORT_PREFIX)
+    matched = with_number
+    if long_lengths:
+        matched = _exploded(matched.withColumn("_keep", F.col(_IP)), long_table, long_lengths, "_long") \
+            .withColumnRenamed("_keep", _IP)
+    else:
+        matched = matched.withColumn("_long", F.lit(None).cast("long"))
+    matched = _chained(matched, short_table, short_lengths, "_short", broadcast=True)
+    columns = [c for c in df.columns]
+    return matched.select(*columns, F.coalesce(F.col("_long"), F.col("_short")).alias(out))

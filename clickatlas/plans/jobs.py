@@ -67,7 +67,7 @@ def run_geography(clicks: DataFrame, blocks: DataFrame, locations: DataFrame, st
     rows_before = observed.get["rows_before"]
     for report, name in GEOGRAPHY_REPORTS.items():
         rows = stamp(geography.counts_by(grain, name), "last_modified_time", run_at)
-        store.append(report, rows, geography_report_schema(name))
+        store.append(report, rows, geography_report_schema(name), deterministic=True)
     written = [store.read(report, geography_report_schema(name))
                .where(F.col("last_modified_time") == F.lit(run_at).cast("timestamp_ntz"))
                .select(F.lit(report).alias("report"), F.col(name).alias("name"), "count", "last_modified_time")
@@ -102,7 +102,7 @@ def run_audience(clicks: DataFrame, cookie_map: DataFrame, people: DataFrame, st
         checks[f"{column}_total"] = total
         if total != joined_rows:
             raise RuntimeError(f"{column} report sums to {total}, not {joined_rows} joined rows")
-        store.append(report, stamp(rows, "date_and_time", run_at), schema)
+        store.append(report, stamp(rows, "date_and_time", run_at), schema, deterministic=True)
     gender = store.read("gender", GENDER_REPORT).select(
         F.lit("gender").alias("report"), F.col("gender").alias("value"), "count", "date_and_time")
     year = store.read("birthDate", YEAR_REPORT).select(

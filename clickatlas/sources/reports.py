@@ -46,16 +46,18 @@ class ReportStore:
         top = self.read(table, schema).agg(F.max("id")).first()[0]
         return 1 if top is None else top + 1
 
-    def append(self, table: str, rows: DataFrame, schema: T.StructType) -> None:
+    def append(self, table: str, rows: DataFrame, schema: T.StructType, deterministic: bool = False) -> None:
         """Append rows, giving them new ids when the table has an id column.
 
-        The rows are checkpointed first so that ids are assigned to a fixed
-        set of rows even if a task is retried.
+        Ids are assigned to a fixed set of rows: unless the caller says the
+        rows are computed deterministically (for instance from a checkpoint),
+        they are checkpointed first, so a retried task cannot change them.
         """
         if "id" in schema.fieldNames() and "id" not in rows.columns:
-            ensure_checkpoint_dir(self.spark)
-            fixed = rows.checkpoint(eager=True)
-            rows = with_new_ids(fixed, "id", self.next_id(table, schema))
+            if not deterministic:
+                ensure_checkpoint_dir(self.spark)
+                rows = rows.checkpoint(eager=True)
+            rows = with_new_ids(rows, "id", self.next_id(table, schema))
         rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
             .write.mode("append").parquet(self.path(table))
 

@@ -60,3 +60,24 @@ def heavy_cookies(clicks: DataFrame, total: int, min_share: float = 0.01) -> Dat
     return (per_cookie.where(F.col("clicks") >= threshold)
             .select("cookie", "clicks", (F.col("clicks") / F.lit(total)).alias("share"), "addresses",
                     (F.col("_direct") / F.col("clicks")).alias("direct_share")))
+
+
+def batch_repeats(lines: DataFrame) -> DataFrame:
+    """Landing batches whose lines repeat an earlier batch exactly, as a multiset.
+
+    Each batch gets an order-independent fingerprint: its line count and two
+    sums of 64-bit line hashes. Batches sharing a fingerprint are matched to
+    the earliest of them by landing time (the number after the last '-' of the
+    batch name, then the name).
+    """
+    landed_ms = F.substring_index(F.col("batch"), "-", -1).try_cast("long")
+    prints = (lines.groupBy("batch")
+              .agg(F.count(F.lit(1)).alias("lines"),
+                   F.sum(F.xxhash64("line").cast("decimal(20,0)")).alias("_h1"),
+                   F.sum(F.xxhash64(F.lit("second"), "line").cast("decimal(20,0)")).alias("_h2"))
+              .withColumn("_order", F.struct(landed_ms.alias("ms"), F.col("batch").alias("name"))))
+    keys = ["lines", "_h1", "_h2"]
+    first = prints.groupBy(*keys).agg(F.min("_order").alias("_first"))
+    return (prints.join(first, keys)
+            .where(F.col("_order") != F.col("_first"))
+            .select("batch", F.col("_first.name").alias("original_batch"), "lines"))

@@ -48,3 +48,8 @@ CRAWLER_COOKIES_SQL = (
     "SELECT cookie, clicks, clicks / total AS share, addresses, direct / clicks AS direct_share FROM c, t "
     "WHERE clicks >= greatest(1, CAST(floor(total * 0.01) AS BIGINT))"
 )
+
+
+def landed_batch_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Landing directories whose lines repeat an earlier batch, which double every count."""
+    return quality.batch_repeats(tables.read_landed_lines(spark, root))

@@ -50,3 +50,8 @@ def click_json(fields: Sequence[str] = CLICK_FIELDS) -> Column:
 def utf8(text: str | Column) -> Column:
     """The UTF-8 bytes of a text column."""
     return F.encode(_col(text), "UTF-8")
+
+
+def ntz_literal(value) -> Column:
+    """A zone-free timestamp literal for a naive datetime, whatever the session or process zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickatlas.functions.labels import COUNTRY_THRESHOLDS, REFERRER_THRESHOLDS, band
+from clickatlas.functions.records import ntz_literal
 
 # The referrer dashboard's fixed range, inclusive at both ends.
 REFERRER_RANGE = (dt.datetime(2014, 10, 1, 20, 0, 0), dt.datetime(2019, 10, 16, 19, 59, 59))
@@ -28,8 +29,8 @@ def _ts(value: dt.datetime | str) -> dt.datetime:
 
 def in_time_range(df: DataFrame, column: str, start: dt.datetime | str, end: dt.datetime | str) -> DataFrame:
     """Rows whose time lies in [start, end], zone-free."""
-    lo = F.lit(_ts(start)).cast("timestamp_ntz")
-    hi = F.lit(_ts(end)).cast("timestamp_ntz")
+    lo = ntz_literal(_ts(start))
+    hi = ntz_literal(_ts(end))
     return df.where(F.col(column).between(lo, hi))
 
 

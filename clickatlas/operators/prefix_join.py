@@ -58,11 +58,6 @@ class KeyedBlocks:
         self.lengths = sorted(stats["lengths"] or [], reverse=True)
 
 
-def prefix_lengths(blocks: DataFrame) -> list[int]:
-    """The distinct prefix lengths of a usable block table, longest first (at most 33)."""
-    return sorted((r[0] for r in blocks.select("plen").distinct().collect()), reverse=True)
-
-
 def _chained(df: DataFrame, keyed: DataFrame, lengths: Sequence[int], out: str, broadcast: bool) -> DataFrame:
     side = F.broadcast(keyed) if broadcast else keyed
     cur = df

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickatlas.functions.ipv4 import ip_number
 from clickatlas.operators import audits, geography

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickatlas.functions.records import ntz_literal
 from clickatlas.operators import audience, geography
 from clickatlas.operators.blocks import usable_blocks
 from clickatlas.operators.prefix_join import longest_prefix_join
@@ -69,7 +70,7 @@ def run_geography(clicks: DataFrame, blocks: DataFrame, locations: DataFrame, st
         rows = stamp(geography.counts_by(grain, name), "last_modified_time", run_at)
         store.append(report, rows, geography_report_schema(name), deterministic=True)
     written = [store.read(report, geography_report_schema(name))
-               .where(F.col("last_modified_time") == F.lit(run_at).cast("timestamp_ntz"))
+               .where(F.col("last_modified_time") == ntz_literal(run_at))
                .select(F.lit(report).alias("report"), F.col(name).alias("name"), "count", "last_modified_time")
                for report, name in GEOGRAPHY_REPORTS.items()]
     result = written[0].unionByName(written[1]).unionByName(written[2])
@@ -107,7 +108,7 @@ def run_audience(clicks: DataFrame, cookie_map: DataFrame, people: DataFrame, st
         F.lit("gender").alias("report"), F.col("gender").alias("value"), "count", "date_and_time")
     year = store.read("birthDate", YEAR_REPORT).select(
         F.lit("year").alias("report"), F.col("year").alias("value"), "count", "date_and_time")
-    stamped = F.col("date_and_time") == F.lit(run_at).cast("timestamp_ntz")
+    stamped = F.col("date_and_time") == ntz_literal(run_at)
     return RunResult(gender.unionByName(year).where(stamped), checks)
 
 

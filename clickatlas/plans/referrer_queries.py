@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickatlas.functions.records import ntz_literal
 from clickatlas.functions.text import click_day, referrer_host
 from clickatlas.operators import history
 from clickatlas.operators.referrers import referrer_daily_counts as daily_counts
@@ -47,7 +48,7 @@ def top_referrers_from_clicks(spark: SparkSession, root: str, n: int = 10) -> Da
     start, end = history.REFERRER_RANGE
     counts = daily_counts(tables.read_clicks(spark, root))
     midnight = F.col("dtime").cast("timestamp_ntz")
-    in_range = counts.where(midnight.between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+    in_range = counts.where(midnight.between(ntz_literal(start), ntz_literal(end)))
     per_host = (in_range.groupBy("referrer_host")
                 .agg(F.max("dtime").alias("time"), F.sum("count").cast("long").alias("count"))
                 .select("time", F.col("referrer_host").alias("metric"), "count"))

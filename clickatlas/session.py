@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "clickatlas",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+                  shuffle_partitions: int = 8, conf: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on, the UI off and UTC as session zone.
 
     All time handling in the library is zone-free, so the zone only affects
@@ -22,8 +22,8 @@ def build_session(master: str = "local[*]", app_name: str = "clickatlas",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC"))
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 

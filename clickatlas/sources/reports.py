@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickatlas.functions.records import ntz_literal
 from clickatlas.operators.indexing import with_new_ids
 from clickatlas.session import ensure_checkpoint_dir, path_exists
 
 
 def stamp(df: DataFrame, name: str, at: dt.datetime) -> DataFrame:
     """Add the run time to every row; one stamp per run, shared by its reports."""
-    return df.withColumn(name, F.lit(at).cast("timestamp_ntz"))
+    return df.withColumn(name, ntz_literal(at))
 
 
 class ReportStore:

@@ -1,7 +1,6 @@
 from collections import Counter
 
 from clickatlas.operators import audience
-from clickatlas.operators.joins import join_dimension
 
 
 def _worked_example(spark):

@@ -2,7 +2,6 @@ import ipaddress
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickatlas.functions.ipv4 import ip_number
 from clickatlas.operators.blocks import block_validation, usable_blocks

@@ -1,6 +1,5 @@
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from clickatlas.operators.joins import hot_keys, join_dimension, salted_join
 

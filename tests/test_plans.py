@@ -3,7 +3,6 @@
 import datetime as dt
 
 from clickatlas.plans import geography_queries, history_queries, audience_queries, referrer_queries
-from clickatlas.sources import tables
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas")

@@ -3,8 +3,6 @@ import json
 import os
 import uuid
 
-from pyspark.sql import functions as F
-
 from clickatlas.plans.people_queries import assign_person_ids, write_people_csv
 from clickatlas.schemas import CLICK_FIELDS, PERSON, RECORD
 from clickatlas.sources import tables, topics

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from clickatlas.operators.blocks import usable_blocks
 from clickatlas.operators.prefix_join import KeyedBlocks
-from clickatlas.operators import geography
 from clickatlas.operators.audience import audience_counts, audience_grain
 from clickatlas.operators.referrers import referrer_daily_counts
 from clickatlas.plans.geography_queries import geography_counts_of
-from clickatlas.schemas import RECORD
 from clickatlas.sources import tables, topics
 from clickatlas.streaming import counts, landing
 

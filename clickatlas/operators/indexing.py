@@ -18,9 +18,12 @@ def with_stored_order(df: DataFrame) -> DataFrame:
     """Add _file and _row: the source file and the row's position in it.
 
     Must be applied directly to a file scan; (_file, _row) is the stored order.
+    Parquet gives the row index itself. Text formats have none, so their rows
+    are numbered in scan order, which follows the file.
     """
-    return df.select("*", F.col("_metadata.file_path").alias("_file"),
-                     F.col("_metadata.row_index").alias("_row"))
+    fields = df.select("_metadata.*").columns
+    row = F.col("_metadata.row_index") if "row_index" in fields else F.monotonically_increasing_id()
+    return df.select("*", F.col("_metadata.file_path").alias("_file"), row.alias("_row"))
 
 
 def dense_index(df: DataFrame, name: str, order: tuple[str, str] = ("_file", "_row"),

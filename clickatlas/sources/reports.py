@@ -73,3 +73,43 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
     """Scan stored report history from a database table."""
     return spark.read.jdbc(url, table, properties=properties)
+
+
+class JdbcReportStore(ReportStore):
+    """Report tables in a database, appended and read over JDBC.
+
+    Same interface as :class:`ReportStore`; ``writers`` caps the number of
+    concurrent connections an append opens.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str], writers: int | None = 8):
+        super().__init__(spark, url)
+        self.url = url
+        self.properties = properties
+        self.writers = writers
+
+    def exists(self, table: str) -> bool:
+        try:
+            read_jdbc(self.spark, self.url, f"(SELECT 1 AS one FROM {table} WHERE 1 = 0) probe",
+                      self.properties).schema
+            return True
+        except Exception:
+            return False
+
+    def read(self, table: str, schema: T.StructType) -> DataFrame:
+        if not self.exists(table):
+            return self.spark.createDataFrame([], schema)
+        return conform_columns(read_jdbc(self.spark, self.url, table, self.properties), schema)
+
+    def append(self, table: str, rows: DataFrame, schema: T.StructType, deterministic: bool = False) -> None:
+        """Append rows; the database assigns ids, as auto-increment report tables do."""
+        columns = [f for f in schema.fields if f.name != "id"]
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in columns])
+        append_jdbc(out, self.url, table, self.properties, self.writers)
+
+
+def conform_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select the declared columns by name, case-insensitively, as databases may fold names."""
+    by_lower = {c.lower(): c for c in df.columns}
+    return df.select(*[F.col(f"`{by_lower.get(f.name.lower(), f.name)}`").cast(f.dataType).alias(f.name)
+                       for f in schema.fields])

@@ -24,7 +24,7 @@ from clickatlas.operators import audience, geography
 from clickatlas.operators.blocks import usable_blocks
 from clickatlas.operators.prefix_join import longest_prefix_join
 from clickatlas.operators.referrers import referrer_daily_counts
-from clickatlas.schemas import GEOGRAPHY_REPORTS, URLCOUNT, geography_report_schema
+from clickatlas.schemas import GEOGRAPHY_REPORTS, REFERRER_REPORT, geography_report_schema
 from clickatlas.session import ensure_checkpoint_dir, work_dir
 from clickatlas.sources import tables
 from clickatlas.sources.reports import ReportStore, stamp
@@ -82,8 +82,8 @@ def run_referrers(clicks: DataFrame, store: ReportStore) -> RunResult:
     """Count clicks per referrer host and day and append them; the table has no run stamp."""
     counts = referrer_daily_counts(clicks)
     rows = counts.select("referrer_host", "count", F.col("dtime").cast("timestamp_ntz").alias("dtime"))
-    store.append("urlcount", rows, URLCOUNT)
-    stored = store.read("urlcount", URLCOUNT)
+    store.append("urlcount", rows, REFERRER_REPORT)
+    stored = store.read("urlcount", REFERRER_REPORT)
     return RunResult(stored.select("referrer_host", F.col("dtime").cast("date").alias("dtime"),
                                    F.col("count").cast("long").alias("count")))
 

@@ -67,6 +67,15 @@ URLCOUNT = T.StructType([
 ])
 
 
+# Referrer report rows as this library appends them: counts are 64-bit.
+REFERRER_REPORT = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("referrer_host", T.StringType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("dtime", T.TimestampNTZType()),
+])
+
+
 def geography_report_schema(name_column: str) -> T.StructType:
     """Stored continent, country or city report rows."""
     return T.StructType([

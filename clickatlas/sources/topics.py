@@ -34,12 +34,17 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of records stored as Parquet at ``path`` (a folder or one file), with the declared schema."""
+def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                  topic: str | None = None) -> DataFrame:
+    """A stream of records stored as Parquet at ``path`` (a folder or one file), with the declared schema.
+
+    With ``topic``, only that topic's records are read, as a subscription would.
+    """
     reader = spark.readStream.schema(RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_path(spark, path))
+    records = reader.parquet(_stream_path(spark, path))
+    return records.where(F.col("topic") == topic) if topic else records
 
 
 def decode_records(records: DataFrame) -> DataFrame:

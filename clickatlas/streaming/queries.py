@@ -17,8 +17,12 @@ from clickatlas.sources import tables, topics
 from clickatlas.streaming import counts, landing
 
 
+CLICK_TOPIC = "web-clicks"
+
+
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return topics.record_stream(spark, tables.table_path(root, "click_records"), max_files_per_trigger=1)
+    return topics.record_stream(spark, tables.table_path(root, "click_records"), max_files_per_trigger=1,
+                                topic=CLICK_TOPIC)
 
 
 def _run_twice(start) -> None:

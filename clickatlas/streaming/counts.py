@@ -1,10 +1,13 @@
 """Running click counts over the click topic.
 
 Each stream keeps its counts in Spark's state store under its checkpoint.
-After every micro-batch the counts that changed are written to the output
-folder under ``batch_id=<n>``; a replayed batch overwrites its own folder, so
-output stays exact across restarts. The current counts are, per key, the
-row of the latest batch that touched it.
+After every micro-batch the counts that changed are written under
+``<out>/updates/batch_id=<n>``; a replayed batch overwrites its own folder,
+so output stays exact across restarts. The current counts are, per key, the
+row of the latest batch that touched it. Every ``SNAPSHOT_EVERY`` batches
+the current counts are also written as ``<out>/snapshots/upto=<n>``, so a
+read takes the newest snapshot and only the updates after it, however long
+the stream has run.
 
 Counts are kept at the finest grain the reports need (the matched geoname_id
 for geography, gender and birth year for the audience), so the state stays
@@ -23,7 +26,7 @@ from clickatlas.functions.text import birth_year, click_day, referrer_host
 from clickatlas.operators import audience, geography
 from clickatlas.operators.joins import join_dimension
 from clickatlas.operators.prefix_join import KeyedBlocks, longest_prefix_join
-from clickatlas.session import path_exists
+from clickatlas.session import list_subfolders, path_exists
 from clickatlas.sources.json_lines import click_fields
 
 
@@ -32,9 +35,16 @@ def stream_clicks(records: DataFrame) -> DataFrame:
     return records.select(*click_fields(F.col("value").cast("string")))
 
 
-def _sink(counts: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+SNAPSHOT_EVERY = 50
+
+
+def _sink(counts: DataFrame, out: str, checkpoint: str, available_now: bool, keys: Sequence[str],
+          schema: str) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
+        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+            snapshot = current_counts(batch.sparkSession, out, keys, schema, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{out}/snapshots/upto={batch_id}")
 
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
@@ -42,12 +52,28 @@ def _sink(counts: DataFrame, out: str, checkpoint: str, available_now: bool) ->
     return writer.start()
 
 
-def current_counts(spark: SparkSession, out: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Per key, the count from the latest batch that updated it."""
-    if not path_exists(spark, out):
+def current_counts(spark: SparkSession, out: str, keys: Sequence[str], schema: str,
+                   upto: int | None = None) -> DataFrame:
+    """Per key, the count from the latest batch that updated it (up to batch ``upto``)."""
+    marks = sorted(int(name.split("=", 1)[1]) for name in list_subfolders(spark, f"{out}/snapshots")
+                   if name.startswith("upto="))
+    marks = [m for m in marks if upto is None or m < upto]
+    parts = []
+    after = -1
+    if marks:
+        after = marks[-1]
+        parts.append(spark.read.schema(schema).parquet(f"{out}/snapshots/upto={after}")
+                     .withColumn("batch_id", F.lit(after).cast("long")))
+    if path_exists(spark, f"{out}/updates"):
+        updates = spark.read.schema(schema + ", batch_id long").parquet(f"{out}/updates")
+        in_range = F.col("batch_id") > after
+        if upto is not None:
+            in_range = in_range & (F.col("batch_id") <= upto)
+        parts.append(updates.where(in_range))
+    if not parts:
         return spark.createDataFrame([], schema)
-    updates = spark.read.schema(schema + ", batch_id long").parquet(out)
-    return updates.groupBy(*keys).agg(F.max_by("count", "batch_id").alias("count"))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy(*keys).agg(F.max_by("count", "batch_id").alias("count"))
 
 
 REFERRER_SCHEMA = "referrer_host string, dtime date, count long"
@@ -60,7 +86,7 @@ def start_referrer_counts(records: DataFrame, out: str, checkpoint: str,
     clicks = stream_clicks(records)
     counts = (clicks.select(referrer_host("refererUrl").alias("referrer_host"), click_day("timestamp").alias("dtime"))
               .groupBy("referrer_host", "dtime").count())
-    return _sink(counts, out, checkpoint, available_now)
+    return _sink(counts, out, checkpoint, available_now, ["referrer_host", "dtime"], REFERRER_SCHEMA)
 
 
 def referrer_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -71,7 +97,8 @@ def start_geography_counts(records: DataFrame, blocks: KeyedBlocks, out: str, ch
                            available_now: bool = True) -> StreamingQuery:
     """Running clicks per matched geoname_id; the block table is a static side."""
     located = longest_prefix_join(stream_clicks(records), blocks)
-    return _sink(located.groupBy("geoname_id").count(), out, checkpoint, available_now)
+    return _sink(located.groupBy("geoname_id").count(), out, checkpoint, available_now, ["geoname_id"],
+                 GEONAME_SCHEMA)
 
 
 def geography_counts(spark: SparkSession, out: str, locations: DataFrame) -> DataFrame:
@@ -86,7 +113,8 @@ def start_audience_counts(records: DataFrame, cookie_map: DataFrame, people: Dat
     persons = people.select("email", "gender", birth_year("birthDate").alias("year"))
     links = cookie_map.select("cookie", "email").join(persons, "email").select("cookie", "gender", "year")
     linked = join_dimension(stream_clicks(records).select("cookie"), links, "cookie", "inner")
-    return _sink(linked.groupBy("gender", "year").count(), out, checkpoint, available_now)
+    return _sink(linked.groupBy("gender", "year").count(), out, checkpoint, available_now, ["gender", "year"],
+                 AUDIENCE_SCHEMA)
 
 
 def audience_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -51,7 +51,9 @@ def test_landing_resumes_without_loss_or_repeats(spark, parts):
     assert landed == Counter(r["value"] for r in records.select(F.col("value").cast("string")).collect())
 
 
-def test_running_counts_survive_restarts(spark, root, parts, scratch):
+@pytest.mark.parametrize("snapshot_every", [50, 1])
+def test_running_counts_survive_restarts(spark, root, parts, scratch, monkeypatch, snapshot_every):
+    monkeypatch.setattr(counts, "SNAPSHOT_EVERY", snapshot_every)
     records, base, paths = parts
     topic = os.path.join(scratch, "topic-" + uuid.uuid4().hex)
     os.makedirs(topic)
@@ -80,3 +82,5 @@ def test_running_counts_survive_restarts(spark, root, parts, scratch):
     assert got_geo == expected_geo
     expected_aud = Counter(tuple(r) for r in audience_counts(audience_grain(clicks, cookie_map, people)).collect())
     assert Counter(tuple(r) for r in counts.audience_counts(spark, out + "/aud").collect()) == expected_aud
+    snapshots = os.path.join(out, "ref", "snapshots")
+    assert os.path.exists(snapshots) == (snapshot_every == 1)

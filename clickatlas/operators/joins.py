@@ -37,9 +37,9 @@ def hot_keys(facts: DataFrame, on: str | Sequence[str], hot_share: float = DEFAU
     The result has at most 1 / hot_share rows, so it is safe to broadcast.
     """
     keys = _keys(on)
-    counts = facts.groupBy(*keys).count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
+    total = facts.count()
     threshold = max(1, int(total * hot_share))
+    counts = facts.groupBy(*keys).count()
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()

@@ -51,7 +51,7 @@ def host_bits_clear(net: Column, plen: Column) -> Column:
 
 
 def masked(number: Column, plen: int) -> Column:
-    """The network number of a /plen block that holds the address."""
+    """The network number of a /plen block that holds the address; NULL for a NULL address."""
     if plen == 0:
-        return F.lit(0).cast("long")
+        return F.when(number.isNotNull(), F.lit(0).cast("long"))
     return F.shiftleft(F.shiftright(number, 32 - plen), 32 - plen)

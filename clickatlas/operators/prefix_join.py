@@ -71,11 +71,11 @@ def _chained(df: DataFrame, keyed: DataFrame, lengths: Sequence[int], out: str,
 
 
 def _exploded(df: DataFrame, keyed: DataFrame, lengths: Sequence[int], out: str) -> DataFrame:
+    """Longest match per distinct address by a shuffle join; lengths must all be above zero."""
     addresses = df.select(_IP).where(F.col(_IP).isNotNull()).distinct()
     probes = addresses.select(_IP, F.explode(F.array(*[F.lit(p) for p in lengths])).alias("_plen"))
     mask = F.expr(f"shiftleft(shiftright({_IP}, 32 - _plen), 32 - _plen)")
-    probes = probes.withColumn("_bkey", F.when(F.col("_plen") == 0, F.lit(0).cast("long")).otherwise(mask) * 64
-                               + F.col("_plen"))
+    probes = probes.withColumn("_bkey", mask * 64 + F.col("_plen"))
     best = (probes.join(keyed, "_bkey")
             .groupBy(_IP).agg(F.max_by("_bgeo", "_plen").alias(out)))
     return join_dimension(df, best, _IP, "left").drop(_IP)
@@ -108,5 +108,4 @@ def longest_prefix_join(df: DataFrame, blocks: DataFrame | KeyedBlocks, ip: str
     else:
         matched = matched.withColumn("_long", F.lit(None).cast("long"))
     matched = _chained(matched, short_table, short_lengths, "_short", broadcast=True)
-    columns = [c for c in df.columns]
-    return matched.select(*columns, F.coalesce(F.col("_long"), F.col("_short")).alias(out))
+    return matched.select(*df.columns, F.coalesce(F.col("_long"), F.col("_short")).alias(out))

@@ -125,3 +125,15 @@ def test_block_validation_reasons(spark):
     assert [got[r] for r in rows] == expected
     usable = usable_blocks(df).collect()
     assert sorted((r["net"], r["plen"], r["geoname_id"]) for r in usable) == [(167772160, 8, 1), (218103808, 8, 4)]
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [2_000_000, 0])
+def test_invalid_addresses_stay_unmatched_under_a_default_route(spark, max_broadcast_rows):
+    blocks = usable_blocks(spark.createDataFrame(EXAMPLE_BLOCKS + [("0.0.0.0/0", 99)],
+                                                 "network string, geoname_id long"))
+    invalid = ["10.1.1.256", "10.1.2.3.9", "10.1.2", "::1", "", None, " 10.1.2.3", "words"]
+    clicks = spark.createDataFrame([(ip,) for ip in invalid + ["11.0.0.0", "10.1.2.3"]], "ip string")
+    got = {r["ip"]: r["geoname_id"] for r in
+           longest_prefix_join(clicks, blocks, max_broadcast_rows=max_broadcast_rows).collect()}
+    assert all(got[ip] is None for ip in invalid)
+    assert got["11.0.0.0"] == 99 and got["10.1.2.3"] == 4

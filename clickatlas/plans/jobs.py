@@ -4,7 +4,8 @@
   per continent, country and city, append to three report tables;
 * referrers: count per referrer host and day, append to the referrer table;
 * audience: link clicks to people, count per gender and birth year, check
-  the totals, append to two report tables.
+  the totals, append to two report tables;
+* landed reports: all three from landed JSON-lines batches, decoded once.
 
 Each job aggregates once at its finest grain, checkpoints that small table,
 and derives every report from it, so the clicks are read once per run.
@@ -27,6 +28,7 @@ from clickatlas.operators.referrers import referrer_daily_counts
 from clickatlas.schemas import GEOGRAPHY_REPORTS, REFERRER_REPORT, geography_report_schema
 from clickatlas.session import ensure_checkpoint_dir, work_dir
 from clickatlas.sources import tables
+from clickatlas.sources.json_lines import decode_lenient, read_landed_text
 from clickatlas.sources.reports import ReportStore, stamp
 
 GENDER_REPORT = T.StructType([
@@ -146,3 +148,22 @@ def append_continent_report(clicks: DataFrame, blocks: DataFrame, locations: Dat
     schema = geography_report_schema("continent_name")
     store.append("continent", rows, schema)
     return store.read("continent", schema)
+
+
+def run_landed_reports(spark: SparkSession, landed: str, blocks: DataFrame, locations: DataFrame,
+                       cookie_map: DataFrame, people: DataFrame, store: ReportStore,
+                       run_at: dt.datetime | None = None) -> dict[str, RunResult]:
+    """All reports from landed JSON-lines batches: decode once, then the three jobs with one stamp.
+
+    ``landed`` names the landing sink's root or a glob over batch folders. The
+    typed clicks are checkpointed, so the three jobs read them without
+    decoding the text again.
+    """
+    ensure_checkpoint_dir(spark)
+    run_at = run_at or _now()
+    clicks = decode_lenient(read_landed_text(spark, landed)).checkpoint(eager=True)
+    return {
+        "geography": run_geography(clicks, blocks, locations, store, run_at),
+        "referrers": run_referrers(clicks, store),
+        "audience": run_audience(clicks, cookie_map, people, store, run_at),
+    }

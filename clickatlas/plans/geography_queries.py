@@ -9,8 +9,8 @@ from clickatlas.operators import audits, geography
 from clickatlas.operators.blocks import block_validation as validate_blocks
 from clickatlas.operators.blocks import usable_blocks as parse_usable_blocks
 from clickatlas.operators.prefix_join import longest_prefix_join
-from clickatlas.plans.sql_fragments import (CLICK_GEONAMES, LOCATED_CLICKS, PARSED_BLOCKS, USABLE_BLOCKS,
-                                            ip_sql)
+from clickatlas.plans.sql_fragments import (CLICK_GEONAMES, LANDED_CLICKS, LOCATED_CLICKS, PARSED_BLOCKS,
+                                            USABLE_BLOCKS, geography_counts_sql, ip_sql)
 from clickatlas.schemas import GEOGRAPHY_REPORTS
 from clickatlas.sources import tables
 from clickatlas.sources.json_lines import decode_lenient
@@ -193,3 +193,5 @@ GEOGRAPHY_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{report}' AS report, {name} AS name, count(*) AS count FROM ({LOCATED_CLICKS}) GROUP BY {name}"
     for report, name in GEOGRAPHY_REPORTS.items()
 )
+
+LANDED_GEOGRAPHY_COUNTS_SQL = geography_counts_sql(LANDED_CLICKS)

@@ -9,7 +9,7 @@ from clickatlas.functions.records import ntz_literal
 from clickatlas.functions.text import click_day, referrer_host
 from clickatlas.operators import history
 from clickatlas.operators.referrers import referrer_daily_counts as daily_counts
-from clickatlas.plans.sql_fragments import day_sql, host_sql
+from clickatlas.plans.sql_fragments import LANDED_CLICKS, day_sql, host_sql, referrer_counts_sql
 from clickatlas.sources import tables
 from clickatlas.sources.json_lines import decode_lenient
 
@@ -99,3 +99,6 @@ def landed_referrer_counts(spark: SparkSession, root: str) -> DataFrame:
     """Clicks per referrer host and day, decoded from the landed JSON lines."""
     clicks = decode_lenient(tables.read_landed_lines(spark, root))
     return daily_counts(clicks)
+
+
+LANDED_REFERRER_COUNTS_SQL = referrer_counts_sql(LANDED_CLICKS)

@@ -62,3 +62,49 @@ IDENTIFIED_CLICKS = (
     "m.timestamp AS mapped_at, p.uuid, p.firstName, p.lastName, p.birthDate, p.gender, p.deviceID "
     "FROM page_clicks c JOIN cookie_emails m ON c.cookie = m.cookie JOIN people p ON m.email = p.email"
 )
+
+
+def decoded_clicks_sql(source: str, skip_blank: bool) -> str:
+    """Clicks decoded from JSON text in column ``line`` of a source: fields of an object, else NULL."""
+    fields = ", ".join(f"CASE WHEN ok THEN json_extract_string(line, '$.\"{f}\"') END AS {f}"
+                       for f in ("url", "refererUrl", "cookie", "timestamp", "ip"))
+    where = " WHERE NOT regexp_full_match(line, '\\s*')" if skip_blank else ""
+    return (f"SELECT {fields} FROM (SELECT line, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' "
+            f"AND regexp_matches(line, '\\}}\\s*$') ELSE false END AS ok FROM ({source}){where})")
+
+
+# Landed lines skip blank lines; every topic record gives one click.
+LANDED_CLICKS = decoded_clicks_sql("SELECT line FROM landed_lines", skip_blank=True)
+RECORD_CLICKS = decoded_clicks_sql("SELECT decode(value) AS line FROM click_records", skip_blank=False)
+
+
+def located_names_sql(clicks: str) -> str:
+    """Location names of every click of a source, one row per matching location row."""
+    return (
+        "WITH b AS (" + USABLE_BLOCKS + "), "
+        "c AS (SELECT row_number() OVER () AS rid, " + ip_sql("ip") + " AS n FROM (" + clicks + ")), "
+        "m AS (SELECT c.rid, arg_max(b.geoname_id, b.plen) AS geoname_id FROM c JOIN b "
+        "ON c.n >= b.net AND c.n <= b.net + (CAST(1 AS BIGINT) << (32 - b.plen)) - 1 GROUP BY c.rid) "
+        "SELECT l.continent_name, l.country_iso_code, l.city_name FROM c LEFT JOIN m USING (rid) "
+        "LEFT JOIN geo_locations l ON l.geoname_id = m.geoname_id"
+    )
+
+
+def geography_counts_sql(clicks: str) -> str:
+    located = located_names_sql(clicks)
+    return " UNION ALL ".join(
+        f"SELECT '{report}' AS report, {name} AS name, count(*) AS count FROM ({located}) GROUP BY {name}"
+        for report, name in (("continent", "continent_name"), ("country", "country_iso_code"),
+                             ("city", "city_name")))
+
+
+def referrer_counts_sql(clicks: str) -> str:
+    return (f"SELECT {host_sql('refererUrl')} AS referrer_host, {day_sql('timestamp')} AS dtime, "
+            f"count(*) AS count FROM ({clicks}) GROUP BY ALL")
+
+
+def audience_counts_sql(clicks: str) -> str:
+    joined = (f"SELECT p.gender, substr(p.birthDate, 1, 4) AS year FROM ({clicks}) c "
+              "JOIN cookie_emails m ON c.cookie = m.cookie JOIN people p ON m.email = p.email")
+    return (f"SELECT 'gender' AS report, gender AS value, count(*) AS count FROM ({joined}) GROUP BY gender "
+            f"UNION ALL SELECT 'year', year, count(*) FROM ({joined}) GROUP BY year")

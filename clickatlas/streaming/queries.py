@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickatlas.operators.blocks import usable_blocks
+from clickatlas.plans.sql_fragments import (RECORD_CLICKS, audience_counts_sql, geography_counts_sql,
+                                            referrer_counts_sql)
 from clickatlas.operators.prefix_join import KeyedBlocks
 from clickatlas.session import ensure_checkpoint_dir, work_dir
 from clickatlas.sources import tables, topics
@@ -71,3 +73,8 @@ def streaming_audience_counts(spark: SparkSession, root: str, out: str | None =
 
 
 STREAM_LANDING_SQL = "SELECT decode(value) AS line FROM click_records"
+
+# The batch counts over the same records, which the running counts must equal.
+STREAMING_REFERRER_COUNTS_SQL = referrer_counts_sql(RECORD_CLICKS)
+STREAMING_GEOGRAPHY_COUNTS_SQL = geography_counts_sql(RECORD_CLICKS)
+STREAMING_AUDIENCE_COUNTS_SQL = audience_counts_sql(RECORD_CLICKS)

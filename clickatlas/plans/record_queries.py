@@ -23,3 +23,10 @@ DECODED_RECORDS_SQL = (
 def encoded_records(spark: SparkSession, root: str) -> DataFrame:
     """Each stored click as a keyed record: compact JSON value, 8-byte landing-time key."""
     return topics.encode_records(tables.read_clicks(spark, root))
+
+
+ENCODED_RECORDS_SQL = (
+    "SELECT from_hex(lpad(hex(epoch_ms(landed_at)), 16, '0')) AS key, encode(json_object('url', url, "
+    "'refererUrl', refererUrl, 'cookie', cookie, 'timestamp', timestamp, 'ip', ip)::VARCHAR) AS value "
+    "FROM page_clicks"
+)

@@ -53,3 +53,12 @@ CRAWLER_COOKIES_SQL = (
 def landed_batch_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Landing directories whose lines repeat an earlier batch, which double every count."""
     return quality.batch_repeats(tables.read_landed_lines(spark, root))
+
+
+# Compares each batch's sorted lines exactly, so it also checks the hash fingerprint.
+LANDED_BATCH_REPEATS_SQL = (
+    "WITH b AS (SELECT batch, count(*) AS lines, list_sort(list(line)) AS content, "
+    "TRY_CAST(split_part(batch, '-', -1) AS BIGINT) AS ms FROM landed_lines GROUP BY batch), "
+    "f AS (SELECT content, arg_min(batch, (ms, batch)) AS original FROM b GROUP BY content) "
+    "SELECT b.batch, f.original AS original_batch, b.lines FROM b JOIN f USING (content) WHERE b.batch <> f.original"
+)

@@ -24,9 +24,13 @@ def mappings(cookie_map: DataFrame) -> DataFrame:
 
 
 def identities(cookie_map: DataFrame, people: DataFrame) -> DataFrame:
-    """Cookie, email, mapped_at and person details for every mapping that finds a person."""
+    """Cookie, email, mapped_at and person details for every mapping that finds a person.
+
+    An email may carry a large share of the mappings, so people join as a
+    size-checked dimension with hot emails salted.
+    """
     persons = people.select("email", *PERSON_DETAILS)
-    return mappings(cookie_map).join(persons, "email").select(
+    return join_dimension(mappings(cookie_map), persons, "email", "inner").select(
         "cookie", "email", "mapped_at", *PERSON_DETAILS)
 
 
@@ -47,10 +51,21 @@ def clicks_per_cookie(clicks: DataFrame) -> DataFrame:
     return clicks.where(F.col("cookie").isNotNull()).groupBy("cookie").count()
 
 
+def clicks_per_email(clicks: DataFrame, cookie_map: DataFrame) -> DataFrame:
+    """Clicks per mapped email, one mapping row counting once per click of its cookie.
+
+    Clicks are summed per cookie before the cookie join and per email after
+    it, so neither a hot cookie nor an email with many cookies reaches the
+    next join as more than one row.
+    """
+    linked = clicks_per_cookie(clicks).join(cookie_map.select("cookie", "email"), "cookie")
+    return linked.groupBy("email").agg(F.sum("count").alias("count"))
+
+
 def audience_grain(clicks: DataFrame, cookie_map: DataFrame, people: DataFrame) -> DataFrame:
-    """Identified click rows per (gender, year), from clicks counted per cookie."""
+    """Identified click rows per (gender, year), from clicks counted per cookie, then per email."""
     persons = people.select("email", "gender", birth_year("birthDate").alias("year"))
-    linked = clicks_per_cookie(clicks).join(cookie_map.select("cookie", "email"), "cookie").join(persons, "email")
+    linked = clicks_per_email(clicks, cookie_map).join(persons, "email")
     return linked.groupBy("gender", "year").agg(F.sum("count").cast("long").alias("count"))
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickatlas.functions.ipv4 import cidr_address, cidr_length, host_bits_clear
+from clickatlas.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 
 BLOCK_STATUSES = ("bad_address", "bad_length", "host_bits", "no_id", "shadowed", "usable")
 
@@ -35,19 +36,25 @@ def usable_blocks(blocks: DataFrame, network: str = "network", geoname_id: str =
             .agg(F.min("geoname_id").alias("geoname_id")))
 
 
-def block_validation(blocks: DataFrame, network: str = "network", geoname_id: str = "geoname_id") -> DataFrame:
+def block_validation(blocks: DataFrame, network: str = "network", geoname_id: str = "geoname_id",
+                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Every block row with the first reason a lookup cannot use it, or 'usable'.
 
     Reasons in order: bad_address, bad_length, host_bits, no_id, and shadowed
     when another otherwise usable row lists the same network with a smaller id.
+    The smallest id per network is aggregated over the otherwise usable rows
+    and joined back, so rows that do not parse, whose network is NULL, are
+    spread over tasks instead of meeting in one.
     """
     parsed = parsed_blocks(blocks, network, geoname_id)
     base = (F.when(F.col("net").isNull(), "bad_address")
             .when(F.col("plen").isNull(), "bad_length")
             .when(~host_bits_clear(F.col("net"), F.col("plen")), "host_bits")
             .when(F.col("geoname_id").isNull(), "no_id"))
-    same_network = Window.partitionBy("net", "plen")
-    candidate = F.when(base.isNull(), F.col("geoname_id"))
-    smallest = F.min(candidate).over(same_network)
-    status = F.coalesce(base, F.when(F.col("geoname_id") > smallest, "shadowed"), F.lit("usable"))
-    return parsed.select("network", "geoname_id", status.alias("status"))
+    checked = parsed.withColumn("_base", base)
+    smallest = (checked.where(F.col("_base").isNull()).groupBy("net", "plen")
+                .agg(F.min("geoname_id").alias("_smallest")))
+    joined = join_dimension(checked, smallest, ["net", "plen"], "left", max_broadcast_rows=max_broadcast_rows)
+    status = F.coalesce(F.col("_base"), F.when(F.col("geoname_id") > F.col("_smallest"), "shadowed"),
+                        F.lit("usable"))
+    return joined.select("network", "geoname_id", status.alias("status"))

@@ -114,14 +114,16 @@ def test_shorter_block_never_changes_a_match(spark):
             assert after[ip] == 99
 
 
-def test_block_validation_reasons(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [2_000_000, 0])
+def test_block_validation_reasons(spark, max_broadcast_rows):
     rows = [("10.0.0.0/8", 1), ("10.0.0.0/8", 7), ("10.0.0.1/8", 2), ("10.0.0.0/33", 3), ("10.0.0.0", 3),
             ("10.0.0.0/", 3), ("10.0.0.0/-1", 3), ("10.0.0.256/8", 3), ("x.0.0.0/8", 3), ("11.0.0.0/8", None),
             ("12.0.0.0/ 8", 3), ("13.0.0.0/08", 4)]
     expected = ["usable", "shadowed", "host_bits", "bad_length", "bad_length", "bad_length", "bad_length",
                 "bad_address", "bad_address", "no_id", "bad_length", "usable"]
     df = spark.createDataFrame(rows, "network string, geoname_id long")
-    got = {(r["network"], r["geoname_id"]): r["status"] for r in block_validation(df).collect()}
+    got = {(r["network"], r["geoname_id"]): r["status"]
+           for r in block_validation(df, max_broadcast_rows=max_broadcast_rows).collect()}
     assert [got[r] for r in rows] == expected
     usable = usable_blocks(df).collect()
     assert sorted((r["net"], r["plen"], r["geoname_id"]) for r in usable) == [(167772160, 8, 1), (218103808, 8, 4)]

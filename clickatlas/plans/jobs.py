@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickatlas.functions.records import ntz_literal
 from clickatlas.operators import audience, geography
 from clickatlas.operators.blocks import usable_blocks
 from clickatlas.operators.prefix_join import longest_prefix_join
@@ -48,7 +47,8 @@ class RunResult:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now().replace(microsecond=0)
+    """The run stamp: the current UTC time to the second, zone-free."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
 def run_geography(clicks: DataFrame, blocks: DataFrame, locations: DataFrame, store: ReportStore,
@@ -68,13 +68,13 @@ def run_geography(clicks: DataFrame, blocks: DataFrame, locations: DataFrame, st
     grain = grain.checkpoint(eager=True)
     rows_after = grain.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     rows_before = observed.get["rows_before"]
+    written = []
     for report, name in GEOGRAPHY_REPORTS.items():
         rows = stamp(geography.counts_by(grain, name), "last_modified_time", run_at)
-        store.append(report, rows, geography_report_schema(name), deterministic=True)
-    written = [store.read(report, geography_report_schema(name))
-               .where(F.col("last_modified_time") == ntz_literal(run_at))
-               .select(F.lit(report).alias("report"), F.col(name).alias("name"), "count", "last_modified_time")
-               for report, name in GEOGRAPHY_REPORTS.items()]
+        schema = geography_report_schema(name)
+        first = store.append(report, rows, schema, deterministic=True)
+        written.append(store.appended(report, schema, first).select(
+            F.lit(report).alias("report"), F.col(name).alias("name"), "count", "last_modified_time"))
     result = written[0].unionByName(written[1]).unionByName(written[2])
     return RunResult(result, {"rows_before": rows_before, "rows_after": rows_after,
                               "ok": rows_before == rows_after})
@@ -84,8 +84,8 @@ def run_referrers(clicks: DataFrame, store: ReportStore) -> RunResult:
     """Count clicks per referrer host and day and append them; the table has no run stamp."""
     counts = referrer_daily_counts(clicks)
     rows = counts.select("referrer_host", "count", F.col("dtime").cast("timestamp_ntz").alias("dtime"))
-    store.append("urlcount", rows, REFERRER_REPORT)
-    stored = store.read("urlcount", REFERRER_REPORT)
+    first = store.append("urlcount", rows, REFERRER_REPORT)
+    stored = store.appended("urlcount", REFERRER_REPORT, first)
     return RunResult(stored.select("referrer_host", F.col("dtime").cast("date").alias("dtime"),
                                    F.col("count").cast("long").alias("count")))
 
@@ -99,19 +99,19 @@ def run_audience(clicks: DataFrame, cookie_map: DataFrame, people: DataFrame, st
     grain = audience.audience_grain(clicks, cookie_map, people).checkpoint(eager=True)
     joined_rows = grain.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     checks = {"joined_rows": joined_rows}
+    firsts = {}
     for report, column, schema in (("gender", "gender", GENDER_REPORT), ("birthDate", "year", YEAR_REPORT)):
         rows = audience.counts_by(grain, column).checkpoint(eager=True)
         total = rows.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
         checks[f"{column}_total"] = total
         if total != joined_rows:
             raise RuntimeError(f"{column} report sums to {total}, not {joined_rows} joined rows")
-        store.append(report, stamp(rows, "date_and_time", run_at), schema, deterministic=True)
-    gender = store.read("gender", GENDER_REPORT).select(
+        firsts[report] = store.append(report, stamp(rows, "date_and_time", run_at), schema, deterministic=True)
+    gender = store.appended("gender", GENDER_REPORT, firsts["gender"]).select(
         F.lit("gender").alias("report"), F.col("gender").alias("value"), "count", "date_and_time")
-    year = store.read("birthDate", YEAR_REPORT).select(
+    year = store.appended("birthDate", YEAR_REPORT, firsts["birthDate"]).select(
         F.lit("year").alias("report"), F.col("year").alias("value"), "count", "date_and_time")
-    stamped = F.col("date_and_time") == ntz_literal(run_at)
-    return RunResult(gender.unionByName(year).where(stamped), checks)
+    return RunResult(gender.unionByName(year), checks)
 
 
 def geography_report(spark: SparkSession, root: str, run_at: dt.datetime | None = None,

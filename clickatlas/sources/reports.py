@@ -47,20 +47,28 @@ class ReportStore:
         top = self.read(table, schema).agg(F.max("id")).first()[0]
         return 1 if top is None else top + 1
 
-    def append(self, table: str, rows: DataFrame, schema: T.StructType, deterministic: bool = False) -> None:
-        """Append rows, giving them new ids when the table has an id column.
+    def append(self, table: str, rows: DataFrame, schema: T.StructType, deterministic: bool = False) -> int | None:
+        """Append rows, giving them new ids when the table has an id column; returns the first new id.
 
         Ids are assigned to a fixed set of rows: unless the caller says the
         rows are computed deterministically (for instance from a checkpoint),
         they are checkpointed first, so a retried task cannot change them.
         """
+        first = None
         if "id" in schema.fieldNames() and "id" not in rows.columns:
             if not deterministic:
                 ensure_checkpoint_dir(self.spark)
                 rows = rows.checkpoint(eager=True)
-            rows = with_new_ids(rows, "id", self.next_id(table, schema))
+            first = self.next_id(table, schema)
+            rows = with_new_ids(rows, "id", first)
         rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
             .write.mode("append").parquet(self.path(table))
+        return first
+
+    def appended(self, table: str, schema: T.StructType, first: int | None) -> DataFrame:
+        """The rows one append added: ids from its first new id on (all rows when unknown)."""
+        rows = self.read(table, schema)
+        return rows if first is None else rows.where(F.col("id") >= first)
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
@@ -101,11 +109,13 @@ class JdbcReportStore(ReportStore):
             return self.spark.createDataFrame([], schema)
         return conform_columns(read_jdbc(self.spark, self.url, table, self.properties), schema)
 
-    def append(self, table: str, rows: DataFrame, schema: T.StructType, deterministic: bool = False) -> None:
+    def append(self, table: str, rows: DataFrame, schema: T.StructType, deterministic: bool = False) -> int | None:
         """Append rows; the database assigns ids, as auto-increment report tables do."""
+        first = self.next_id(table, schema)
         columns = [f for f in schema.fields if f.name != "id"]
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in columns])
         append_jdbc(out, self.url, table, self.properties, self.writers)
+        return first
 
 
 def conform_columns(df: DataFrame, schema: T.StructType) -> DataFrame:

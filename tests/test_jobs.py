@@ -40,3 +40,12 @@ def test_audience_job_checks_totals(spark, small_root, scratch):
                             tables.read_people(spark, small_root), store, run_at=AT1)
     assert run.checks["gender_total"] == run.checks["year_total"] == run.checks["joined_rows"]
     assert {r["date_and_time"] for r in run.rows.collect()} == {AT1}
+
+
+def test_a_second_referrer_run_returns_only_its_own_rows(spark, small_root, scratch):
+    store = ReportStore(spark, os.path.join(scratch, "reports-" + uuid.uuid4().hex))
+    clicks = tables.read_clicks(spark, small_root)
+    first = jobs.run_referrers(clicks, store).rows.count()
+    second = jobs.run_referrers(clicks, store).rows.count()
+    assert first == second > 0
+    assert store.read("urlcount", jobs.REFERRER_REPORT).count() == 2 * first

@@ -41,7 +41,8 @@ def dense_index(df: DataFrame, name: str, order: tuple[str, str] = ("_file", "_r
     sizes = chunked.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy(group, "_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-    numbered = ranked.join(F.broadcast(offsets.select(group, "_chunk", "_offset")), [group, "_chunk"])
+    # One offset row per chunk: Spark broadcasts it when its statistics show it is small.
+    numbered = ranked.join(offsets.select(group, "_chunk", "_offset"), [group, "_chunk"])
     return (numbered.withColumn(name, F.lit(start) + F.col("_offset") + F.col("_rank"))
             .drop("_chunk", "_rank", "_offset"))
 
@@ -58,6 +59,6 @@ def with_new_ids(df: DataFrame, name: str, start: int) -> DataFrame:
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (tagged.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+    return (tagged.join(offsets.select("_pid", "_offset"), "_pid")
             .withColumn(name, F.lit(start) + F.col("_offset") + local)
             .drop("_pid", "_mid", "_offset"))

@@ -43,4 +43,7 @@ def test_report_totals(spark, folder):
         assert labels.where(F.col(column).isNull() | (F.col(column) == "")).count() == 0
     usable = geography_queries.usable_blocks(spark, root).count()
     statuses = geography_queries.block_validation(spark, root)
-    assert statuses.where(F.col("status") == "usable").count() == usable
+    # A network listed twice with the same id has no smaller id to shadow it, so both copies
+    # stay usable; they are one usable block.
+    usable_rows = statuses.where(F.col("status") == "usable").select("network", "geoname_id").distinct()
+    assert usable_rows.count() == usable

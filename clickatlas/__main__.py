@@ -10,11 +10,15 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from clickatlas import schemas
+from clickatlas.operators.sampling import sample_clicks, sample_cookie_map
 from clickatlas.plans import jobs, landing_queries, people_queries
 from clickatlas.session import build_session
 from clickatlas.sources import csv_files, json_lines, tables, topics
 from clickatlas.sources.reports import JdbcReportStore, ReportStore
+from clickatlas.streaming.landing import land_raw
 
 
 def _store(spark, args):
@@ -69,7 +73,6 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "land":
         records = topics.click_stream(spark, args.servers, args.topic) if args.servers else \
             topics.record_stream(spark, args.tables)
-        from clickatlas.streaming.landing import land_raw
         land_raw(records, args.out, args.checkpoint).awaitTermination()
     elif args.job == "geography":
         blocks = tables.read_blocks(spark, args.tables) if args.tables else csv_files.read_blocks_csv(spark, args.blocks)
@@ -97,11 +100,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "person-ids":
         people_queries.write_people_csv(people_queries.assign_person_ids(_people(spark, args)), args.out)
     elif args.job == "cookie-map":
-        from clickatlas.operators.sampling import sample_cookie_map
         csv_files.write_csv(sample_cookie_map(spark, _people(spark, args), args.n, args.seed), args.out)
     elif args.job == "publish":
-        from pyspark.sql import functions as F
-        from clickatlas.operators.sampling import sample_clicks
         pairs = tables.read_url_pairs(spark, args.tables) if args.tables else \
             csv_files.read_csv_columns(spark, args.url_pairs, [0, 1], ["url", "refererUrl"], header=False)
         clicks = sample_clicks(spark, pairs, _cookie_map(spark, args), args.n, args.seed)

@@ -167,3 +167,13 @@ def run_landed_reports(spark: SparkSession, landed: str, blocks: DataFrame, loca
         "referrers": run_referrers(clicks, store),
         "audience": run_audience(clicks, cookie_map, people, store, run_at),
     }
+
+
+def append_referrer_report(clicks: DataFrame, store: ReportStore) -> DataFrame:
+    """Append one referrer report to a stored referrer history and read the whole history back.
+
+    Stored rows keep their ids and 32-bit counts; new rows get ids after the
+    largest stored one and 64-bit counts, read back as one 64-bit column.
+    """
+    run_referrers(clicks, store)
+    return store.read("urlcount", REFERRER_REPORT)

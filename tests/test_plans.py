@@ -1,6 +1,8 @@
 """Plan shape: native expressions only, no nested-loop or cartesian joins, pushed filters."""
 
+import contextlib
 import datetime as dt
+import io
 
 from clickatlas.plans import geography_queries, history_queries, audience_queries, referrer_queries
 
@@ -9,7 +11,11 @@ FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as DataFrame.explain prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_geography_and_audience_plans_stay_in_the_jvm(spark, root):
@@ -38,5 +44,5 @@ def test_history_range_reaches_the_scan(spark, root):
 def test_click_scans_read_only_needed_columns(spark, root):
     df = referrer_queries.referrer_daily_counts(spark, root)
     plan = _plan(df)
-    read = plan.split("ReadSchema: ")[1].split("\n")[0] if "ReadSchema: " in plan else plan
+    read = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "refererUrl" in read and "timestamp" in read and "cookie" not in read and "ip" not in read

@@ -1,6 +1,7 @@
 """Column rules checked against plain Python versions on generated text."""
 
 import datetime as dt
+import os
 import re
 
 from hypothesis import HealthCheck, given, settings
@@ -9,7 +10,9 @@ from hypothesis import strategies as st
 from clickatlas.functions.ipv4 import ip_number
 from clickatlas.functions.text import click_day, referrer_host
 
-SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+# PROPERTY_EXAMPLES raises the number of generated batches for a longer search.
+SETTINGS = settings(max_examples=int(os.environ.get("PROPERTY_EXAMPLES", "6")), deadline=None,
+                    suppress_health_check=list(HealthCheck))
 
 URL_ALPHABET = "htps:/.aAé?=@8 \n-"
 SCHEMES = ["http://", "https://", "HTTP://", "ftp://", "http:/", "", " https://"]
@@ -91,3 +94,39 @@ def test_click_day_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(click_day("t")).collect()]
     assert got == [python_day(v) for v in values]
+
+
+json_scalars = st.one_of(st.none(), st.booleans(), st.integers(-10 ** 12, 10 ** 12),
+                         st.floats(-1e6, 1e6, allow_nan=False).map(lambda f: round(f, 3)),
+                         st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=8))
+json_values = st.recursive(json_scalars, lambda inner: st.one_of(st.lists(inner, max_size=3),
+                                                               st.dictionaries(st.text(max_size=4), inner,
+                                                                               max_size=3)),
+                           max_leaves=6)
+click_keys = st.sampled_from(["url", "refererUrl", "cookie", "timestamp", "ip", "Cookie", "sessionId"])
+click_objects = st.dictionaries(click_keys, st.one_of(st.none(), st.text(max_size=6), json_values), max_size=5)
+
+
+def _render(value, cut, ascii_only):
+    import json
+    text = json.dumps(value, ensure_ascii=ascii_only)
+    return text[:cut] if cut is not None and cut < len(text) else text
+
+
+lines = st.builds(_render, st.one_of(click_objects, json_values), st.one_of(st.none(), st.integers(0, 20)),
+                  st.booleans())
+
+
+@SETTINGS
+@given(st.lists(lines, min_size=50, max_size=200))
+def test_line_reasons_match_python_json(spark, values):
+    from clickatlas.schemas import CLICK_FIELDS
+    from clickatlas.sources import json_lines
+    from tests.test_json_lines import brute_fields, brute_reason
+    df = spark.createDataFrame([(v,) for v in values], "line string")
+    got = df.select("line", json_lines.line_reason(df["line"]).alias("reason"),
+                    *json_lines.click_fields(df["line"])).collect()
+    for row in got:
+        assert row["reason"] == brute_reason(row["line"]), row["line"]
+        if row["reason"] is None:
+            assert tuple(row[f] for f in CLICK_FIELDS) == brute_fields(row["line"]), row["line"]

@@ -57,13 +57,13 @@ def python_day(text):
 urls = st.one_of(st.none(), st.builds(lambda s, t: s + t, st.sampled_from(SCHEMES),
                                       st.text(alphabet=URL_ALPHABET, max_size=25)))
 octet = st.from_regex(r"[0-9]{1,4}", fullmatch=True)
-addresses = st.one_of(
-    st.none(),
+address_text = st.one_of(
     st.builds(lambda a, b, c, d: f"{a}.{b}.{c}.{d}", octet, octet, octet, octet),
     st.text(alphabet="0123456789.+- a:\n", max_size=18),
     st.builds(lambda a, b, c, d, e: f"{a}.{b}.{c}.{d}{e}", octet, octet, octet, octet,
               st.sampled_from(["", ".1", " ", "\n", "x"])),
 )
+addresses = st.one_of(st.none(), address_text)
 times = st.one_of(
     st.none(),
     st.builds(lambda y, m, d, rest: f"{y:04d}-{m:02d}-{d:02d}{rest}", st.integers(0, 9999), st.integers(0, 13),
@@ -130,3 +130,67 @@ def test_line_reasons_match_python_json(spark, values):
         assert row["reason"] == brute_reason(row["line"]), row["line"]
         if row["reason"] is None:
             assert tuple(row[f] for f in CLICK_FIELDS) == brute_fields(row["line"]), row["line"]
+
+
+length_text = st.one_of(st.integers(0, 40).map(str), st.sampled_from(["", "-1", "08", " 8", "8 ", "+8", "x"]))
+networks = st.one_of(st.builds(lambda a, length: f"{a}/{length}", address_text, length_text), address_text)
+
+
+def python_block(network, geoname_id):
+    """(net, plen) when a block row is usable, else None."""
+    if geoname_id is None or "/" not in network:
+        return None
+    address, length = network.split("/", 1)
+    net = python_ip(address)
+    if net is None or not _DIGITS.fullmatch(length) or int(length) > 32:
+        return None
+    plen = int(length)
+    if net % (1 << (32 - plen)):
+        return None
+    return net, plen
+
+
+@SETTINGS
+@given(st.lists(st.tuples(networks, st.one_of(st.none(), st.integers(1, 5))), min_size=30, max_size=150))
+def test_usable_blocks_match_python(spark, rows):
+    from clickatlas.operators.blocks import usable_blocks
+    df = spark.createDataFrame(rows, "network string, geoname_id long")
+    got = {(r["net"], r["plen"]): r["geoname_id"] for r in usable_blocks(df).collect()}
+    expected = {}
+    for network, gid in rows:
+        key = python_block(network, gid)
+        if key is not None:
+            expected[key] = min(gid, expected.get(key, gid))
+    assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.sampled_from(["hot"] * 6 + ["a", "b", "c", "d"])), min_size=20, max_size=200),
+       st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["hot", "a", "b", "z"])), st.integers(0, 3)),
+                max_size=8))
+def test_salted_join_equals_plain_join(spark, fact_keys, dim_rows):
+    from collections import Counter
+    from clickatlas.operators.joins import salted_join
+    facts = spark.createDataFrame([(k, i) for i, k in enumerate(fact_keys)], "key string, v long")
+    dim = spark.createDataFrame(dim_rows, "key string, d long")
+    for how in ("inner", "left"):
+        plain = Counter(tuple(r) for r in facts.join(dim, "key", how).select("key", "v", "d").collect())
+        salted = Counter(tuple(r) for r in salted_join(facts, dim, "key", how, hot_share=0.2, salts=4)
+                         .select("key", "v", "d").collect())
+        assert plain == salted
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["f1", "f2", "f3"]), st.integers(0, 10 ** 6)), min_size=1, max_size=120,
+                unique=True))
+def test_dense_index_numbers_rows_in_order(spark, rows):
+    from clickatlas.operators import indexing
+    original = indexing.CHUNK_ROWS
+    indexing.CHUNK_ROWS = 7
+    try:
+        df = spark.createDataFrame(rows, "_file string, _row long").repartition(5)
+        got = [(r["_file"], r["_row"], r["n"]) for r in indexing.dense_index(df, "n").collect()]
+    finally:
+        indexing.CHUNK_ROWS = original
+    ordered = sorted(rows)
+    assert sorted(got, key=lambda t: t[2]) == [(f, r, i) for i, (f, r) in enumerate(ordered)]

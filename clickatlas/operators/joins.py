@@ -77,15 +77,17 @@ def salted_join(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], how:
 
 def join_dimension(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                   hot_share: float = DEFAULT_HOT_SHARE, salts: int = DEFAULT_SALTS) -> DataFrame:
+                   hot_share: float = DEFAULT_HOT_SHARE, salts: int = DEFAULT_SALTS,
+                   skew_safe: bool = True) -> DataFrame:
     """Join facts to a dimension: broadcast when its size is proven small, else salted shuffle.
 
     Streaming facts always take the plain join, which Spark plans as a
-    stream-static join.
+    stream-static join. Callers whose keys are uniform by construction (hash
+    draws) pass ``skew_safe=False`` to skip the search for hot keys.
     """
     keys = _keys(on)
     if fits_broadcast(dim, max_broadcast_rows):
         return facts.join(F.broadcast(dim), keys, how)
-    if facts.isStreaming:
+    if facts.isStreaming or not skew_safe:
         return facts.join(dim, keys, how)
     return salted_join(facts, dim, keys, how, hot_share, salts)

@@ -29,10 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickatlas.functions.ipv4 import ip_number, masked
-from clickatlas.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
+from clickatlas.operators.joins import join_dimension
 from clickatlas.session import ensure_checkpoint_dir
 
 _IP = "_ip_number"
+# Largest keyed block table broadcast whole. A row is two longs (key, id), so
+# 8 million rows are about 128 MB before hashing; a full IPv4 city block list
+# has a few million rows and stays on the broadcast plan.
+BLOCK_BROADCAST_ROWS = 8_000_000
 # Blocks this short number at most 2^(SHORT_PREFIX + 1) - 1, so they always fit a broadcast.
 SHORT_PREFIX = 16
 
@@ -83,7 +87,7 @@ def _exploded(df: DataFrame, keyed: DataFrame, lengths: Sequence[int], out: str)
 
 def longest_prefix_join(df: DataFrame, blocks: DataFrame | KeyedBlocks, ip: str = "ip",
                         out: str = "geoname_id",
-                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        max_broadcast_rows: int = BLOCK_BROADCAST_ROWS) -> DataFrame:
     """Add ``out``: the geoname_id of the most specific usable block holding ``ip``.
 
     ``blocks`` is a usable block table (net, plen, geoname_id), one row per

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickatlas.schemas import CLICK_FIELDS
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_DAY_MS = 86_400_000
 
 
 def _col(c: str | Column) -> Column:
@@ -17,14 +17,27 @@ def _col(c: str | Column) -> Column:
 
 
 def epoch_millis(ts: str | Column) -> Column:
-    """Milliseconds since the epoch of a zone-free timestamp."""
+    """Milliseconds since the epoch of a zone-free timestamp, whatever the session zone.
+
+    Built from the calendar day and the time of day, so a wall-clock time
+    that a session zone skips (a daylight-saving gap) is not shifted.
+    """
     t = _col(ts).cast("timestamp_ntz")
-    return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH), t)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return (days * _DAY_MS + F.hour(t).cast("long") * 3_600_000 + F.minute(t).cast("long") * 60_000
+            + F.floor(seconds * 1000).cast("long"))
 
 
 def from_epoch_millis(ms: str | Column) -> Column:
     """The zone-free timestamp of a count of epoch milliseconds."""
-    return F.timestamp_add("MILLISECOND", _col(ms), F.expr(_EPOCH))
+    m = _col(ms).cast("long")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(m / _DAY_MS).cast("int"))
+    rest = F.pmod(m, F.lit(_DAY_MS))
+    seconds = (F.pmod(rest, F.lit(60_000)) / 1000).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                F.floor(rest / 3_600_000).cast("int"),
+                                F.floor(F.pmod(rest, F.lit(3_600_000)) / 60_000).cast("int"), seconds)
 
 
 def long_key(value: str | Column) -> Column:

@@ -68,3 +68,21 @@ def test_key_encoding_is_big_endian_twos_complement(spark):
     for r in got:
         assert bytes(r["k"]) == r["v"].to_bytes(8, "big", signed=True)
         assert r["back"] == r["v"]
+
+
+def test_epoch_conversions_ignore_the_session_zone(spark):
+    from clickatlas.functions.records import epoch_millis, from_epoch_millis
+    # 02:15 on 2018-03-11 does not exist in Los Angeles: a daylight-saving gap.
+    values = ["2018-03-11 02:15:37.116", "1969-12-31 23:59:59.999", "2016-06-01 12:00:00", "1900-01-01 00:00:00.5"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/Los_Angeles", "Asia/Kolkata", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(v,) for v in values], "t string").selectExpr("CAST(t AS TIMESTAMP_NTZ) AS ts")
+            rows = df.select("ts", epoch_millis("ts").alias("ms")).select("ts", "ms", from_epoch_millis("ms")
+                                                                          .alias("back")).collect()
+            for r in rows:
+                assert r["ms"] == round((r["ts"] - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+                assert r["back"] == r["ts"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

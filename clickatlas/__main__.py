@@ -10,8 +10,6 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from clickatlas import schemas
 from clickatlas.operators.sampling import sample_clicks, sample_cookie_map
 from clickatlas.plans import jobs, landing_queries, people_queries
@@ -105,8 +103,8 @@ def main(argv: list[str] | None = None) -> None:
         pairs = tables.read_url_pairs(spark, args.tables) if args.tables else \
             csv_files.read_csv_columns(spark, args.url_pairs, [0, 1], ["url", "refererUrl"], header=False)
         clicks = sample_clicks(spark, pairs, _cookie_map(spark, args), args.n, args.seed)
-        sent = clicks.withColumn("_sent", F.current_timestamp().cast("timestamp_ntz"))
-        topics.publish(topics.encode_records(sent, "_sent"), args.topic, servers=args.servers, path=args.out)
+        records = topics.encode_records(clicks, key_ms=topics.publish_millis())
+        topics.publish(records, args.topic, servers=args.servers, path=args.out)
     print(f"{args.job} finished at {dt.datetime.now():%Y-%m-%d %H:%M:%S}")
 
 

@@ -8,7 +8,7 @@ the streaming jobs accept either.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickatlas.functions.records import click_json, epoch_millis, from_epoch_millis, key_long, long_key, utf8
@@ -55,10 +55,19 @@ def decode_records(records: DataFrame) -> DataFrame:
                           F.col("value").cast("string").alias("value"))
 
 
-def encode_records(clicks: DataFrame, key_time: str = "landed_at") -> DataFrame:
-    """Clicks as keyed records: JSON value of the five fields, 8-byte time key."""
-    return clicks.select(long_key(epoch_millis(key_time)).alias("key"),
-                         utf8(click_json(CLICK_FIELDS)).alias("value"))
+def encode_records(clicks: DataFrame, key_time: str = "landed_at", key_ms: Column | None = None) -> DataFrame:
+    """Clicks as keyed records: JSON value of the five fields, 8-byte time key.
+
+    The key is ``key_ms`` when given (epoch milliseconds), else the zone-free
+    time column ``key_time`` in epoch milliseconds.
+    """
+    millis = key_ms if key_ms is not None else epoch_millis(key_time)
+    return clicks.select(long_key(millis).alias("key"), utf8(click_json(CLICK_FIELDS)).alias("value"))
+
+
+def publish_millis() -> Column:
+    """The current time in epoch milliseconds, independent of the session zone."""
+    return F.unix_millis(F.current_timestamp())
 
 
 def publish(records: DataFrame, topic: str, servers: str | None = None, path: str | None = None) -> None:
@@ -73,7 +82,7 @@ def publish(records: DataFrame, topic: str, servers: str | None = None, path: st
         return
     if path is None:
         raise ValueError("publish needs Kafka servers or a record folder path")
-    now = F.current_timestamp().cast("timestamp_ntz")
+    now = from_epoch_millis(publish_millis())
     pid = F.spark_partition_id()
     offset = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
     out = records.select("key", "value", F.lit(topic).alias("topic"), pid.alias("partition"),

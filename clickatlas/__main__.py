@@ -54,6 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--people", help="people CSV with a header")
     parser.add_argument("--cookie-map", help="cookie-to-email CSV with a header")
     parser.add_argument("--url-pairs", help="URL and referrer CSV without a header")
+    parser.add_argument("--records", help="Parquet click records standing in for the topic (a folder or one file)")
     parser.add_argument("--store", help="Parquet report store folder")
     parser.add_argument("--jdbc-url")
     parser.add_argument("--jdbc-user")
@@ -63,15 +64,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--topic", default="web-clicks")
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--checkpoint", help="stream checkpoint folder")
+    parser.add_argument("--available-now", action="store_true",
+                        help="land what the topic holds now, then stop (for scheduled landing)")
     parser.add_argument("--n", type=int, default=100_000)
     parser.add_argument("--seed", type=int, default=7)
     args = parser.parse_args(argv)
 
     spark = build_session(args.master) if args.master else build_session()
     if args.job == "land":
-        records = topics.click_stream(spark, args.servers, args.topic) if args.servers else \
-            topics.record_stream(spark, args.tables)
-        land_raw(records, args.out, args.checkpoint).awaitTermination()
+        if args.servers:
+            records = topics.click_stream(spark, args.servers, args.topic)
+        else:
+            path = args.records or tables.table_path(args.tables, "click_records")
+            records = topics.record_stream(spark, path, topic=args.topic)
+        land_raw(records, args.out, args.checkpoint, available_now=args.available_now).awaitTermination()
     elif args.job == "geography":
         blocks = tables.read_blocks(spark, args.tables) if args.tables else csv_files.read_blocks_csv(spark, args.blocks)
         locations = tables.read_locations(spark, args.tables) if args.tables else \

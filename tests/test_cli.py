@@ -25,3 +25,13 @@ def test_publish_and_person_ids_from_the_command_line(spark, small_root, scratch
     main(["person-ids", "--tables", small_root, "--out", out])
     people = spark.read.parquet(os.path.join(small_root, "people.parquet"))
     assert read_csv_by_name(spark, out, PERSON).count() == people.count()
+
+
+def test_scheduled_landing_from_the_command_line(spark, small_root, scratch):
+    base = os.path.join(scratch, "cli-landing-" + uuid.uuid4().hex)
+    records = os.path.join(small_root, "click_records.parquet")
+    main(["land", "--records", records, "--out", base + "/lines", "--checkpoint", base + "/ckpt", "--available-now"])
+    main(["land", "--tables", small_root, "--out", base + "/lines", "--checkpoint", base + "/ckpt",
+          "--available-now"])
+    landed = spark.read.text(base + "/lines").count()
+    assert landed == spark.read.parquet(records).count()

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,7 +103,7 @@ class JdbcReportStore(ReportStore):
             read_jdbc(self.spark, self.url, f"(SELECT 1 AS one FROM {table} WHERE 1 = 0) probe",
                       self.properties).schema
             return True
-        except Exception:
+        except (AnalysisException, Py4JJavaError):
             return False
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:

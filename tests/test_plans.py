@@ -46,3 +46,16 @@ def test_click_scans_read_only_needed_columns(spark, root):
     plan = _plan(df)
     read = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "refererUrl" in read and "timestamp" in read and "cookie" not in read and "ip" not in read
+
+
+def test_identified_clicks_broadcast_the_small_identity_table(spark, root):
+    df = audience_queries.identified_clicks(spark, root)
+    df.collect()
+    plan = _plan(df)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_counts_aggregate_partially_before_the_shuffle(spark, root):
+    plan = _plan(audience_queries.gender_counts(spark, root))
+    first_exchange = plan.index("Exchange")
+    assert "HashAggregate" in plan[first_exchange:] and plan.count("HashAggregate") >= 4

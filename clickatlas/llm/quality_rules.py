@@ -103,10 +103,10 @@ def language_references(documents: DataFrame, text_column: str = "text",
     """Mean histograms of each language in :data:`COMMON_WORDS`, over all documents of at least 50 words."""
     described = with_histograms(with_counts(
         documents.where(F.col(language_column).isin(list(COMMON_WORDS))).select(text_column, language_column),
-        text_column), text_column).where("n_words >= 50")
+        text_column), text_column)
     sizes = {"_classes": N_CLASSES, "_common": len({w for ws in COMMON_WORDS.values() for w in ws}) + 1}
-    means = [F.array(*(F.avg(F.col(c)[i]) for i in range(size))).alias(c) for c, size in sizes.items()]
-    return {r[0]: (r[1], r[2]) for r in described.groupBy(language_column).agg(*means).collect()}
+    means = [F.array(*(F.avg(F.when(F.col("n_words") >= 50, F.col(c)[i])) for i in range(size))).alias(c) for c, size in sizes.items()]
+    return {r[0]: (r[1], r[2]) for r in described.groupBy(language_column).agg(*means).collect() if r[1][0] is not None}
 
 
 def distance(shares: Column, reference: Column) -> Column:
@@ -140,3 +140,11 @@ def with_verdict(documents: DataFrame, text_column: str = "text", language_colum
     strange = (((F.col("n_words") >= MIN_CLASS_WORDS) & (F.col("class_distance") > MAX_CLASS_DISTANCE))
                | ((F.col("n_words") >= MIN_WORD_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE)))
     return df.withColumn("kept", ~F.col("base_failed") & ~strange).drop("_words", "_classes", "_common")
+
+
+def passing(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
+    """The documents that pass the quality rules, with their own columns."""
+    # A filter moves below the expressions that it uses and repeats them over and over. It stays above
+    # a column that differs at each evaluation, as the row number does.
+    judged = with_verdict(documents, text_column, language_column).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where("kept and _row >= 0").select(*documents.columns)

@@ -19,7 +19,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules. Null and empty texts fail."""
-    return quality_rules.with_verdict(docs.select(COLUMNS)).where("kept").select(COLUMNS)
+    return quality_rules.passing(docs.select(COLUMNS))
 
 
 def boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

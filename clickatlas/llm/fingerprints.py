@@ -1,8 +1,8 @@
 """Document fingerprints by one-permutation MinHash, and each document beside the next one.
 
 Each shingle is hashed once. The top bits of the hash name a bin, and each bin
-keeps its smallest hash. An empty bin borrows from a filled one, the first in its
-own fixed random order of the bins, so equal sets borrow alike. A fingerprint
+keeps its smallest hash. An empty bin borrows from the first filled one that its
+own series of hashes points at, so equal sets borrow alike. A fingerprint
 stores the four lowest bits of every bin as one hexadecimal digit; since unrelated
 digits agree once in sixteen, the likeness of two fingerprints is corrected for that.
 """
@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Words in a shingle; base-2 logarithm of the number of bins; stored bits of each bin.
+# Words in a shingle (two pairs and one more); base-2 logarithm of the number of bins; stored bits of each bin.
 SHINGLE_WORDS, BIN_BITS, STORED_BITS = 5, 7, 4
 BINS = 1 << BIN_BITS
+# Hashed places that an empty bin looks at before it ranks all filled bins.
+ATTEMPTS = 8
 # Documents that are put in order together, and the most such ranges.
 RANGE_DOCUMENTS, MAX_RANGES = 2_000, 4_096
 
@@ -24,31 +26,42 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     def bin_of(x: Column) -> Column:
         return F.shiftrightunsigned(x, 64 - BIN_BITS)
 
-    words, hashes, ordered, firsts, bins = (f"_{name}_{part}" for part in ("words", "hashes", "ordered", "firsts", "bins"))
+    words, pairs, ordered, firsts, bins = (f"_{name}_{part}" for part in ("words", "pairs", "ordered", "firsts", "bins"))
     df = df.withColumn(words, F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), r"[ \t-\r]+"), ""))
-    df = df.withColumn(hashes, F.transform(words, lambda w: F.xxhash64(w)))
-    h, n = F.col(hashes), F.size(hashes)
-    few = F.when(n == 0, F.array().cast("array<bigint>")).otherwise(F.array(F.xxhash64(h)))
-    shingles = F.when(n < SHINGLE_WORDS, few).otherwise(F.transform(
-        F.sequence(F.lit(0), n - SHINGLE_WORDS), lambda i: F.xxhash64(*(h[i + k] for k in range(SHINGLE_WORDS)))))
+    n = F.size(words)
+
+    def join(left: Column | str, right: str, shift: int) -> Column:
+        """Hash each element of one array with the element of another that stands ``shift`` places on."""
+        return F.zip_with(left, F.slice(right, F.lit(shift + 1), F.greatest(n, F.lit(0))), lambda x, y: F.xxhash64(x, y))
+
+    # Five words are two pairs and a word. Windows that run over the end are cut off.
+    df = df.withColumn(pairs, join(words, words, 1))
+    few = F.when(n == 0, F.array().cast("array<bigint>")).otherwise(F.array(F.xxhash64(words)))
+    shingles = F.when(n < SHINGLE_WORDS, few).otherwise(
+        F.slice(join(join(pairs, pairs, 2), words, 4), F.lit(1), n - SHINGLE_WORDS + 1))
     # In sorted order the hashes of a bin stand together, its smallest first.
     df = df.withColumn(ordered, F.sort_array(shingles))
-    df = df.withColumn(firsts, F.filter(
-        ordered, lambda x, i: (i == 0) | (bin_of(x) != bin_of(F.get(F.col(ordered), i - 1)))))
+    df = df.withColumn(firsts, F.concat(F.slice(ordered, 1, 1), F.filter(
+        ordered, lambda x, i: bin_of(x.bitwiseXOR(F.get(F.col(ordered), i - 1))) != 0)))
     low = (1 << STORED_BITS) - 1
-    df = df.withColumn(bins, F.map_from_entries(F.transform(firsts, lambda x: F.struct(
-        bin_of(x).cast("int"), x.bitwiseAND(F.lit(low))))))
+    smallest = F.map_from_entries(F.transform(firsts, lambda x: F.struct(bin_of(x).cast("int"), x)))
+    df = df.withColumn(name, smallest)
+    # A column that is used once moves into the lambda and is built anew for each element; used twice, it stays outside.
+    df = df.withColumn(bins, F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.when(
+        F.map_contains_key(F.col(name), b), F.try_element_at(F.col(name), b))))
 
     def borrowed(b: Column) -> Column:
-        # The high bits put the filled bins in this bin's order; the low bits hold the value, hashed anew with the bin.
+        """Stored bits for an empty bin: those of a filled bin's hash, hashed anew with this bin."""
+        tried = (F.get(F.col(bins), F.pmod(F.xxhash64(b, F.lit(i)), F.lit(BINS)).cast("int")) for i in range(ATTEMPTS))
+        # With few filled bins every attempt may fail; then the filled bins are ordered by a hash with this bin.
         offers = F.transform(firsts, lambda x: F.xxhash64(b, bin_of(x)).bitwiseAND(F.lit(~low)).bitwiseOR(
             F.xxhash64(b, x).bitwiseAND(F.lit(low))))
-        return F.array_min(offers).bitwiseAND(F.lit(low))
+        found = F.coalesce(*tried)
+        return F.when(found.isNotNull(), F.xxhash64(b, found)).otherwise(F.array_min(offers)).bitwiseAND(F.lit(low))
 
-    filled = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.coalesce(
-        F.try_element_at(F.col(bins), b), borrowed(b)).cast("int"))
+    filled = F.transform(bins, lambda x, b: F.coalesce(x.bitwiseAND(F.lit(low)), borrowed(b)).cast("int"))
     df = df.withColumn(name, F.when(F.size(words) == 0, F.array().cast("array<int>")).otherwise(filled))
-    return df.drop(words, hashes, ordered, firsts, bins)
+    return df.drop(words, pairs, ordered, firsts, bins)
 
 
 def as_text(digits: Column) -> Column:

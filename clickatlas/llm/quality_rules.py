@@ -45,10 +45,11 @@ def with_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     df = documents.withColumn("_words", word_list(text))
-    df = df.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
-    hashes = F.col("_hashes")
-    df = df.withColumn("_windows", F.when(F.size(hashes) < 3, F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.sequence(F.lit(0), F.size(hashes) - 3), lambda i: F.xxhash64(hashes[i], hashes[i + 1], hashes[i + 2]))))
+    # Three words are a pair and a word. Windows that run over the end are cut off.
+    words = F.col("_words")
+    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
+    triples = F.zip_with(pairs, F.slice(words, F.lit(3), F.size(words)), lambda a, b: F.xxhash64(a, b))
+    df = df.withColumn("_windows", F.slice(triples, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))))
     # Sorting hashes that carry their position in the low bits brings equal windows together.
     low = (1 << _POSITION_BITS) - 1
     df = df.withColumn("_sorted", F.sort_array(F.transform(

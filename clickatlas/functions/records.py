@@ -30,8 +30,9 @@ def epoch_millis(ts: str | Column) -> Column:
 
 
 def from_epoch_millis(ms: str | Column) -> Column:
-    """The zone-free timestamp of a count of epoch milliseconds."""
+    """The zone-free timestamp of a count of epoch milliseconds; NULL outside the years 1 to 9999."""
     m = _col(ms).cast("long")
+    m = F.when(m.between(-62_135_596_800_000, 253_402_300_799_999), m)
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(m / _DAY_MS).cast("int"))
     rest = F.pmod(m, F.lit(_DAY_MS))
     seconds = (F.pmod(rest, F.lit(60_000)) / 1000).cast("decimal(8,6)")

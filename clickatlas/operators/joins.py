@@ -65,7 +65,8 @@ def salted_join(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], how:
     for k in keys:
         any_null = any_null | F.col(k).isNull()
     tagged = facts.join(hot, keys, "left")
-    row_salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact_cols]), F.lit(salts))
+    # The row's place keeps equal rows apart; in a file scan a task that runs again sees the same places.
+    row_salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salts))
     salted_facts = tagged.withColumn(
         "_salt", F.when(F.col("_hot") | any_null, row_salt).otherwise(F.lit(0))).drop("_hot")
     copies = (dim.join(hot, keys, "left")

@@ -41,7 +41,7 @@ def resent_records(records: DataFrame) -> DataFrame:
     """Record (key, value) pairs sent more than once, with how often and to how many partitions."""
     return (records.groupBy("key", "value")
             .agg(F.count(F.lit(1)).alias("sends"), F.countDistinct("partition").alias("partitions"),
-                 F.min("offset").alias("first_offset"))
+                 F.min_by("offset", F.struct("timestamp", "offset")).alias("first_offset"))
             .where(F.col("sends") >= 2)
             .select(key_long("key").alias("sent_ms"), F.col("value").cast("string").alias("value"),
                     "sends", "partitions", "first_offset"))
@@ -56,8 +56,7 @@ def heavy_cookies(clicks: DataFrame, total: int, min_share: float = 0.01) -> Dat
                   .agg(F.count(F.lit(1)).alias("clicks"), F.countDistinct("ip").alias("addresses"),
                        F.count(F.when(F.col("refererUrl").isNull() | (F.col("refererUrl") == ""), 1))
                        .alias("_direct")))
-    threshold = max(1, int(total * min_share)) if total else 1
-    return (per_cookie.where(F.col("clicks") >= threshold)
+    return (per_cookie.where(F.col("clicks") / F.lit(total) >= min_share)
             .select("cookie", "clicks", (F.col("clicks") / F.lit(total)).alias("share"), "addresses",
                     (F.col("_direct") / F.col("clicks")).alias("direct_share")))
 

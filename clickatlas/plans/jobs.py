@@ -70,7 +70,7 @@ def run_geography(clicks: DataFrame, blocks: DataFrame, locations: DataFrame, st
     rows_before = observed.get["rows_before"]
     written = []
     for report, name in GEOGRAPHY_REPORTS.items():
-        rows = stamp(geography.counts_by(grain, name), "last_modified_time", run_at)
+        rows = stamp(geography.counts_by(grain, name), "last_modified_time", run_at).checkpoint(eager=True)
         schema = geography_report_schema(name)
         first = store.append(report, rows, schema, deterministic=True)
         written.append(store.appended(report, schema, first).select(

@@ -31,7 +31,7 @@ def resent_records(spark: SparkSession, root: str) -> DataFrame:
 RESENT_RECORDS_SQL = (
     "SELECT CASE WHEN octet_length(key) = 8 THEN CAST(('0x' || hex(key))::UBIGINT AS BIGINT) END AS sent_ms, "
     "decode(value) AS value, count(*) AS sends, count(DISTINCT partition) AS partitions, "
-    "min(\"offset\") AS first_offset FROM click_records GROUP BY key, value HAVING count(*) >= 2"
+    "first(\"offset\" ORDER BY timestamp NULLS FIRST, \"offset\") AS first_offset FROM click_records GROUP BY key, value HAVING count(*) >= 2"
 )
 
 
@@ -46,7 +46,7 @@ CRAWLER_COOKIES_SQL = (
     "count(DISTINCT ip) AS addresses, count(*) FILTER (WHERE refererUrl IS NULL OR refererUrl = '') AS direct "
     "FROM page_clicks WHERE cookie IS NOT NULL GROUP BY cookie) "
     "SELECT cookie, clicks, clicks / total AS share, addresses, direct / clicks AS direct_share FROM c, t "
-    "WHERE clicks >= greatest(1, CAST(floor(total * 0.01) AS BIGINT))"
+    "WHERE clicks / total >= 0.01"
 )
 
 

@@ -7,6 +7,7 @@ audience rows carry a run stamp; ids continue after the largest stored id.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -85,6 +86,11 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
     return spark.read.jdbc(url, table, properties=properties)
 
 
+# How databases report a table that is not there, by message or by SQL state.
+_MISSING_TABLE = re.compile(r"(table|relation|view)\b.{0,200}(does not exist|doesn't exist|not found)|no such table"
+                            r"|42S02|42P01", re.IGNORECASE | re.DOTALL)
+
+
 class JdbcReportStore(ReportStore):
     """Report tables in a database, appended and read over JDBC.
 
@@ -103,8 +109,11 @@ class JdbcReportStore(ReportStore):
             read_jdbc(self.spark, self.url, f"(SELECT 1 AS one FROM {table} WHERE 1 = 0) probe",
                       self.properties).schema
             return True
-        except (AnalysisException, Py4JJavaError):
-            return False
+        except (AnalysisException, Py4JJavaError) as error:
+            # Any other failure, such as a lost connection, must not read as an empty history.
+            if _MISSING_TABLE.search(str(error)):
+                return False
+            raise
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         if not self.exists(table):

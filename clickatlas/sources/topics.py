@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickatlas.functions.records import click_json, epoch_millis, from_epoch_millis, key_long, long_key, utf8
 from clickatlas.schemas import CLICK_FIELDS, RECORD
+from clickatlas.session import path_exists
 
 
 def click_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
@@ -74,7 +75,8 @@ def publish(records: DataFrame, topic: str, servers: str | None = None, path: st
     """Publish keyed records to the topic: Kafka when servers are given, else a record folder.
 
     In a record folder, each record gets the topic name, the partition of the
-    task that wrote it and an offset that increases within that partition.
+    task that wrote it and an offset that increases within that partition. A later
+    call goes on after the largest stored offset.
     """
     if servers:
         (records.select("key", "value").write.format("kafka")
@@ -84,7 +86,10 @@ def publish(records: DataFrame, topic: str, servers: str | None = None, path: st
         raise ValueError("publish needs Kafka servers or a record folder path")
     now = from_epoch_millis(publish_millis())
     pid = F.spark_partition_id()
-    offset = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
+    spark = records.sparkSession
+    last = spark.read.parquet(path).agg(F.max("offset")).first()[0] if path_exists(spark, path) else None
+    start = 0 if last is None else last + 1
+    offset = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33) + start
     out = records.select("key", "value", F.lit(topic).alias("topic"), pid.alias("partition"),
                          offset.alias("offset"), now.alias("timestamp"), F.lit(0).alias("timestampType"))
     out.write.mode("append").parquet(path)

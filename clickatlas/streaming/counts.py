@@ -2,12 +2,12 @@
 
 Each stream keeps its counts in Spark's state store under its checkpoint.
 After every micro-batch the counts that changed are written under
-``<out>/updates/batch_id=<n>``; a replayed batch overwrites its own folder,
-so output stays exact across restarts. The current counts are, per key, the
-row of the latest batch that touched it. Every ``SNAPSHOT_EVERY`` batches
-the current counts are also written as ``<out>/snapshots/upto=<n>``, so a
-read takes the newest snapshot and only the updates after it, however long
-the stream has run.
+``<out>/updates/period=<p>/batch_id=<n>``; a replayed batch overwrites its own
+folder, so output stays exact across restarts. The current counts are, per key,
+the row of the latest batch that touched it. Every ``SNAPSHOT_EVERY`` batches
+a period ends and the current counts are also written as
+``<out>/snapshots/upto=<n>``. A read takes the newest finished snapshot and
+lists only the periods after it, however long the stream has run.
 
 Counts are kept at the finest grain the reports need (the matched geoname_id
 for geography, gender and birth year for the audience), so the state stays
@@ -41,7 +41,7 @@ SNAPSHOT_EVERY = 50
 def _sink(counts: DataFrame, out: str, checkpoint: str, available_now: bool, keys: Sequence[str],
           schema: str) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/updates/period={batch_id // SNAPSHOT_EVERY}/batch_id={batch_id}")
         if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
             snapshot = current_counts(batch.sparkSession, out, keys, schema, upto=batch_id)
             snapshot.write.mode("overwrite").parquet(f"{out}/snapshots/upto={batch_id}")
@@ -57,19 +57,23 @@ def current_counts(spark: SparkSession, out: str, keys: Sequence[str], schema: s
     """Per key, the count from the latest batch that updated it (up to batch ``upto``)."""
     marks = sorted(int(name.split("=", 1)[1]) for name in list_subfolders(spark, f"{out}/snapshots")
                    if name.startswith("upto="))
-    marks = [m for m in marks if upto is None or m < upto]
+    # Newest first; a snapshot that is still being written, or was cut off, has no _SUCCESS file.
+    finished = (m for m in reversed(marks) if (upto is None or m < upto)
+                and path_exists(spark, f"{out}/snapshots/upto={m}/_SUCCESS"))
     parts = []
-    after = -1
-    if marks:
-        after = marks[-1]
+    after = next(finished, -1)
+    if after >= 0:
         parts.append(spark.read.schema(schema).parquet(f"{out}/snapshots/upto={after}")
                      .withColumn("batch_id", F.lit(after).cast("long")))
-    if path_exists(spark, f"{out}/updates"):
-        updates = spark.read.schema(schema + ", batch_id long").parquet(f"{out}/updates")
+    periods = [name for name in list_subfolders(spark, f"{out}/updates")
+               if name.startswith("period=") and int(name.split("=", 1)[1]) >= after // SNAPSHOT_EVERY]
+    if periods:
+        updates = (spark.read.schema(schema + ", batch_id long").option("basePath", f"{out}/updates")
+                   .parquet(*(f"{out}/updates/{name}" for name in periods)))
         in_range = F.col("batch_id") > after
         if upto is not None:
             in_range = in_range & (F.col("batch_id") <= upto)
-        parts.append(updates.where(in_range))
+        parts.append(updates.where(in_range).drop("period"))
     if not parts:
         return spark.createDataFrame([], schema)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

@@ -33,4 +33,5 @@ def land_raw(records: DataFrame, path: str, checkpoint: str, every: str = LANDIN
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all completed batches under the sink's root (column ``line``)."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    # Only a line feed ends a line: a value may hold a carriage return.
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")

@@ -187,8 +187,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     """
     signed = stored(documents.select(F.col(id_column).alias("id"), sign(F.col(text_column), words, percent).alias("s"))
                     .select("id", "s.*"), "signatures")
-    classes = signed.where("content is not null and id is not null").groupBy("content").agg(
-        F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    classes = signed.where("content is not null").groupBy("content").agg(
+        F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("first is not null")
     repeated = classes.where("copies > 1")
     singles = (signed.where("content is not null and id is not null")
                .join(repeated.select("content", "first"), "content", "left")

@@ -26,7 +26,7 @@ SEQUENCE_TOKENS = 2048
 GROUP_ITEMS = 8_192
 # Words whose ids a task keeps; beyond it the store starts anew.
 KEPT_WORDS = 400_000
-# Passes of the local search, and the sequences with room that each draining one is compared with in a pass.
+# Passes of the local search, and the sequences with room that each emptier one is compared with in a pass.
 SEARCH_PASSES, SEARCH_TARGETS = 4, 64
 
 
@@ -132,7 +132,7 @@ class _Bins:
             if len(live) <= fewest:
                 return
             changed = False
-            for source in live[:len(live) - fewest]:
+            for source in live[:len(live) - fewest + SEARCH_TARGETS]:
                 open_ = [b for b in reversed(live) if self.items[b] and self.fill[b] < self.capacity]
                 for target in open_[:SEARCH_TARGETS]:
                     if target != source and self.items[source]:

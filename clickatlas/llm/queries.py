@@ -96,9 +96,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def pack_documents(documents: DataFrame) -> DataFrame:
     """Place of every piece of every document in training sequences, with a checksum of its token ids."""
-    runs = documents.select("doc_id", sequence_packing.token_runs(
-        F.col("text"), vocabulary_file("word_bpe_49k.json")).alias("ids"))
-    pieces = sequence_packing.cut_runs(runs, "ids").select(
+    cut = documents.select("doc_id", sequence_packing.token_pieces(
+        F.col("text"), vocabulary_file("word_bpe_49k.json")).alias("pieces"))
+    pieces = sequence_packing.one_row_per_piece(cut, "pieces").select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     groups = documents.count() // sequence_packing.GROUP_ITEMS + 1
     return sequence_packing.pack_sequences(pieces, groups)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -26,11 +26,13 @@ SEQUENCE_TOKENS = 2048
 GROUP_ITEMS = 8_192
 # Words whose ids a task keeps; beyond it the store starts anew.
 KEPT_WORDS = 400_000
+# A word that stands between others while they are encoded, and the words in such a line.
+MARK_WORD, LINE_WORDS = "|", 100
 # Passes of the local search, and the sequences with room that each emptier one is compared with in a pass.
 SEARCH_PASSES, SEARCH_TARGETS = 4, 64
 
 
-class WordIds(dict):
+class WordIds:
     """Ids of each word in little-endian 32-bit form. Words stand between ASCII white space.
 
     The vocabulary drops white space and never joins across it, so the ids of a
@@ -40,20 +42,37 @@ class WordIds(dict):
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-        super().__init__()
+        self._ids: dict[bytes, bytes] = {}
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._mark = self._tokenizer.encode(MARK_WORD, add_special_tokens=False).ids
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Words are encoded in lines with a mark between them, which costs less than one by one."""
+        lines = [words[at:at + LINE_WORDS] for at in range(0, len(words), LINE_WORDS)]
+        found = self._tokenizer.encode_batch_fast([f" {MARK_WORD} ".join(line) for line in lines], add_special_tokens=False)
+        encoded: list[bytes] = []
+        for line, encoding in zip(lines, found):
+            ids = np.array(encoding.ids, dtype="<u4")
+            marks = np.flatnonzero(ids == self._mark[0])
+            if len(self._mark) == 1 and len(marks) == len(line) - 1:
+                data = ids.tobytes()
+                starts, ends = [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), len(data)]
+                encoded += map(data.__getitem__, map(slice, starts, ends))
+            else:  # a word holds the mark itself
+                alone = self._tokenizer.encode_batch_fast(line, add_special_tokens=False)
+                encoded += [np.array(e.ids, dtype="<u4").tobytes() for e in alone]
+        return encoded
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        if len(self) > KEPT_WORDS:
-            self.clear()
+        if len(self._ids) > KEPT_WORDS:
+            self._ids.clear()
         split = [text.encode().split() for text in texts]
-        new = list({word for words in split for word in words if word not in self})
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update((word, np.array(e.ids, dtype="<u4").tobytes()) for word, e in zip(new, found))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        new = list(set(chain.from_iterable(split)).difference(self._ids))
+        self._ids.update(zip(new, self._encode_words([w.decode() for w in new])))
+        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
 
 
 @functools.lru_cache(maxsize=1)
@@ -61,38 +80,35 @@ def _word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def token_runs(text: Column, vocabulary_file: str, end_id: int = 0) -> Column:
-    """The token ids of each text and the end id after them, as little-endian unsigned 32-bit numbers.
+def token_pieces(text: Column, vocabulary_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> Column:
+    """The token ids of each text and the end id after them, cut into pieces of at most ``capacity`` tokens.
 
-    For vocabularies of the ``tokenizers`` library that drop white space. A null
-    or empty text is the end id alone.
+    An array of binaries that hold little-endian unsigned 32-bit ids. Only the last
+    piece is shorter than ``capacity``. For vocabularies of the ``tokenizers``
+    library that drop white space. A null or empty text is the end id alone.
     """
-    end = int(end_id).to_bytes(4, "little")
+    end, width = int(end_id).to_bytes(4, "little"), 4 * capacity
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("array<binary>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _word_ids(vocabulary_file)
         for batch in batches:
-            runs: list[bytes] = []
+            pieces: list[list[bytes]] = []
             for begin in range(0, len(batch), 500):
-                runs += [ids + end for ids in words.encode([t or "" for t in batch[begin:begin + 500].to_pylist()])]
-            yield pa.array(runs, pa.binary())
+                for ids in words.encode([t or "" for t in batch[begin:begin + 500].to_pylist()]):
+                    run = ids + end
+                    pieces.append([run[at:at + width] for at in range(0, len(run), width)])
+            yield pa.array(pieces, pa.list_(pa.binary()))
 
     return encode(text)
 
 
-def cut_runs(runs: DataFrame, ids: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per piece of at most ``capacity`` tokens: piece, start, length and its ids in ``ids``.
-
-    The other columns stay. Only the last piece of a run is shorter than ``capacity``.
-    """
-    tokens = F.expr(f"cast(octet_length(`{ids}`) div 4 as bigint)")
-    last = F.greatest(F.floor((tokens - 1) / capacity), F.lit(0)).cast("int")
-    cut = runs.withColumn("piece", F.explode(F.sequence(F.lit(0), last)))
-    start = F.col("piece").cast("long") * capacity
-    return (cut.withColumn("start", start)
-            .withColumn("length", F.least(F.lit(capacity).cast("long"), tokens - start))
-            .withColumn(ids, F.expr(f"substring(`{ids}`, cast(start * 4 + 1 as int), {4 * capacity})")))
+def one_row_per_piece(documents: DataFrame, pieces: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """One row per element of the array ``pieces``: piece, start, length and its ids in ``ids``, beside the other columns."""
+    others = [F.col(f"`{c}`") for c in documents.columns if c != pieces]
+    return (documents.select(*others, F.posexplode(pieces).alias("piece", "ids"))
+            .withColumn("start", F.col("piece").cast("long") * capacity)
+            .withColumn("length", F.expr("cast(octet_length(ids) div 4 as bigint)")))
 
 
 class _Bins:

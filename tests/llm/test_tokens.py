@@ -13,7 +13,7 @@ from clickatlas.llm import pair_index_bpe, queries, sequence_packing, token_coun
 # Made-up texts with odd white space, signs, contractions and an added token.
 SIGNS = " \n'stlr\xa0aé1#　\x1c"
 RANDOM = random.Random(4)
-TEXTS = ["", " ", "a  b   c\n\n d\n e", "it's ''s  'sfoo we'll'll", "aaaaaaa" * 40, "<|endoftext|> x<|endoftext|>",
+TEXTS = ["", " ", "a | b |c| the|x |", "a  b   c\n\n d\n e", "it's ''s  'sfoo we'll'll", "aaaaaaa" * 40, "<|endoftext|> x<|endoftext|>",
          *("".join(RANDOM.choice(SIGNS) for _ in range(40)) for _ in range(200)), "the quick brown fox " * 4000]
 
 
@@ -51,8 +51,9 @@ def test_chunks_compose_to_the_whole_text(chunk):
 
 
 def test_packed_pieces_are_whole_and_gapless(texts):
-    runs = texts.select("id", sequence_packing.token_runs(F.col("text"), queries.vocabulary_file("word_bpe_49k.json")).alias("ids"))
-    placed = sequence_packing.pack_sequences(sequence_packing.cut_runs(runs, "ids", 64), 2, 64).collect()
+    runs = texts.select("id", sequence_packing.token_pieces(
+        F.col("text"), queries.vocabulary_file("word_bpe_49k.json"), 64).alias("pieces"))
+    placed = sequence_packing.pack_sequences(sequence_packing.one_row_per_piece(runs, "pieces", 64), 2, 64).collect()
     ids = expected("word_bpe_49k.json")[1]
     found, sequences = {}, {}
     for r in sorted(placed, key=lambda r: (r["id"], r["piece"])):

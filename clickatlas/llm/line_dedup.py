@@ -51,7 +51,7 @@ def remove_boilerplate(documents: DataFrame, text_column: str = "text", site_col
     # Equal texts lose equal lines, so lines are looked up once per distinct text.
     key = [F.xxhash64(text).alias("_text"), F.length(text).alias("_length")]
     lines = documents.where(text.isNotNull()).select(
-        *key, F.col(site_column).cast("string").alias("site"), F.posexplode(F.split(text, "\n")).alias("at", "value"))
+        *key, F.col(site_column).cast("string").alias("site"), F.posexplode_outer(F.split(text, "\n")).alias("at", "value"))
     lines = lines.withColumn("line", line_key(F.col("value"))).where("line is not null").drop("value")
     removed = boilerplate_lines(lines.where("site is not null").select("line", "site"), min_sites)
     found = (lines.select("_text", "_length", "at", "line").join(removed, "line", "left_semi")

@@ -106,7 +106,8 @@ def token_pieces(text: Column, vocabulary_file: str, capacity: int = SEQUENCE_TO
 def one_row_per_piece(documents: DataFrame, pieces: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per element of the array ``pieces``: piece, start, length and its ids in ``ids``, beside the other columns."""
     others = [F.col(f"`{c}`") for c in documents.columns if c != pieces]
-    return (documents.select(*others, F.posexplode(pieces).alias("piece", "ids"))
+    # A plain explode first filters out empty arrays, and that filter would encode every text a second time.
+    return (documents.select(*others, F.posexplode_outer(pieces).alias("piece", "ids"))
             .withColumn("start", F.col("piece").cast("long") * capacity)
             .withColumn("length", F.expr("cast(octet_length(ids) div 4 as bigint)")))
 

@@ -12,7 +12,7 @@ import datetime as dt
 
 from clickatlas import schemas
 from clickatlas.operators.sampling import sample_clicks, sample_cookie_map
-from clickatlas.plans import jobs, landing_queries, people_queries
+from clickatlas.plans import history_queries, jobs, landing_queries, people_queries, referrer_queries
 from clickatlas.session import build_session
 from clickatlas.sources import csv_files, json_lines, tables, topics
 from clickatlas.sources.reports import JdbcReportStore, ReportStore
@@ -45,7 +45,7 @@ def _cookie_map(spark, args):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="clickatlas")
     parser.add_argument("job", choices=["land", "geography", "referrers", "audience", "landed-sample",
-                                        "person-ids", "cookie-map", "publish"])
+                                        "dashboard", "person-ids", "cookie-map", "publish"])
     parser.add_argument("--master", default=None)
     parser.add_argument("--tables", help="folder of stored tables")
     parser.add_argument("--clicks", help="JSON-lines click batches, a glob such as landed/stream-*")
@@ -84,7 +84,8 @@ def main(argv: list[str] | None = None) -> None:
             csv_files.read_csv_by_name(spark, args.locations, schemas.LOCATION)
         run = jobs.run_geography(_clicks(spark, args), blocks, locations, _store(spark, args))
         print(run.checks)
-        run.rows.orderBy("report", "count", ascending=False).show(30, truncate=False)
+        for report in schemas.GEOGRAPHY_REPORTS:
+            run.rows.where(run.rows["report"] == report).orderBy("count", ascending=False).show(10, truncate=False)
     elif args.job == "referrers":
         jobs.run_referrers(_clicks(spark, args), _store(spark, args)).rows.show(20, truncate=False)
     elif args.job == "audience":
@@ -92,6 +93,11 @@ def main(argv: list[str] | None = None) -> None:
                                 _store(spark, args))
         print(run.checks)
         run.rows.show(20, truncate=False)
+    elif args.job == "dashboard":
+        for query in (referrer_queries.top_referrers, history_queries.continent_shares,
+                      history_queries.country_peaks, history_queries.top_cities):
+            print(query.__name__)
+            query(spark, _store(spark, args)).show(truncate=False)
     elif args.job == "landed-sample":
         if args.tables:
             landing_queries.landed_sample(spark, args.tables).show(truncate=False)

@@ -69,10 +69,10 @@ def referrer_bands(urlcount: DataFrame, n: int = 10, start=REFERRER_RANGE[0], en
     return top.withColumn("band", band("count", REFERRER_THRESHOLDS))
 
 
-def report_series(history: DataFrame, name: str, start, end) -> DataFrame:
+def report_series(history: DataFrame, name: str, start, end, stamp: str = "last_modified_time") -> DataFrame:
     """Known-name rows of runs in range as (time, metric, count), by time then metric."""
-    rows = in_time_range(history, "last_modified_time", start, end).where(F.col(name).isNotNull())
-    return (rows.select(F.col("last_modified_time").alias("time"), F.col(name).alias("metric"), "count")
+    rows = in_time_range(history, stamp, start, end).where(F.col(name).isNotNull())
+    return (rows.select(F.col(stamp).alias("time"), F.col(name).alias("metric"), "count")
             .orderBy("time", "metric"))
 
 

@@ -1,5 +1,7 @@
-"""Dashboard queries over the stored geography report history.
+"""Dashboard queries over the stored geography and audience report history.
 
+``root`` is a folder of stored tables. The geography queries also take the
+:class:`~clickatlas.sources.reports.ReportStore` that the report jobs append to.
 Each takes an optional inclusive, zone-free [start, end]; by default the end
 is the latest stamp in the table (standing for the dashboard's now) and the
 start six hours earlier.
@@ -32,6 +34,22 @@ def continent_series(spark: SparkSession, root: str, start=None, end=None) -> Da
     return history.report_series(df, name, lo, hi)
 
 
+def _audience_series(spark: SparkSession, root: str, report: str, name: str, start, end) -> DataFrame:
+    df = tables.read_audience_history(spark, root, report, name)
+    lo, hi = history.default_range(df, "date_and_time", end=end, start=start)
+    return history.report_series(df, name, lo, hi, "date_and_time")
+
+
+def gender_series(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Stored per-gender counts of the audience runs in range, by time then gender."""
+    return _audience_series(spark, root, "gender", "gender", start, end)
+
+
+def birth_year_series(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Stored per-birth-year counts of the audience runs in range, by time then year."""
+    return _audience_series(spark, root, "birth_date", "year", start, end)
+
+
 def country_peaks(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """The largest stored count of each country in range."""
     df, name, lo, hi = _history(spark, root, "country", start, end)
@@ -88,6 +106,14 @@ CONTINENT_SERIES_SQL = (
     f"SELECT last_modified_time AS time, continent_name AS metric, count FROM ({_known('continent', 'continent_name')}) "
     "ORDER BY time, metric"
 )
+GENDER_SERIES_SQL = (
+    "SELECT date_and_time AS time, gender AS metric, count FROM gender WHERE gender IS NOT NULL AND date_and_time >= "
+    "(SELECT max(date_and_time) - INTERVAL 6 HOUR FROM gender) ORDER BY time, metric"
+)
+BIRTH_YEAR_SERIES_SQL = (
+    "SELECT date_and_time AS time, year AS metric, count FROM birth_date WHERE year IS NOT NULL AND date_and_time >= "
+    "(SELECT max(date_and_time) - INTERVAL 6 HOUR FROM birth_date) ORDER BY time, metric"
+)
 COUNTRY_PEAKS_SQL = (
     f"SELECT country_iso_code AS metric, max(count) AS count FROM ({_known('country', 'country_iso_code')}) "
     "GROUP BY country_iso_code"

@@ -18,24 +18,18 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickatlas.operators import audience, geography
 from clickatlas.operators.blocks import usable_blocks
 from clickatlas.operators.prefix_join import longest_prefix_join
 from clickatlas.operators.referrers import referrer_daily_counts
-from clickatlas.schemas import GEOGRAPHY_REPORTS, REFERRER_REPORT, geography_report_schema
+from clickatlas.schemas import GEOGRAPHY_REPORTS, REFERRER_REPORT, audience_report_schema, geography_report_schema
 from clickatlas.session import ensure_checkpoint_dir, work_dir
 from clickatlas.sources import tables
 from clickatlas.sources.json_lines import decode_lenient, read_landed_text
 from clickatlas.sources.reports import ReportStore, stamp
 
-GENDER_REPORT = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("gender", T.StringType()),
-    T.StructField("count", T.LongType()), T.StructField("date_and_time", T.TimestampNTZType())])
-YEAR_REPORT = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("year", T.StringType()),
-    T.StructField("count", T.LongType()), T.StructField("date_and_time", T.TimestampNTZType())])
+GENDER_REPORT, YEAR_REPORT = audience_report_schema("gender"), audience_report_schema("year")
 
 
 @dataclass

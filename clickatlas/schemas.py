@@ -86,6 +86,16 @@ def geography_report_schema(name_column: str) -> T.StructType:
     ])
 
 
+def audience_report_schema(name_column: str) -> T.StructType:
+    """Stored gender or birth-year report rows."""
+    return T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField(name_column, T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("date_and_time", T.TimestampNTZType()),
+    ])
+
+
 # The name column of each geography report table.
 GEOGRAPHY_REPORTS = {
     "continent": "continent_name",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from clickatlas import schemas
+from clickatlas.sources.reports import ReportStore
 
 
 def table_path(root: str, name: str) -> str:
@@ -53,11 +54,19 @@ def read_url_pairs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "url_pairs", schemas.URL_PAIR)
 
 
-def read_urlcount(spark: SparkSession, root: str) -> DataFrame:
+def read_urlcount(spark: SparkSession, root: str | ReportStore) -> DataFrame:
+    """The stored referrer report history, from the table folder or the store that the jobs append to."""
+    if isinstance(root, ReportStore):
+        return root.read("urlcount", schemas.REFERRER_REPORT)
     return read_table(spark, root, "urlcount", schemas.URLCOUNT)
 
 
-def read_geography_history(spark: SparkSession, root: str, report: str) -> DataFrame:
-    """The stored continent, country or city report history."""
-    name = schemas.GEOGRAPHY_REPORTS[report]
-    return read_table(spark, root, report, schemas.geography_report_schema(name))
+def read_geography_history(spark: SparkSession, root: str | ReportStore, report: str) -> DataFrame:
+    """The stored continent, country or city report history, from the table folder or the jobs' store."""
+    schema = schemas.geography_report_schema(schemas.GEOGRAPHY_REPORTS[report])
+    return root.read(report, schema) if isinstance(root, ReportStore) else read_table(spark, root, report, schema)
+
+
+def read_audience_history(spark: SparkSession, root: str, report: str, name: str) -> DataFrame:
+    """The stored gender or birth_date report history; ``name`` is its name column."""
+    return read_table(spark, root, report, schemas.audience_report_schema(name))

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("page_clicks", "click_records", "landed_lines", "ip_blocks", "geo_locations", "people",
-          "cookie_emails", "url_pairs", "urlcount", "continent", "country", "city")
+          "cookie_emails", "url_pairs", "urlcount", "gender", "birth_date", "continent", "country", "city")
 
 
 def data_dir() -> str:

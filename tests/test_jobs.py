@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from clickatlas.plans import jobs
+from clickatlas.plans import history_queries, jobs, referrer_queries
 from clickatlas.schemas import geography_report_schema
 from clickatlas.sources import tables
 from clickatlas.sources.reports import ReportStore
@@ -49,3 +49,20 @@ def test_a_second_referrer_run_returns_only_its_own_rows(spark, small_root, scra
     second = jobs.run_referrers(clicks, store).rows.count()
     assert first == second > 0
     assert store.read("urlcount", jobs.REFERRER_REPORT).count() == 2 * first
+
+
+def test_dashboards_read_what_the_jobs_wrote(spark, small_root, scratch):
+    store = ReportStore(spark, os.path.join(scratch, "reports-" + uuid.uuid4().hex))
+    clicks = tables.read_clicks(spark, small_root)
+    run = jobs.run_geography(clicks, tables.read_blocks(spark, small_root), tables.read_locations(spark, small_root),
+                             store, run_at=AT1)
+    jobs.run_referrers(clicks, store)
+    written = {(r["report"], r["name"]): r["count"] for r in run.rows.where("name is not null").collect()}
+    for query, report in ((history_queries.continent_shares, "continent"), (history_queries.country_peaks, "country")):
+        got = {(report, r["metric"]): r["count"] for r in query(spark, store).collect()}
+        assert got == {k: n for k, n in written.items() if k[0] == report}
+    cities = [r["count"] for r in history_queries.top_cities(spark, store).collect()]
+    assert cities == sorted((n for (report, _), n in written.items() if report == "city"), reverse=True)[:10]
+    got = [(r["metric"], r["count"]) for r in referrer_queries.top_referrers(spark, store).collect()]
+    direct = referrer_queries.top_referrers_from_clicks(spark, small_root).collect()
+    assert got == [(r["metric"], r["count"]) for r in direct]

@@ -69,6 +69,19 @@ def audience_grain(clicks: DataFrame, cookie_map: DataFrame, people: DataFrame)
     return linked.groupBy("gender", "year").agg(F.sum("count").cast("long").alias("count"))
 
 
+def identified_rows(clicks: DataFrame, cookie_map: DataFrame, people: DataFrame) -> DataFrame:
+    """One row with the number of identified click rows, as ``rows``.
+
+    Each cookie's clicks times its links to people, a route apart from the
+    reports, so that it can check them.
+    """
+    persons = people.groupBy("email").agg(F.count(F.lit(1)).alias("persons"))
+    links = (cookie_map.groupBy("cookie", "email").agg(F.count(F.lit(1)).alias("mappings")).join(persons, "email")
+             .groupBy("cookie").agg(F.sum(F.col("mappings") * F.col("persons")).alias("links")))
+    return clicks_per_cookie(clicks).join(links, "cookie").agg(
+        F.coalesce(F.sum(F.col("count") * F.col("links")), F.lit(0)).alias("rows"))
+
+
 def counts_by(grain: DataFrame, name: str) -> DataFrame:
     return grain.groupBy(name).agg(F.sum("count").cast("long").alias("count"))
 

@@ -1,7 +1,7 @@
 """Joins of a large fact table with a dimension table.
 
-A dimension is broadcast only after its row count is checked against a
-bound. Beyond the bound the join shuffles, and keys that carry a large share
+A dimension is broadcast only after its rows and bytes are checked against
+bounds. Beyond the bound the join shuffles, and keys that carry a large share
 of the fact rows (a crawler cookie, a hot address, the NULL group) are salted:
 their fact rows are spread over several salt values and the matching
 dimension rows are copied once per salt, so no single task receives a hot key.
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is sent whole to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# The same bound in bytes of its values.
+DEFAULT_BROADCAST_BYTES = 512 << 20
 # A key holding at least this share of the fact rows is treated as hot.
 DEFAULT_HOT_SHARE = 0.01
 # How many ways a hot key is split.
@@ -26,9 +28,14 @@ def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when the DataFrame has at most max_rows rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when the DataFrame has at most max_rows rows and max_bytes bytes; each partition adds up its own share."""
+    width = F.lit(0).cast("long")
+    for name, kind in df.dtypes:
+        size = F.octet_length(F.col(f"`{name}`")) if kind in ("string", "binary") else F.lit(8)
+        width = width + F.coalesce(size, F.lit(0))
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
 
 
 def hot_keys(facts: DataFrame, on: str | Sequence[str], hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:

@@ -55,15 +55,11 @@ BIRTH_YEAR_COUNTS_SQL = (
 def audience_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Whether the gender report accounts for every identified click row.
 
-    detail_rows counts the joined rows from clicks per email and the person
-    join; report_total sums the gender report built from them.
+    detail_rows multiplies each cookie's clicks by its links to people;
+    report_total sums the gender report.
     """
-    clicks, cookie_map, people = _inputs(spark, root)
-    persons = people.select("email", "gender")
-    linked = audience.clicks_per_email(clicks, cookie_map).join(persons, "email")
-    detail = linked.agg(F.sum("count").alias("detail_rows"))
-    report = linked.groupBy("gender").agg(F.sum("count").alias("count")).agg(F.sum("count").alias("report_total"))
-    return paired_totals(detail, report, "detail_rows", "report_total")
+    report = gender_counts(spark, root).agg(F.sum("count"))
+    return paired_totals(audience.identified_rows(*_inputs(spark, root)), report, "detail_rows", "report_total")
 
 
 AUDIENCE_RECONCILE_SQL = (

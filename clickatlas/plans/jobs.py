@@ -8,7 +8,8 @@
 * landed reports: all three from landed JSON-lines batches, decoded once.
 
 Each job aggregates once at its finest grain, checkpoints that small table,
-and derives every report from it, so the clicks are read once per run.
+and derives every report from it, so the clicks are read once per run. The
+audience job reads their cookies once more to check its totals.
 """
 
 from __future__ import annotations
@@ -91,7 +92,7 @@ def run_audience(clicks: DataFrame, cookie_map: DataFrame, people: DataFrame, st
     ensure_checkpoint_dir(spark)
     run_at = run_at or _now()
     grain = audience.audience_grain(clicks, cookie_map, people).checkpoint(eager=True)
-    joined_rows = grain.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    joined_rows = audience.identified_rows(clicks, cookie_map, people).first()[0]
     checks = {"joined_rows": joined_rows}
     firsts = {}
     for report, column, schema in (("gender", "gender", GENDER_REPORT), ("birthDate", "year", YEAR_REPORT)):

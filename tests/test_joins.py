@@ -1,7 +1,7 @@
 from collections import Counter
 
 
-from clickatlas.operators.joins import hot_keys, join_dimension, salted_join
+from clickatlas.operators.joins import fits_broadcast, hot_keys, join_dimension, salted_join
 
 
 def _facts(spark):
@@ -35,3 +35,9 @@ def test_join_dimension_without_broadcast_equals_plain_join(spark):
     shuffled = Counter(tuple(r) for r in join_dimension(facts, dim, "key", "left", max_broadcast_rows=0)
                        .select("key", "v", "d").collect())
     assert plain == shuffled
+
+
+def test_few_but_wide_rows_do_not_fit_a_broadcast(spark):
+    wide = spark.range(10).selectExpr("id", "repeat('x', 1000) AS text", "CAST(NULL AS string) AS missing")
+    assert fits_broadcast(wide, 10, 11_000) and not fits_broadcast(wide, 9) and not fits_broadcast(wide, 10, 9_000)
+    assert fits_broadcast(wide.limit(0), 0, 0)

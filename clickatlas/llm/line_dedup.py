@@ -3,6 +3,8 @@
 A HyperLogLog sketch per line estimates its number of sites; partial sketches
 merge on the way to the shuffle, so a line on every page costs no more than a
 rare one. Lines whose estimate is near the threshold get an exact distinct count.
+An article that many sites copy is no boilerplate: near copies of a text count as
+one site.
 """
 
 from __future__ import annotations
@@ -10,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickatlas.llm.near_duplicates import near_duplicates
 from clickatlas.llm.tables import stored
 
 # Distinct sites from which a line counts as boilerplate.
 MIN_SITES = 5
 # Base-2 logarithm of the sketch's registers, and the standard errors that count as near.
 SKETCH_BITS, NEAR_ERRORS = 12, 4
+# Texts that share this percentage of their word pairs are copies of one article. An edited word breaks only
+# two pairs, so copies with one word in twelve changed still count, while texts that share some lines do not.
+COPY_WORDS, COPY_PERCENT = 2, 70
 # A text that would lose more than this share is a copy rather than a page with boilerplate.
 MAX_REMOVED = 0.5
 
@@ -38,11 +44,30 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     return spread.where(F.col("sites") > min_sites + margin).select("line").union(exact)
 
 
+def copy_groups(texts: DataFrame) -> DataFrame:
+    """The group of near copies of each distinct text, as columns _text and group. ``texts`` has columns _text and text."""
+    # Only texts that occur more than once need a choice between rows.
+    repeated = texts.groupBy("_text").count().where("count > 1").select("_text")
+    distinct = texts.join(repeated, "_text", "left_anti").union(
+        texts.join(repeated, "_text", "left_semi").dropDuplicates(["_text"]))
+    return near_duplicates(distinct, "_text", "text", COPY_WORDS, COPY_PERCENT).select(
+        "_text", F.col("component_id").alias("group"))
+
+
+def one_site_per_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """Columns line and site, with one of its sites for each line and group of near copies that hold it."""
+    # A hash picks the site, so that a site which copies from all others does not stand for every group.
+    site = F.struct(F.xxhash64("group", "site"), "site")
+    return (lines.select("_text", "line", "site").join(groups, "_text").groupBy("line", "group")
+            .agg(F.min(site).alias("picked")).select("line", "picked.site"))
+
+
 def remove_boilerplate(documents: DataFrame, text_column: str = "text", site_column: str = "source",
                        min_sites: int = MIN_SITES, max_removed: float = MAX_REMOVED) -> DataFrame:
     """The documents with boilerplate lines taken out of their text; all columns and rows stay.
 
     Lines are compared without outer spaces, and empty lines are never boilerplate.
+    Texts that are near copies of each other count as one site for the lines they share.
     A text that would lose more than ``max_removed`` of its characters stays whole:
     copies of documents are left to near-duplicate detection. A null text stays
     null, and a null site is no site.
@@ -53,7 +78,11 @@ def remove_boilerplate(documents: DataFrame, text_column: str = "text", site_col
     lines = documents.where(text.isNotNull()).select(
         *key, F.col(site_column).cast("string").alias("site"), F.posexplode_outer(F.split(text, "\n")).alias("at", "value"))
     lines = lines.withColumn("line", line_key(F.col("value"))).where("line is not null").drop("value")
-    removed = boilerplate_lines(lines.where("site is not null").select("line", "site"), min_sites)
+    spread = boilerplate_lines(lines.where("site is not null").select("line", "site"), min_sites)
+    # Grouping copies only lowers a line's sites, so the other lines are settled.
+    lines = stored(lines.join(spread, "line", "left_semi"), "spread-lines")
+    groups = copy_groups(documents.where(text.isNotNull()).select(key[0], text.alias("text")))
+    removed = boilerplate_lines(stored(one_site_per_group(lines.where("site is not null"), groups), "group-sites"), min_sites)
     found = (lines.select("_text", "_length", "at", "line").join(removed, "line", "left_semi")
              .groupBy("_text", "_length").agg(F.collect_set("at").alias("_removed")))
     joined = documents.select("*", *key).join(found, ["_text", "_length"], "left").withColumn("_lines", F.split(text, "\n"))

@@ -60,6 +60,21 @@ def test_lines_on_many_sites_go(spark):
     assert got == {**{i: body.format(i) + "\n" for i in range(6)}, 7: None, 8: "Menu"}
 
 
+def test_an_article_copied_with_edits_to_many_sites_stays_whole(spark):
+    # Made-up texts: an article of 12 lines with one edited line on each of 6 sites, and a menu line on every page.
+    rng = random.Random(8)
+
+    def page(n):
+        return [" ".join(f"w{rng.randrange(9999)}" for _ in range(12)) for _ in range(n)]
+
+    article = page(12)
+    copies = ["\n".join([*article[:i], f"edited {i}", *article[i + 1:]]) for i in range(6)]
+    bodies = copies + ["\n".join(page(8)) for _ in range(6)]
+    df = spark.createDataFrame([(i, f"Menu\n{b}", f"s{i % 6}") for i, b in enumerate(bodies)],
+                               "doc_id long, text string, source string")
+    assert {r["doc_id"]: r["text"] for r in line_dedup.remove_boilerplate(df).collect()} == dict(enumerate(bodies))
+
+
 def test_quality_counts_equal_a_plain_count(spark, rows):
     texts = [t for _, t in rows] + ["a b c " * 30, "x # y\nx # y\n\nz", "a a a a"]
     df = quality_rules.with_counts(spark.createDataFrame([(t,) for t in texts], "text string"))

@@ -22,8 +22,6 @@ SKETCH_BITS, NEAR_ERRORS = 12, 4
 # Texts that share this percentage of their word pairs are copies of one article. An edited word breaks only
 # two pairs, so copies with one word in twelve changed still count, while texts that share some lines do not.
 COPY_WORDS, COPY_PERCENT = 2, 70
-# A text that would lose more than this share is a copy rather than a page with boilerplate.
-MAX_REMOVED = 0.5
 
 
 def line_key(line: Column) -> Column:
@@ -63,14 +61,13 @@ def one_site_per_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def remove_boilerplate(documents: DataFrame, text_column: str = "text", site_column: str = "source",
-                       min_sites: int = MIN_SITES, max_removed: float = MAX_REMOVED) -> DataFrame:
+                       min_sites: int = MIN_SITES) -> DataFrame:
     """The documents with boilerplate lines taken out of their text; all columns and rows stay.
 
     Lines are compared without outer spaces, and empty lines are never boilerplate.
     Texts that are near copies of each other count as one site for the lines they share.
-    A text that would lose more than ``max_removed`` of its characters stays whole:
-    copies of documents are left to near-duplicate detection. A null text stays
-    null, and a null site is no site.
+    A text of boilerplate alone becomes empty. A null text stays null, and a null
+    site is no site.
     """
     text = F.col(text_column)
     # Equal texts lose equal lines, so lines are looked up once per distinct text.
@@ -88,6 +85,5 @@ def remove_boilerplate(documents: DataFrame, text_column: str = "text", site_col
     joined = documents.select("*", *key).join(found, ["_text", "_length"], "left").withColumn("_lines", F.split(text, "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_removed"))
     cleaned = joined.withColumn("_kept", F.array_join(F.transform(kept, lambda i: F.col("_lines")[i]), "\n"))
-    enough = F.length("_kept") >= F.col("_length") * (1 - max_removed)
-    return cleaned.select(*(F.when(F.col("_removed").isNotNull() & enough, F.col("_kept")).otherwise(text).alias(c)
+    return cleaned.select(*(F.when(F.col("_removed").isNotNull(), F.col("_kept")).otherwise(text).alias(c)
                             if c == text_column else F.col(f"`{c}`") for c in documents.columns))

@@ -75,6 +75,15 @@ def test_an_article_copied_with_edits_to_many_sites_stays_whole(spark):
     assert {r["doc_id"]: r["text"] for r in line_dedup.remove_boilerplate(df).collect()} == dict(enumerate(bodies))
 
 
+def test_a_page_made_mostly_of_boilerplate_loses_it(spark):
+    # Made-up texts: a notice on 6 long pages and on a short one.
+    notice = "this notice stands on every page of all these sites and is long"
+    own = [" ".join(f"p{i}w{n}" for n in range(60)) for i in range(6)] + ["few own words"]
+    df = spark.createDataFrame([(i, f"{notice}\n{o}", f"s{i}") for i, o in enumerate(own)],
+                               "doc_id long, text string, source string")
+    assert {r["doc_id"]: r["text"] for r in line_dedup.remove_boilerplate(df).collect()} == dict(enumerate(own))
+
+
 def test_quality_counts_equal_a_plain_count(spark, rows):
     texts = [t for _, t in rows] + ["a b c " * 30, "x # y\nx # y\n\nz", "a a a a"]
     df = quality_rules.with_counts(spark.createDataFrame([(t,) for t in texts], "text string"))

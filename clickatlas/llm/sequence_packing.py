@@ -13,7 +13,7 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
-from itertools import chain, combinations
+from itertools import chain, combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -28,8 +28,6 @@ GROUP_ITEMS = 8_192
 KEPT_WORDS = 400_000
 # A word that stands between others while they are encoded, and the words in such a line.
 MARK_WORD, LINE_WORDS = "|", 100
-# Passes of the local search, and the sequences with room that each emptier one is compared with in a pass.
-SEARCH_PASSES, SEARCH_TARGETS = 4, 64
 
 
 class WordIds:
@@ -141,47 +139,63 @@ class _Bins:
             by_room[room - size].append(at)
             rooms |= 1 << room - size
 
-    def improve(self, passes: int = SEARCH_PASSES) -> None:
+    def fewest(self) -> int:
+        """A number of sequences that no packing can go below."""
+        # Rounding an item's share down to k-ths of k + 1 parts keeps every full sequence within one.
+        sizes, bound = np.array(self.lengths, dtype=np.int64), -(-sum(self.lengths) // self.capacity)
+        for k in range(1, 21):
+            parts, rest = np.divmod((k + 1) * sizes, self.capacity)
+            total = int(np.where(rest == 0, k * sizes, parts * self.capacity).sum())
+            bound = max(bound, -(-total // (k * self.capacity)))
+        return bound
+
+    def improve(self) -> None:
         """Drain the emptiest sequences into fuller ones until no exchange helps or the fewest are reached."""
-        fewest = -(-sum(self.lengths) // self.capacity)
-        for _ in range(passes):
-            live = sorted((b for b in range(len(self.items)) if self.items[b]), key=self.fill.__getitem__)
-            if len(live) <= fewest:
-                return
+        fewest, count = self.fewest(), sum(map(bool, self.items))
+        # Everything a sequence can give back: each of its items, or nothing.
+        self._taken = np.array(self.lengths + [0] * len(self.items), dtype=np.int64)
+        self._home = np.zeros(len(self._taken), dtype=np.int64)
+        self._home[len(self.lengths):] = np.arange(len(self.items))
+        for at, items in enumerate(self.items):
+            self._home[items] = at
+        self._fills = np.array(self.fill, dtype=np.int64)
+        changed = True
+        while changed:
             changed = False
-            for source in live[:len(live) - fewest + SEARCH_TARGETS]:
-                open_ = [b for b in reversed(live) if self.items[b] and self.fill[b] < self.capacity]
-                for target in open_[:SEARCH_TARGETS]:
-                    if target != source and self.items[source]:
-                        while self._exchange(source, target):
-                            changed = True
-                            if not self.items[source] or self.fill[target] == self.capacity:
-                                break
-            if not changed:
-                return
-
-    def _exchange(self, source: int, target: int) -> bool:
-        """Make the one change that fills ``target`` most. It must be the fuller one, so squared fill grows."""
-        room = self.capacity - self.fill[target]
-        if self.fill[target] < self.fill[source]:
-            return False
-        size = self.lengths
-        given = [((a,), size[a]) for a in self.items[source]]
-        given += [(pair, size[pair[0]] + size[pair[1]]) for pair in combinations(self.items[source][:64], 2)]
-        taken = [((), 0), *(((b,), size[b]) for b in self.items[target])]
-        taken_sizes = np.array([s for _, s in taken])
-        given_sizes = np.array([s for _, s in given])
-        gains = given_sizes[:, None] - taken_sizes
-        gains[gains > room] = 0
-        best = int(gains.argmax())
-        gain = int(gains.flat[best])
+            for source in sorted((b for b in range(len(self.items)) if self.items[b]), key=self.fill.__getitem__):
+                if count <= fewest:
+                    return
+                while self.items[source] and self._exchange(source):
+                    changed = True
+                count -= not self.items[source]
+
+    def _exchange(self, source: int) -> bool:
+        """Make the change that leaves a fuller sequence fullest. Squared fill grows each time, so the search ends."""
+        by_size: dict[int, list[int]] = {}
+        for item in self.items[source]:
+            by_size.setdefault(self.lengths[item], []).append(item)
+        # Items of equal length are interchangeable, so few pairs stand for all.
+        given = {a + b: (by_size[a][0], by_size[b][-1]) for a, b in combinations_with_replacement(by_size, 2)
+                 if a != b or len(by_size[a]) > 1}
+        given |= {size: (items[0],) for size, items in by_size.items()}
+        largest = np.zeros(self.capacity + 1, dtype=np.int64)  # the largest given size up to each limit
+        sizes = [size for size in given if size <= self.capacity]
+        largest[sizes] = sizes
+        largest = np.maximum.accumulate(largest)
+        fills = self._fills[self._home]
+        gains = largest[self._taken + self.capacity - fills] - self._taken
+        gains[(fills < self.fill[source]) | (self._home == source)] = 0
+        best = int(np.where(gains > 0, fills + gains, 0).argmax())
+        gain, target = int(gains[best]), int(self._home[best])
         if gain <= 0:
             return False
-        out, back = given[best // len(taken)][0], taken[best % len(taken)][0]
-        for bin_, drop, add in ((source, out, back), (target, back, out)):
+        out = given[gain + int(self._taken[best])]
+        back = (best,) if best < len(self.lengths) else ()
+        for bin_, drop, add, more in ((source, out, back, -gain), (target, back, out, gain)):
             self.items[bin_] = [i for i in self.items[bin_] if i not in drop] + list(add)
-        self.fill[source] -= gain
-        self.fill[target] += gain
+            self._home[list(add)] = bin_
+            self.fill[bin_] += more
+            self._fills[bin_] += more
         return True
 
 

@@ -74,3 +74,11 @@ def test_local_search_empties_a_sequence_that_best_fit_leaves():
     bins.items, bins.fill = [[0, 1], [2, 3], [4, 5]], [9, 7, 4]
     bins.improve()
     assert sorted(f for f in bins.fill if f) == [10, 10]
+
+
+def test_local_search_reaches_past_many_sequences_with_unusable_gaps():
+    # 80 fuller sequences have room for nothing; only the emptier ones after them can take the last items.
+    bins = sequence_packing._Bins(np.array([99] * 80 + [60, 60, 40, 40]), 100)
+    bins.items, bins.fill = [*([i] for i in range(80)), [80], [81], [82, 83]], [99] * 80 + [60, 60, 80]
+    bins.improve()
+    assert sorted(f for f in bins.fill if f) == [99] * 80 + [100, 100]

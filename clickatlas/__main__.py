@@ -34,12 +34,12 @@ def _clicks(spark, args):
 
 def _people(spark, args):
     return tables.read_people(spark, args.tables) if args.tables else \
-        csv_files.read_csv_by_name(spark, args.people, schemas.PERSON)
+        csv_files.read_csv_by_name(spark, args.people, schemas.PERSON, not args.one_line_rows)
 
 
 def _cookie_map(spark, args):
     return tables.read_cookie_map(spark, args.tables) if args.tables else \
-        csv_files.read_csv_by_name(spark, args.cookie_map, schemas.COOKIE_MAP)
+        csv_files.read_csv_by_name(spark, args.cookie_map, schemas.COOKIE_MAP, not args.one_line_rows)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -54,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--people", help="people CSV with a header")
     parser.add_argument("--cookie-map", help="cookie-to-email CSV with a header")
     parser.add_argument("--url-pairs", help="URL and referrer CSV without a header")
+    parser.add_argument("--one-line-rows", action="store_true",
+                        help="no CSV value holds a line break, so large CSV files can be read by many tasks")
     parser.add_argument("--records", help="Parquet click records standing in for the topic (a folder or one file)")
     parser.add_argument("--store", help="Parquet report store folder")
     parser.add_argument("--jdbc-url")
@@ -79,9 +81,10 @@ def main(argv: list[str] | None = None) -> None:
             records = topics.record_stream(spark, path, topic=args.topic)
         land_raw(records, args.out, args.checkpoint, available_now=args.available_now).awaitTermination()
     elif args.job == "geography":
-        blocks = tables.read_blocks(spark, args.tables) if args.tables else csv_files.read_blocks_csv(spark, args.blocks)
+        blocks = tables.read_blocks(spark, args.tables) if args.tables else \
+            csv_files.read_blocks_csv(spark, args.blocks, not args.one_line_rows)
         locations = tables.read_locations(spark, args.tables) if args.tables else \
-            csv_files.read_csv_by_name(spark, args.locations, schemas.LOCATION)
+            csv_files.read_csv_by_name(spark, args.locations, schemas.LOCATION, not args.one_line_rows)
         run = jobs.run_geography(_clicks(spark, args), blocks, locations, _store(spark, args))
         print(run.checks)
         for report in schemas.GEOGRAPHY_REPORTS:
@@ -113,7 +116,8 @@ def main(argv: list[str] | None = None) -> None:
         csv_files.write_csv(sample_cookie_map(spark, _people(spark, args), args.n, args.seed), args.out)
     elif args.job == "publish":
         pairs = tables.read_url_pairs(spark, args.tables) if args.tables else \
-            csv_files.read_csv_columns(spark, args.url_pairs, [0, 1], ["url", "refererUrl"], header=False)
+            csv_files.read_csv_columns(spark, args.url_pairs, [0, 1], ["url", "refererUrl"], header=False,
+                                       multi_line=not args.one_line_rows)
         clicks = sample_clicks(spark, pairs, _cookie_map(spark, args), args.n, args.seed)
         records = topics.encode_records(clicks, key_ms=topics.publish_millis())
         topics.publish(records, args.topic, servers=args.servers, path=args.out)

@@ -20,8 +20,8 @@ MIN_SITES = 5
 # Base-2 logarithm of the sketch's registers, and the standard errors that count as near.
 SKETCH_BITS, NEAR_ERRORS = 12, 4
 # Texts that share this percentage of their word pairs are copies of one article. An edited word breaks only
-# two pairs, so copies with one word in twelve changed still count, while texts that share some lines do not.
-COPY_WORDS, COPY_PERCENT = 2, 70
+# two pairs, so copies with one word in fifteen changed still count, while texts that share some lines do not.
+COPY_WORDS, COPY_PERCENT = 2, 75
 
 
 def line_key(line: Column) -> Column:

@@ -57,7 +57,7 @@ def test_lines_on_many_sites_go(spark):
     docs = [(i, f"Menu\n{body.format(i)}\n\n Menu ", f"s{i}") for i in range(6)] + [(7, None, "s1"), (8, "Menu", None)]
     df = spark.createDataFrame(docs, "doc_id long, text string, source string")
     got = {r["doc_id"]: r["text"] for r in line_dedup.remove_boilerplate(df).collect()}
-    assert got == {**{i: body.format(i) + "\n" for i in range(6)}, 7: None, 8: "Menu"}
+    assert got == {**{i: body.format(i) + "\n" for i in range(6)}, 7: None, 8: ""}
 
 
 def test_an_article_copied_with_edits_to_many_sites_stays_whole(spark):

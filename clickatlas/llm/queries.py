@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickatlas.llm import (fingerprints, line_dedup, near_duplicates, page_text, pair_index_bpe, quality_rules,
-                            sequence_packing, token_counts, url_filters, warc_archives)
+from clickatlas.llm import (fingerprints, line_dedup, merkle_manifest, near_duplicates, ngram_join, page_text,
+                            pair_index_bpe, phrases, quality_rules, sequence_packing, token_counts, url_filters,
+                            warc_archives)
 from clickatlas.session import work_dir
 from clickatlas.sources.tables import read_table
 
@@ -111,3 +112,33 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
         F.lit(host).alias("host"), F.lit(path).alias("path"), F.lit(verdict).alias("verdict"))
         for host, path, verdict in URL_RULES))))
     return url_filters.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A digest of the whole table, a proof for every document, and whether the proof holds for what is now there.
+
+    To show that a proof finds a change, one document in seven is checked with a
+    length that is off by one.
+    """
+    documents = read_table(spark, root, "documents")
+    changed = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 0
+    n_chars = F.col("n_chars") + F.when(changed, 1).otherwise(0)
+    leaves = documents.select("doc_id", "lang", *(
+        merkle_manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text")).alias(name)
+        for name, n in (("leaf", F.col("n_chars")), ("now", n_chars))))
+    proven = merkle_manifest.with_witnesses(leaves)
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", merkle_manifest.witness_digest(F.col("witness")).alias("proof_sha256"),
+        merkle_manifest.fold(F.col("now"), F.col("witness")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words hold together best."""
+    return phrases.mine_phrases(read_table(spark, root, "documents")).select(
+        "lang", "rank", "phrase", F.col("count").alias("a"), "l", "r", "n", "score")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents joined by five-word shingles and a similarity of 0.8, with the group that each belongs to."""
+    return ngram_join.join_similar(read_table(spark, root, "documents"))

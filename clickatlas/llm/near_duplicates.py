@@ -5,66 +5,23 @@ spreads a document's shingles over the cells. The second gives each cell a value
 and its circular shifts by one cell at a time serve as all further permutations,
 so one table yields every coordinate as the smallest value under its shift.
 
-Texts with equal words are one class from the start. Classes that agree on a band
-of the signature are gathered in clusters; within a cluster every pair is compared
-on the full sets. Large clusters are compared block against block in separate
-tasks, and each task returns only the links that join its documents.
+Texts that agree on a band of the signature are compared on their full sets.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickatlas.llm.components import connected_components
-from clickatlas.llm.tables import stored
+from clickatlas.llm.similar_texts import MIX, group_documents, signatures
 
 # Cells that shingles fall into; coordinates of a signature.
 UNIVERSE, COORDINATES = 1 << 22, 224
 # Chance of missing a pair that is exactly as similar as asked.
 MISS = 2e-5
-# Documents in a block of a large cluster; a task compares two blocks.
-BLOCK_DOCUMENTS = 256
-# Words whose hashes a task keeps; beyond it the store starts anew.
-KEPT_WORDS = 500_000
-_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], dtype=np.uint64)
-
-
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_word_hashes = WordHashes()
-
-
-def text_words(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, with A-Z in lower case."""
-    return (text or "").encode().lower().split()
-
-
-def shingles(words: list[bytes], size: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of ``size`` words in a row; of all words if there are fewer."""
-    if not words:
-        return np.zeros(0, dtype=np.uint64)
-    if len(_word_hashes) > KEPT_WORDS:
-        _word_hashes.clear()
-    hashes = np.array(list(map(_word_hashes.__getitem__, words)), dtype=np.uint64)
-    size = min(size, len(words))
-    mixed = np.full(len(hashes) - size + 1, size, dtype=np.uint64)
-    for i in range(size):
-        mixed = (mixed ^ hashes[i:len(hashes) - size + 1 + i]) * _MIX[i % 4]
-        mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
 
 
 @functools.lru_cache(maxsize=1)
@@ -91,88 +48,19 @@ def band_rows(percent: int) -> int:
 
 
 def sign(text: Column, words: int, percent: int) -> Column:
-    """Per text: its number of shingles, a hash of its words, and a hash of each band (none if it has no words)."""
+    """Per text: its number of shingles, a digest of its words, its band of sizes, its bitmap, and a key for each band
+    of its signature (none if it has no words)."""
     rows = band_rows(percent)
 
-    @F.arrow_udf("struct<n_shingles: bigint, content: binary, bands: array<bigint>>")
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            counts, contents, bands = [], [], []
-            for value in batch:
-                found = text_words(value.as_py())
-                hashes = shingles(found, words)
-                counts.append(len(hashes))
-                if not len(hashes):
-                    contents.append(None)
-                    bands.append([])
-                    continue
-                contents.append(xxhash.xxh3_128_digest(b" ".join(found)))
-                parts = signature(hashes)[:COORDINATES // rows * rows].reshape(-1, rows).astype(np.uint64)
-                mixed = np.arange(len(parts), dtype=np.uint64)
-                for i in range(rows):
-                    mixed = (mixed ^ parts[:, i]) * _MIX[i % 4]
-                    mixed ^= mixed >> np.uint64(31)
-                bands.append(mixed.view(np.int64))
-            yield pa.StructArray.from_arrays(
-                [pa.array(counts, pa.int64()), pa.array(contents, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["n_shingles", "content", "bands"])
-
-    return apply(text)
-
-
-def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of sets that are similar enough, as few as connect all that are linked."""
-    sizes = np.array([len(s) for s in sets])
-    owners = np.repeat(np.arange(len(sets)), sizes)
-    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = counts[columns] > 1
-    owners, columns = owners[shared], (np.cumsum(counts > 1) - 1)[columns[shared]]
-    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    order = np.argsort(columns, kind="stable")
-    owners, columns = owners[order], columns[order]
-    width = max(256, (1 << 22) // len(sets))
-    for begin in range(0, int(columns[-1]) + 1 if len(columns) else 0, width):
-        a, b = np.searchsorted(columns, [begin, begin + width])
-        held = np.zeros((len(sets), int(columns[b - 1]) - begin + 1), dtype=np.float32)
-        held[owners[a:b], columns[a:b] - begin] = 1
-        common += held @ held.T
-    united = sizes[:, None] + sizes - common
-    near = 100 * common.astype(np.int64) >= percent * united.astype(np.int64)
-    pairs, open_ = [], np.ones(len(sets), dtype=bool)
-    for root in range(len(sets)):
-        if not open_[root]:
-            continue
-        open_[root], reached = False, [root]
-        while reached:
-            at = reached.pop()
-            for new in np.flatnonzero(near[at] & open_).tolist():
-                open_[new] = False
-                reached.append(new)
-                pairs.append((at, new))
-    return pairs
-
-
-def _compare(members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links among the documents that share cluster, low and high; one group at a time is held in memory."""
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-        found: list[tuple[int, int]] = []
-        for _, group in groupby(rows, key=lambda row: row[:3]):
-            ids, sets = [], []
-            for *_, id_, text in group:
-                ids.append(id_)
-                sets.append(shingles(text_words(text), words))
-            if len(ids) > 1:
-                found += [(ids[a], ids[b]) for a, b in linked_pairs(sets, percent)]
-            if len(found) > 10_000:
-                yield pd.DataFrame(found, columns=["a", "b"])
-                found = []
-        yield pd.DataFrame(found, columns=["a", "b"]).astype("int64")
-
-    key = ["cluster", "low", "high"]
-    return (members.repartition(*key).sortWithinPartitions(*key)
-            .select(*key, "id", "text").mapInPandas(compare, "a bigint, b bigint"))
+    def keys(hashes: np.ndarray) -> np.ndarray:
+        parts = signature(hashes)[:COORDINATES // rows * rows].reshape(-1, rows).astype(np.uint64)
+        mixed = np.arange(len(parts), dtype=np.uint64)
+        for i in range(rows):
+            mixed = (mixed ^ parts[:, i]) * MIX[i % 4]
+            mixed ^= mixed >> np.uint64(31)
+        return mixed
+
+    return signatures(text, words, percent, keys)
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
@@ -185,31 +73,6 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     with nothing. Rows without an id take the component of equal texts and are kept
     only if that has no id either. Rows that share an id count as one document.
     """
-    signed = stored(documents.select(F.col(id_column).alias("id"), sign(F.col(text_column), words, percent).alias("s"))
-                    .select("id", "s.*"), "signatures")
-    classes = signed.where("content is not null").groupBy("content").agg(
-        F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("first is not null")
-    repeated = classes.where("copies > 1")
-    singles = (signed.where("content is not null and id is not null")
-               .join(repeated.select("content", "first"), "content", "left")
-               .where("first is null or id = first"))
-    banded = singles.select("id", F.explode("bands").alias("band"))
-    buckets = (banded.groupBy("band").agg(F.min("id").alias("lead"), F.max("id").alias("last"))
-               .where("lead < last").select("band", "lead"))
-    clusters = connected_components(banded.join(buckets, "band").select("id", "lead"))
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    members = (clusters.join(sizes, "component")
-               .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("id", F.col("component").alias("cluster"), F.least("block", "other").alias("low"),
-                       F.greatest("block", "other").alias("high")))
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
-    linked = connected_components(_compare(members.join(texts, "id"), words, percent))
-    # Only classes with copies or links differ from "each document is its own component".
-    joined = (classes.join(linked.withColumnRenamed("id", "first"), "first", "left")
-              .where("copies > 1 or component < first")
-              .select("content", F.coalesce("component", "first").alias("component")))
-    component = F.coalesce("component", "id")
-    return (signed.join(joined, "content", "left")
-            .select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
-                    F.coalesce(F.col("id") == component, component.isNull()).alias("kept")))
+    grouped = group_documents(documents, id_column, text_column, sign(F.col(text_column), words, percent), words, percent)
+    component = F.col("component_id")
+    return grouped.withColumn("kept", F.coalesce(F.col("id") == component, component.isNull())).withColumnRenamed("id", id_column)

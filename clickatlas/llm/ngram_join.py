@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickatlas.llm.similar_texts import bitmap, content_digest, group_documents, shingles, size_band, text_words
+from clickatlas.llm.similar_texts import group_documents, shingles, signatures, text_words
 
 # Cells of the table that counts elements by hash, and the blocks in which it is added up.
 CELLS, BLOCKS = 1 << 20, 64
@@ -69,31 +69,6 @@ def rarest_elements(hashes: np.ndarray, counts: np.ndarray, percent: int) -> np.
     return hashes[order[:needed]]
 
 
-def sign(text: Column, words: int, percent: int, counts: np.ndarray) -> Column:
-    """Per text: its number of elements, a digest of its words, its band of sizes, its bitmap and its keys."""
-    # As ranks of the counts, the table takes half the room.
-    ranks = np.unique(counts, return_inverse=True)[1].astype(np.int32)
-
-    @F.arrow_udf("struct<n_shingles: bigint, content: binary, band: int, bits: binary, keys: array<bigint>>")
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            rows = []
-            for value in batch:
-                found = text_words(value.as_py())
-                hashes = shingles(found, words)
-                if len(hashes):
-                    rows.append((len(hashes), content_digest(found), size_band(len(hashes), percent), bitmap(hashes, percent),
-                                 rarest_elements(hashes, ranks, percent).view(np.int64)))
-                else:
-                    rows.append((0, None, None, None, []))
-            kinds = {"n_shingles": pa.int64(), "content": pa.binary(), "band": pa.int32(), "bits": pa.binary(),
-                     "keys": pa.list_(pa.int64())}
-            yield pa.StructArray.from_arrays(
-                [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds.values())], list(kinds))
-
-    return apply(text)
-
-
 def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
                  percent: int = 80) -> DataFrame:
     """Per document: its id, n_shingles and component_id, the smallest id that links lead to.
@@ -105,5 +80,7 @@ def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
     rows that share an id count as one document. An empty table gives an empty result.
     """
     counts = element_counts(documents.select(text_column), words)
-    grouped = group_documents(documents, id_column, text_column, sign(F.col(text_column), words, percent, counts), words, percent)
-    return grouped.withColumnRenamed("id", id_column)
+    # As ranks of the counts, the table takes half the room.
+    ranks = np.unique(counts, return_inverse=True)[1].astype(np.int32)
+    signature = signatures(F.col(text_column), words, percent, lambda hashes: rarest_elements(hashes, ranks, percent))
+    return group_documents(documents, id_column, text_column, signature, words, percent).withColumnRenamed("id", id_column)

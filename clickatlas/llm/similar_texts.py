@@ -13,7 +13,7 @@ so the work does not grow with the square of a group of copies.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -27,7 +27,9 @@ from clickatlas.llm.tables import stored
 from clickatlas.operators.joins import fits_broadcast
 
 # Texts that one task compares with the same leader, and texts on each side of a block.
-LEADER_TEXTS, BLOCK_TEXTS = 1_000, 512
+LEADER_TEXTS, BLOCK_TEXTS = 1_000, 256
+# What names a block of a tile.
+BLOCK = ["tile", "row", "column"]
 # Most rows of wanted texts that are sent to every executor; beyond it the texts are shuffled.
 WANTED_ROWS = 500_000
 # Words whose hashes a task keeps; beyond it the store starts anew.
@@ -64,11 +66,6 @@ def shingles(words: list[bytes], size: int) -> np.ndarray:
     return np.unique(mixed)
 
 
-def content_digest(words: list[bytes]) -> bytes | None:
-    """A digest of the words in order; null without words."""
-    return xxhash.xxh3_128_digest(b" ".join(words)) if words else None
-
-
 def size_band(size: int, percent: int) -> int:
     """Sets that can be similar enough lie in the same band of sizes or in neighbouring ones."""
     return int(math.log(size) / (math.log(100 / percent) + 1e-9)) if percent < 100 else size
@@ -83,6 +80,29 @@ def bitmap(hashes: np.ndarray, percent: int) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
+def signatures(text: Column, words: int, percent: int, keys: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """Per text a struct of n_shingles, content, band, bits and keys, where ``keys`` names the unsigned keys of a set."""
+
+    @F.arrow_udf("struct<n_shingles: bigint, content: binary, band: int, bits: binary, keys: array<bigint>>")
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kinds = {"n_shingles": pa.int64(), "content": pa.binary(), "band": pa.int32(), "bits": pa.binary(),
+                 "keys": pa.list_(pa.int64())}
+        for batch in batches:
+            rows: list[tuple] = []
+            for value in batch:
+                found = text_words(value.as_py())
+                hashes = shingles(found, words)
+                if len(hashes):
+                    rows.append((len(hashes), xxhash.xxh3_128_digest(b" ".join(found)), size_band(len(hashes), percent),
+                                 bitmap(hashes, percent), keys(hashes).view(np.int64)))
+                else:
+                    rows.append((0, None, None, None, []))
+            yield pa.StructArray.from_arrays(
+                [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds.values())], list(kinds))
+
+    return apply(text)
+
+
 def folded(bits: np.ndarray, width: int) -> np.ndarray:
     """A bitmap, or rows of bitmaps, at a smaller width: the halves laid over each other."""
     while bits.shape[-1] > width:
@@ -109,7 +129,7 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def _bound(percent: int):
+def _bound(percent: int) -> Callable[..., Column]:
     """Whether the bitmaps of two sets leave room for enough overlap, row by row."""
 
     @F.arrow_udf("boolean")
@@ -152,46 +172,93 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
             .select("a", "part", "id", "text").mapInArrow(compare, "a bigint, b bigint"))
 
 
-def _apart(members: DataFrame, sketches: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) in a tile that could be similar and lie in different components.
+def _blocks_apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The texts of every tile that holds several components, dealt to blocks.
 
-    The texts of a tile outside its largest component meet all others, block by block.
+    In each block some texts outside the tile's largest component, marked as stray,
+    meet some of all its texts.
     """
     members = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     counts = members.groupBy("tile", "component").count()
     tiles = (counts.groupBy("tile").agg(F.max(F.struct("count", "component")).alias("bulk"), F.sum("count").alias("size"),
                                         F.count(F.lit(1)).alias("components")).where("components > 1")
-             .select("tile", F.col("bulk.component").alias("bulk"), F.ceil(F.col("size") / BLOCK_TEXTS).cast("int").alias("all"),
-                     F.ceil((F.col("size") - F.col("bulk.count")) / BLOCK_TEXTS).cast("int").alias("strays")))
+             .select("tile", F.col("bulk.component").alias("bulk"), F.ceil(F.col("size") / BLOCK_TEXTS).cast("int").alias("rows"),
+                     F.ceil((F.col("size") - F.col("bulk.count")) / BLOCK_TEXTS).cast("int").alias("columns")))
     members = members.join(tiles, "tile")
-    block = lambda side: F.pmod(F.xxhash64("id"), F.col(side)).cast("int")
-    blocks = lambda side: F.explode(F.sequence(F.lit(0), F.col(side) - 1))
-    columns = ["tile", "row", "column", "stray", "id", "component"]
-    dealt = (members.withColumn("row", block("all")).withColumn("column", blocks("strays")).withColumn("stray", F.lit(False))
-             .select(columns).union(
-                 members.where("component <> bulk").withColumn("column", block("strays")).withColumn("row", blocks("all"))
-                 .withColumn("stray", F.lit(True)).select(columns)))
+
+    def one(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    strays = members.where("component <> bulk").withColumn("column", one("columns")).withColumn("row", every("rows"))
+    others = members.withColumn("row", one("rows")).withColumn("column", every("columns"))
+    return (strays.select(*BLOCK, F.lit(True).alias("stray"), "id", "component")
+            .union(others.select(*BLOCK, F.lit(False), "id", "component")))
+
+
+class _Block:
+    """Texts of one block: their ids, components, sizes and bitmaps of equal width."""
+
+    def __init__(self, rows: list[tuple]):
+        stray, ids, components, sizes, bits = zip(*rows)
+        width = min(map(len, bits))
+        self.ids, self.components, self.sizes = (np.array(x, dtype=np.int64) for x in (ids, components, sizes))
+        self.bits = np.array([folded(np.frombuffer(b, dtype=np.uint8), width) for b in bits])
+        self.strays, self.others = np.flatnonzero(stray), np.flatnonzero(~np.array(stray))
+
+    def near(self, at: int, percent: int) -> np.ndarray:
+        """The other texts that could be similar to a stray one and lie in another component."""
+        found = may_link(int(self.sizes[at]), self.bits[at], self.sizes[self.others], self.bits[self.others], percent)
+        return self.others[found & (self.components[self.others] != self.components[at])]
+
+
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tuple]]]:
+    """The rows of each block, without its key."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for key, group in groupby(rows, key=lambda row: row[:len(BLOCK)]):
+        yield key, [row[len(BLOCK):] for row in group]
+
+
+def _links_apart(blocks: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between similar texts of different components, as few as connect them within a block."""
+    kind = "tile bigint, row int, column int, stray boolean, id bigint, component bigint"
+
+    def involved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Only the texts that their bitmaps do not keep apart from all others."""
+        schema = pa.schema([("tile", pa.int64()), ("row", pa.int32()), ("column", pa.int32()), ("stray", pa.bool_()),
+                            ("id", pa.int64()), ("component", pa.int64())])
+        for key, rows in _grouped(batches):
+            block = _Block(rows)
+            met = {at: block.near(at, percent) for at in block.strays.tolist()}
+            met = {at: near for at, near in met.items() if len(near)}
+            if met:
+                kept = [*met, *np.unique(np.concatenate(list(met.values()))).tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([value] * len(kept), schema.field(i).type) for i, value in enumerate(key)]
+                    + [pa.array([rows[at][i] for at in kept], schema.field(i + 3).type) for i in range(3)], schema=schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        pairs: set[tuple[int, int]] = set()
-        for _, group in groupby(rows, key=lambda row: row[:3]):
-            group = list(group)
-            width = min(len(row[7]) for row in group)
-            bits = np.array([folded(np.frombuffer(row[7], dtype=np.uint8), width) for row in group])
-            ids, component, sizes = (np.array([row[i] for row in group], dtype=np.int64) for i in (4, 5, 6))
-            stray = np.array([row[3] for row in group])
-            others = np.flatnonzero(~stray)
-            for at in np.flatnonzero(stray).tolist():
-                near = may_link(int(sizes[at]), bits[at], sizes[others], bits[others], percent)
-                for other in ids[others[near & (component[others] != component[at])]].tolist():
-                    pairs.add((min(other, int(ids[at])), max(other, int(ids[at]))))
-        ordered = sorted(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in ordered], pa.int64()) for i in (0, 1)], ["a", "b"])
-
-    key = ["tile", "row", "column"]
-    return (dealt.join(sketches, "id").repartition(*key).sortWithinPartitions(*key)
-            .select(*columns, "size", "bits").mapInArrow(compare, "a bigint, b bigint").distinct())
+        for _, rows in _grouped(batches):
+            sets = [shingles(text_words(row[3]), words) for row in rows]
+            block = _Block([(*row[:3], len(s), bitmap(s, percent)) for row, s in zip(rows, sets)])
+            links = []
+            for at in block.strays.tolist():
+                for other in block.near(at, percent).tolist():
+                    if block.components[at] != block.components[other] and similar(sets[at], sets[other], percent):
+                        links.append((int(block.ids[at]), int(block.ids[other])))
+                        block.components[block.components == block.components[other]] = block.components[at]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    def dealt(df: DataFrame) -> DataFrame:
+        return df.repartition(*BLOCK).sortWithinPartitions(*BLOCK)
+
+    met = stored(dealt(blocks.join(sketches, "id")).select(*BLOCK, "stray", "id", "component", "size", "bits")
+                 .mapInArrow(involved, kind), "texts-apart")
+    wanted = F.broadcast(met) if fits_broadcast(met, WANTED_ROWS) else met
+    return dealt(texts.join(wanted, "id")).select(*BLOCK, "stray", "id", "component", "text").mapInArrow(
+        compare, "a bigint, b bigint")
 
 
 def linked_components(signed: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -219,22 +286,20 @@ def linked_components(signed: DataFrame, texts: DataFrame, words: int, percent:
     led = near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = stored(_verified(led, texts, words, percent), "leader-links")
     components = connected_components(links)
-    apart = stored(_apart(members.select("tile", "id"), sketches, components, percent), "pairs-apart")
-    if apart.isEmpty():
-        return components
-    return connected_components(links.union(_verified(apart, texts, words, percent)))
+    more = stored(_links_apart(_blocks_apart(members.select("tile", "id"), components), sketches, texts, words, percent),
+                  "links-apart")
+    return components if more.isEmpty() else connected_components(links.union(more))
 
 
-def group_documents(documents: DataFrame, id_column: str, text_column: str, signatures: Column, words: int,
+def group_documents(documents: DataFrame, id_column: str, text_column: str, signature: Column, words: int,
                     percent: int) -> DataFrame:
     """Per document: id, n_shingles and component_id, the smallest id in reach.
 
-    ``signatures`` gives for each text a struct of n_shingles, content (a digest of
-    its words, null without words), band, bits and keys. Texts with equal words are
+    ``signature`` is the column of :func:`signatures`. Texts with equal words are
     one from the start. Documents without words are linked with nothing. Rows without
     an id take the component of equal texts. Rows that share an id count as one document.
     """
-    signed = stored(documents.select(F.col(id_column).alias("id"), signatures.alias("s")).select("id", "s.*"), "signatures")
+    signed = stored(documents.select(F.col(id_column).alias("id"), signature.alias("s")).select("id", "s.*"), "signatures")
     worded = signed.where("content is not null")
     classes = worded.groupBy("content").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("first is not null")
     repeated = classes.where("copies > 1").select("content", "first")

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from clickatlas.llm import fingerprints, line_dedup, near_duplicates, quality_rules
+from clickatlas.llm import fingerprints, line_dedup, near_duplicates, quality_rules, similar_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [(900, ""), (901, " \n "), (902, None), (None, "one two three"), (903, "One TWO three"), (904, "two"), (905, "two")]
@@ -48,7 +48,9 @@ def test_near_duplicates_equal_all_pairs(spark, rows):
 def test_blocks_of_a_large_group_give_the_same_links(spark, rows, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     whole = sorted(map(str, near_duplicates.near_duplicates(docs).collect()))
-    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 2)
+    monkeypatch.setattr(similar_texts, "BLOCK_TEXTS", 2)
+    monkeypatch.setattr(similar_texts, "LEADER_TEXTS", 2)
+    monkeypatch.setattr(similar_texts, "WANTED_ROWS", 0)
     assert sorted(map(str, near_duplicates.near_duplicates(docs).collect())) == whole
 
 

@@ -22,8 +22,8 @@ from clickatlas.llm.bpe_vocabulary import Vocabulary, load_vocabulary, split_pie
 
 # Pieces of text whose ids a task keeps; beyond it the store starts anew.
 KEPT_PIECES = 400_000
-# Characters of text that are encoded together.
-BLOCK_CHARS = 8_000_000
+# Characters of text that are encoded together, and tokens that are decoded together.
+BLOCK_CHARS, BLOCK_TOKENS = 2_000_000, 250_000
 
 
 class PairIndex:
@@ -48,12 +48,13 @@ class PairIndex:
         """
         n = len(symbols)
         ids = np.append(symbols, -1).astype(np.int32)  # position n stands for "no neighbour"
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        kind = np.int32 if n < 1 << 31 else np.int64
+        after, before = np.arange(1, n + 2, dtype=kind), np.arange(-1, n, dtype=kind)
         after[-1] = n
         after[starts[1:] - 1] = n
         after[n - 1] = n
         before[starts] = n
-        before = np.append(before, n)
+        before = np.append(before, kind(n))
         index: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
 
@@ -72,8 +73,7 @@ class PairIndex:
                     heapq.heappush(active, rank)
                 index[rank].append(positions[a:b])
 
-        inner = np.arange(n)
-        add(inner[after[:n] < n])
+        add(np.flatnonzero(after[:n] < n).astype(kind))
         left, right, merged = self.vocabulary.left, self.vocabulary.right, self.vocabulary.merged
         while active:
             rank = heapq.heappop(active)
@@ -102,6 +102,25 @@ class PairIndex:
         return ids[kept], kept
 
 
+class Grown:
+    """A list of numbers that grows in place: its room doubles when it is full."""
+
+    def __init__(self, kind: type):
+        self._room, self._size = np.zeros(1024, dtype=kind), 0
+
+    def extend(self, numbers: np.ndarray) -> None:
+        end = self._size + len(numbers)
+        if end > len(self._room):
+            room = np.zeros(max(end, 2 * len(self._room)), dtype=self._room.dtype)
+            room[:self._size] = self.numbers()
+            self._room = room
+        self._room[self._size:end] = numbers
+        self._size = end
+
+    def numbers(self) -> np.ndarray:
+        return self._room[:self._size]
+
+
 class TextEncoder:
     """Encodes texts piece by piece and keeps the ids of the pieces it has seen."""
 
@@ -112,23 +131,27 @@ class TextEncoder:
         self._reset()
 
     def _reset(self) -> None:
-        self._known = dict.fromkeys([])
-        self._ids = [np.array([i], dtype=np.int32) for i in self.vocabulary.added.values()]
-        self._lengths = [np.ones(len(self._ids), dtype=np.int64)]
+        # Per piece where its ids begin and how many they are. Strings of added tokens are pieces of one id.
         self._known = {content: at for at, content in enumerate(self.vocabulary.added)}
+        self._ids, self._begins, self._lengths = Grown(np.int32), Grown(np.int64), Grown(np.int32)
+        self._keep(np.array(list(self.vocabulary.added.values()), dtype=np.int32), np.ones(len(self._known), dtype=np.int64))
+
+    def _keep(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self._begins.extend(len(self._ids.numbers()) + np.cumsum(lengths) - lengths)
+        self._lengths.extend(lengths)
+        self._ids.extend(ids)
 
     def _encode_new(self, pieces: list[str]) -> None:
         words = [[w.encode() for w in self._split(p)] for p in pieces]
         flat = [w for ws in words for w in ws]
         data = np.frombuffer(b"".join(flat), dtype=np.uint8)
-        lengths = np.zeros(len(pieces), dtype=np.int64)
+        ids, lengths = np.zeros(0, dtype=np.int32), np.zeros(len(pieces), dtype=np.int64)
         if len(data):
             starts = np.cumsum([0, *map(len, flat[:-1])])
             ids, positions = self._index.merge(self.vocabulary.byte_ids[data], starts)
             ends = np.cumsum([sum(map(len, ws)) for ws in words])
             lengths = np.diff(np.searchsorted(positions, ends), prepend=0)
-            self._ids.append(ids)
-        self._lengths.append(lengths)
+        self._keep(ids, lengths)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and each text's number of ids."""
@@ -146,15 +169,13 @@ class TextEncoder:
                         at = known[piece] = len(known)
                         new.append(piece)
                     row.append(at)
-            rows.append(np.array(row, dtype=np.int64))
+            rows.append(np.array(row, dtype=np.int32))
         if new:
             self._encode_new(new)
-        self._ids, self._lengths = [np.concatenate(self._ids)], [np.concatenate(self._lengths)]
-        ids, lengths = self._ids[0], self._lengths[0]
-        begins = np.cumsum(lengths) - lengths
+        begins, lengths = self._begins.numbers(), self._lengths.numbers()
         counts = np.array([lengths[row].sum() for row in rows], dtype=np.int64)
         pieces = np.concatenate(rows)
-        return ids[spans(begins[pieces], lengths[pieces])], counts
+        return self._ids.numbers()[spans(begins[pieces], lengths[pieces])], counts
 
 
 def spans(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -223,7 +244,7 @@ def decode_ids(ids: Column, vocabulary_file: str) -> Column:
         for batch in batches:
             counts = [v or 0 for v in pa.compute.list_value_length(batch).to_pylist()]
             texts: list[str] = []
-            for begin, end in blocks_of(counts, BLOCK_CHARS // 4):
+            for begin, end in blocks_of(counts, BLOCK_TOKENS):
                 flat = batch[begin:end].flatten().to_numpy(zero_copy_only=False)
                 known = (flat >= 0) & (flat < len(lengths))
                 flat = np.where(known, flat, 0)

@@ -33,7 +33,7 @@ BLOCK = ["tile", "row", "column"]
 # Most rows of wanted texts that are sent to every executor; beyond it the texts are shuffled.
 WANTED_ROWS = 500_000
 # Words whose hashes a task keeps; beyond it the store starts anew.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 100_000
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], dtype=np.uint64)
 
 

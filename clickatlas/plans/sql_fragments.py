@@ -64,12 +64,16 @@ IDENTIFIED_CLICKS = (
 )
 
 
-def decoded_clicks_sql(source: str, skip_blank: bool) -> str:
-    """Clicks decoded from JSON text in column ``line`` of a source: fields of an object, else NULL."""
+def decoded_clicks_sql(source: str, skip_blank: bool, keep: str = "") -> str:
+    """Clicks decoded from JSON text in column ``line`` of a source: fields of an object, else NULL.
+
+    ``keep`` names one more column of the source that stays.
+    """
+    kept = f"{keep}, " if keep else ""
     fields = ", ".join(f"CASE WHEN ok THEN json_extract_string(line, '$.\"{f}\"') END AS {f}"
                        for f in ("url", "refererUrl", "cookie", "timestamp", "ip"))
     where = " WHERE NOT regexp_full_match(line, '\\s*')" if skip_blank else ""
-    return (f"SELECT {fields} FROM (SELECT line, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' "
+    return (f"SELECT {kept}{fields} FROM (SELECT {kept}line, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' "
             f"AND regexp_matches(line, '\\}}\\s*$') ELSE false END AS ok FROM ({source}){where})")
 
 

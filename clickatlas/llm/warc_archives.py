@@ -23,11 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickatlas.llm.tables import stored
+from clickatlas.operators.joins import fits_broadcast
 
 # Payload bytes in one archive, on average. A task holds one archive in memory.
 ARCHIVE_BYTES = 16_000_000
 DICTIONARY_BYTES, DICTIONARY_SAMPLES = 32_768, 256
 COMPRESSION_LEVEL = 3
+# Most repeated payloads whose digests are sent to every executor; beyond it the payloads are shuffled to them.
+REPEATED_PAYLOADS = 500_000
 # The skippable frame of the dictionary, and an ordinary frame.
 _DICTIONARY_MAGIC, _FRAME_MAGIC = 0x184D2A5D, 0xFD2FB528
 _RECORD_ID = "<urn:page:{}>"
@@ -135,8 +138,12 @@ def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     with the largest id are responses even if they repeat.
     """
     keyed = pages.withColumn("_digest", F.sha1(F.col("payload").cast("binary")))
-    repeated = (keyed.where(F.octet_length("payload") >= min_bytes).groupBy("_digest")
-                .agg(F.max("id").alias("_newest"), F.count(F.lit(1)).alias("_copies")).where("_copies > 1"))
+    repeated = stored(keyed.where(F.octet_length("payload") >= min_bytes).groupBy("_digest")
+                      .agg(F.max("id").alias("_newest"), F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+                      .select("_digest", "_newest"), "repeated-payloads")
+    if fits_broadcast(repeated, REPEATED_PAYLOADS):
+        # Payloads then stay where they are until they are dealt to archives.
+        repeated = F.broadcast(repeated)
     refers = F.when(~F.col("id").eqNullSafe(F.col("_newest")), F.col("_newest"))
     return keyed.join(repeated, "_digest", "left").select("id", "uri", "payload", refers.alias("refers_to"))
 
@@ -147,6 +154,9 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     Returns one row per archive with its path and number of records. A task that
     runs again writes the same records under the same name, by renaming a finished file.
     """
+    # An empty table leaves an empty folder.
+    system, root = fs.FileSystem.from_uri(folder)
+    system.create_dir(root, recursive=True)
     total = records.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
     date = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickatlas.llm.near_duplicates import near_duplicates
 from clickatlas.llm.tables import stored
+from clickatlas.operators.joins import fits_broadcast
 
 # Distinct sites from which a line counts as boilerplate.
 MIN_SITES = 5
@@ -22,6 +23,8 @@ SKETCH_BITS, NEAR_ERRORS = 12, 4
 # Texts that share this percentage of their word pairs are copies of one article. An edited word breaks only
 # two pairs, so copies with one word in fifteen changed still count, while texts that share some lines do not.
 COPY_WORDS, COPY_PERCENT = 2, 75
+# Most texts with widespread lines whose keys are sent to every executor; beyond it the texts are shuffled.
+HOLDING_TEXTS = 1_000_000
 
 
 def line_key(line: Column) -> Column:
@@ -78,7 +81,11 @@ def remove_boilerplate(documents: DataFrame, text_column: str = "text", site_col
     spread = boilerplate_lines(lines.where("site is not null").select("line", "site"), min_sites)
     # Grouping copies only lowers a line's sites, so the other lines are settled.
     lines = stored(lines.join(spread, "line", "left_semi"), "spread-lines")
-    groups = copy_groups(documents.where(text.isNotNull()).select(key[0], text.alias("text")))
+    # Only texts with such a line can lose one.
+    holding = lines.select("_text").distinct()
+    if fits_broadcast(holding, HOLDING_TEXTS):
+        holding = F.broadcast(holding)
+    groups = copy_groups(documents.where(text.isNotNull()).select(key[0], text.alias("text")).join(holding, "_text", "left_semi"))
     removed = boilerplate_lines(stored(one_site_per_group(lines.where("site is not null"), groups), "group-sites"), min_sites)
     found = (lines.select("_text", "_length", "at", "line").join(removed, "line", "left_semi")
              .groupBy("_text", "_length").agg(F.collect_set("at").alias("_removed")))

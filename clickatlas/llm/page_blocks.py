@@ -10,15 +10,19 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']+|"[^"]*"|'[^']*'|["'])*+)>|<[!?/][^>]*>""",
     re.IGNORECASE | re.DOTALL)
+_CUT_OFF = re.compile(r"<[a-z/]", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
-INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strong sub "
+INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img input ins kbd label mark q s samp small span strong sub "
                    "sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end when the next of their kind begins in the same container.
 _SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 
+# Elements that may nest. A deeper one takes the place of the innermost, as in browsers, so unclosed tags cost no more than others.
+MAX_DEPTH = 100
+
 
 class Block(NamedTuple):
     path: tuple[str, ...]
@@ -52,7 +56,10 @@ def leaf_blocks(page: str) -> list[Block]:
                 path = tuple(labels)
             parts.append((text, "a" in names))
 
-    at = 0
+    at, end = 0, page.rfind(">") + 1
+    # No tag ends behind the last ">", so one that begins there is cut off and has no text.
+    cut = _CUT_OFF.search(page, end)
+    page = page[:cut.start()] if cut else page
     for token in _TOKEN.finditer(page):
         add(page[at:token.start()])
         at = token.end()
@@ -76,6 +83,7 @@ def leaf_blocks(page: str) -> list[Block]:
             if all(n in INLINE or n in _SELF_ENDING for n in names[last:]):
                 del names[last:], labels[last:]
         words = [w for found in _NAMES.findall(token["attributes"]) for w in _WORD.findall("".join(found).lower())]
+        del names[MAX_DEPTH - 1:], labels[MAX_DEPTH - 1:]
         names.append(tag)
         labels.append(" ".join([tag, *words]))
     add(page[at:])

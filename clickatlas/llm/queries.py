@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickatlas.llm import (fingerprints, line_dedup, merkle_manifest, near_duplicates, ngram_join, page_text,
                             pair_index_bpe, phrases, quality_rules, sequence_packing, token_counts, url_filters,
                             warc_archives)
+from clickatlas.llm.tables import stored
 from clickatlas.session import work_dir
 from clickatlas.sources.tables import read_table
 
@@ -101,8 +102,7 @@ def pack_documents(documents: DataFrame) -> DataFrame:
         F.col("text"), vocabulary_file("word_bpe_49k.json")).alias("pieces"))
     pieces = sequence_packing.one_row_per_piece(cut, "pieces").select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    groups = documents.count() // sequence_packing.GROUP_ITEMS + 1
-    return sequence_packing.pack_sequences(pieces, groups)
+    return sequence_packing.pack_pieces(stored(pieces, "pieces"))
 
 
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -231,3 +231,15 @@ def pack_sequences(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKE
 
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(max(1, groups))))
     return dealt.groupBy("_group").applyInPandas(pack, schema)
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Add sequence_id and offset to stored pieces, as many groups of them as :data:`GROUP_ITEMS` asks for.
+
+    A piece that fills a sequence has it for itself and takes no part in the search.
+    Those sequences have negative numbers.
+    """
+    full = pieces.where(F.col("length") == capacity).select(
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    others = pieces.where(F.col("length") < capacity)
+    return full.union(pack_sequences(others, others.count() // GROUP_ITEMS + 1, capacity))

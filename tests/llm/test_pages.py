@@ -55,6 +55,17 @@ def test_blocks_follow_the_markup():
     assert [(b.text, b.linked) for b in page_blocks.leaf_blocks(page)] == [("a bc d&", 0), ("e", 0), ("f", 1)]
 
 
+def test_broken_markup_and_inline_images():
+    def texts(page):
+        return [b.text for b in page_blocks.leaf_blocks(page)]
+
+    assert texts("<p>foo<img src=x>bar</p>more<a hre") == ["foobar", "more"]
+    for broken in ("<a ", "<div>", "<div a='", "<!-- "):
+        assert texts("<p>kept</p>" + broken * 50_000) == ["kept"]
+    deep = page_blocks.leaf_blocks("<div>x" * 5_000)
+    assert len(deep) == 5_000 and max(len(b.path) for b in deep) == page_blocks.MAX_DEPTH
+
+
 def test_main_text_of_unseen_pages():
     labeller, rng, right = page_text.trained_labeller(), random.Random(77), 0
     for _ in range(100):

@@ -9,6 +9,8 @@ one site.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ SKETCH_BITS, NEAR_ERRORS = 12, 4
 # Texts that share this percentage of their word pairs are copies of one article. An edited word breaks only
 # two pairs, so copies with one word in fifteen changed still count, while texts that share some lines do not.
 COPY_WORDS, COPY_PERCENT = 2, 75
+# Of a widespread line only so many words count in this, so a notice that is longer than the rest of its pages
+# does not make copies of them.
+LINE_WORDS = 8
+# Copies are of similar length: the same band, or the next one, on a scale of this ratio.
+LENGTH_RATIO = 1.5
 # Most texts with widespread lines whose keys are sent to every executor; beyond it the texts are shuffled.
 HOLDING_TEXTS = 1_000_000
 
@@ -45,22 +52,35 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     return spread.where(F.col("sites") > min_sites + margin).select("line").union(exact)
 
 
+def condensed(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Columns _text and text of each distinct text, with only the first words of each widespread line.
+
+    ``texts`` has columns _text and text, ``lines`` the columns _text and at of the widespread lines.
+    """
+    places = lines.groupBy("_text").agg(F.collect_set("at").alias("places"))
+    pieces = F.transform(F.split("text", "\n"), lambda piece, at: F.when(
+        F.array_contains("places", at), F.substring_index(F.btrim(piece), " ", LINE_WORDS)).otherwise(piece))
+    return texts.join(places, "_text").select("_text", F.array_join(pieces, "\n").alias("text"))
+
+
 def copy_groups(texts: DataFrame) -> DataFrame:
     """The group of near copies of each distinct text, as columns _text and group. ``texts`` has columns _text and text."""
-    # Only texts that occur more than once need a choice between rows.
-    repeated = texts.groupBy("_text").count().where("count > 1").select("_text")
-    distinct = texts.join(repeated, "_text", "left_anti").union(
-        texts.join(repeated, "_text", "left_semi").dropDuplicates(["_text"]))
-    return near_duplicates(distinct, "_text", "text", COPY_WORDS, COPY_PERCENT).select(
+    return near_duplicates(texts, "_text", "text", COPY_WORDS, COPY_PERCENT).select(
         "_text", F.col("component_id").alias("group"))
 
 
-def one_site_per_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    """Columns line and site, with one of its sites for each line and group of near copies that hold it."""
+def one_site_per_group(lines: DataFrame) -> DataFrame:
+    """Columns line and site, with one of its sites for each line and group of texts that hold it."""
     # A hash picks the site, so that a site which copies from all others does not stand for every group.
     site = F.struct(F.xxhash64("group", "site"), "site")
-    return (lines.select("_text", "line", "site").join(groups, "_text").groupBy("line", "group")
-            .agg(F.min(site).alias("picked")).select("line", "picked.site"))
+    return lines.groupBy("line", "group").agg(F.min(site).alias("picked")).select("line", "picked.site")
+
+
+def on_texts_of_many_lengths(lines: DataFrame, min_sites: int) -> DataFrame:
+    """Keys of lines that ``min_sites`` sites hold in texts too different in length to be copies of each other."""
+    band = F.floor(F.log(F.col("_length")) / math.log(LENGTH_RATIO))
+    # Texts of neighbouring bands may be copies, so every other band is left out.
+    return boilerplate_lines(one_site_per_group(lines.withColumn("group", band).where("group % 2 = 0")), min_sites)
 
 
 def remove_boilerplate(documents: DataFrame, text_column: str = "text", site_column: str = "source",
@@ -70,27 +90,35 @@ def remove_boilerplate(documents: DataFrame, text_column: str = "text", site_col
     Lines are compared without outer spaces, and empty lines are never boilerplate.
     Texts that are near copies of each other count as one site for the lines they share.
     A text of boilerplate alone becomes empty. A null text stays null, and a null
-    site is no site.
+    site is no site. Columns may have any names.
     """
-    text = F.col(text_column)
+    text = F.col(f"`{text_column}`")
     # Equal texts lose equal lines, so lines are looked up once per distinct text.
     key = [F.xxhash64(text).alias("_text"), F.length(text).alias("_length")]
     lines = documents.where(text.isNotNull()).select(
-        *key, F.col(site_column).cast("string").alias("site"), F.posexplode_outer(F.split(text, "\n")).alias("at", "value"))
+        *key, F.col(f"`{site_column}`").cast("string").alias("site"), F.posexplode_outer(F.split(text, "\n")).alias("at", "value"))
     lines = lines.withColumn("line", line_key(F.col("value"))).where("line is not null").drop("value")
     spread = boilerplate_lines(lines.where("site is not null").select("line", "site"), min_sites)
     # Grouping copies only lowers a line's sites, so the other lines are settled.
     lines = stored(lines.join(spread, "line", "left_semi"), "spread-lines")
-    # Only texts with such a line can lose one.
-    holding = lines.select("_text").distinct()
+    placed = lines.where("site is not null")
+    settled = stored(on_texts_of_many_lengths(placed, min_sites), "settled-lines")
+    # The rest may be lines of copied articles. Only texts that hold one are searched for copies.
+    open_lines = stored(placed.join(settled, "line", "left_anti"), "open-lines")
+    holding = open_lines.select("_text").distinct()
     if fits_broadcast(holding, HOLDING_TEXTS):
         holding = F.broadcast(holding)
-    groups = copy_groups(documents.where(text.isNotNull()).select(key[0], text.alias("text")).join(holding, "_text", "left_semi"))
-    removed = boilerplate_lines(stored(one_site_per_group(lines.where("site is not null"), groups), "group-sites"), min_sites)
+    texts = documents.where(text.isNotNull()).select(key[0], text.alias("text")).join(holding, "_text", "left_semi")
+    groups = copy_groups(stored(condensed(texts.groupBy("_text").agg(F.first("text").alias("text")),
+                                          lines.join(holding, "_text", "left_semi")), "condensed-texts"))
+    removed = settled.union(boilerplate_lines(
+        stored(one_site_per_group(open_lines.join(groups, "_text")), "group-sites"), min_sites))
     found = (lines.select("_text", "_length", "at", "line").join(removed, "line", "left_semi")
-             .groupBy("_text", "_length").agg(F.collect_set("at").alias("_removed")))
-    joined = documents.select("*", *key).join(found, ["_text", "_length"], "left").withColumn("_lines", F.split(text, "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_removed"))
-    cleaned = joined.withColumn("_kept", F.array_join(F.transform(kept, lambda i: F.col("_lines")[i]), "\n"))
-    return cleaned.select(*(F.when(F.col("_removed").isNotNull(), F.col("_kept")).otherwise(text).alias(c)
-                            if c == text_column else F.col(f"`{c}`") for c in documents.columns))
+             .groupBy("_text", "_length").agg(F.collect_set("at").alias("removed")))
+    # The row travels as one value, so that no name of its columns can clash.
+    joined = documents.select(F.struct("*").alias("row"), *key).join(found, ["_text", "_length"], "left")
+    original = F.col("row")[text_column]
+    kept = F.filter(F.transform(F.split(original, "\n"), lambda line, at: F.when(~F.array_contains("removed", at), line)),
+                    lambda line: line.isNotNull())
+    cleaned = F.when(F.col("removed").isNotNull(), F.array_join(kept, "\n")).otherwise(original)
+    return joined.select(*((cleaned if c == text_column else F.col("row")[c]).alias(c) for c in documents.columns))

@@ -77,13 +77,17 @@ def test_an_article_copied_with_edits_to_many_sites_stays_whole(spark):
     assert {r["doc_id"]: r["text"] for r in line_dedup.remove_boilerplate(df).collect()} == dict(enumerate(bodies))
 
 
-def test_a_page_made_mostly_of_boilerplate_loses_it(spark):
-    # Made-up texts: a notice on 6 long pages and on a short one.
-    notice = "this notice stands on every page of all these sites and is long"
-    own = [" ".join(f"p{i}w{n}" for n in range(60)) for i in range(6)] + ["few own words"]
-    df = spark.createDataFrame([(i, f"{notice}\n{o}", f"s{i}") for i, o in enumerate(own)],
-                               "doc_id long, text string, source string")
-    assert {r["doc_id"]: r["text"] for r in line_dedup.remove_boilerplate(df).collect()} == dict(enumerate(own))
+@pytest.mark.parametrize("own_words", [10, 20, 60])
+def test_a_page_made_mostly_of_boilerplate_loses_it(spark, own_words):
+    # Made-up texts: a notice of 80 words on 12 sites, longer than the rest of most pages.
+    notice = " ".join(f"notice{n}" for n in range(80))
+    own = [" ".join(f"p{i}w{n}" for n in range(own_words)) for i in range(12)] + ["few own words"]
+    # The columns carry names that the function might use itself.
+    df = spark.createDataFrame([(i, f"{notice}\n{o}", f"s{i}", i) for i, o in enumerate(own)],
+                               "_text long, text string, source string, removed long")
+    got = line_dedup.remove_boilerplate(df)
+    assert got.columns == df.columns
+    assert {r["_text"]: (r["text"], r["removed"]) for r in got.collect()} == {i: (o, i) for i, o in enumerate(own)}
 
 
 def test_quality_counts_equal_a_plain_count(spark, rows):

@@ -47,3 +47,14 @@ def click_day(event_time: str | Column) -> Column:
 def birth_year(birth_date: str | Column) -> Column:
     """The first four characters of a birth date, unvalidated and untrimmed."""
     return F.substring(_col(birth_date), 1, 4)
+
+
+def click_time(event_time: str | Column) -> Column:
+    """The time of a click as a zone-free timestamp.
+
+    NULL unless the text is a valid ``yyyy-MM-dd HH:mm:ss.f`` with one to three
+    fraction digits, in years 1 to 9999.
+    """
+    text = _col(event_time)
+    well_formed = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,3}\z")
+    return F.when(well_formed & (F.substring(text, 1, 4) != "0000"), text.try_cast("timestamp_ntz"))

@@ -15,6 +15,12 @@ def day_sql(col: str) -> str:
             f"AND substr({col}, 1, 4) <> '0000' THEN TRY_CAST({head} AS DATE) END")
 
 
+def time_sql(col: str) -> str:
+    """A time with one to three fraction digits, NULL when invalid."""
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{1,3}}') "
+            f"AND substr({col}, 1, 4) <> '0000' THEN TRY_CAST({col} AS TIMESTAMP) END")
+
+
 def ip_sql(col: str) -> str:
     """Dotted IPv4 text to its number, NULL when invalid."""
     octet = [f"TRY_CAST(split_part({col}, '.', {i}) AS BIGINT)" for i in range(1, 5)]

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickatlas.operators import visitors
+from clickatlas.operators import visitors, visits
 from clickatlas.plans.geography_queries import click_geonames_of
-from clickatlas.plans.sql_fragments import CLICK_GEONAMES, day_sql
+from clickatlas.plans.sql_fragments import CLICK_GEONAMES, day_sql, host_sql, time_sql
 from clickatlas.sources import tables
 
 
@@ -56,3 +56,49 @@ AUDIENCE_BY_COUNTRY_SQL = (
     f"FROM ({CLICK_GEONAMES}) g LEFT JOIN geo_locations l ON l.geoname_id = g.geoname_id "
     "JOIN cookie_emails m ON g.cookie = m.cookie JOIN people p ON m.email = p.email GROUP BY ALL"
 )
+
+
+def click_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Every visit with its length, clicks, pages and where it came from; a pause of over 30 minutes ends it."""
+    return visits.visits(tables.read_clicks(spark, root))
+
+
+CLICK_VISITS_SQL = f"""
+WITH c AS (SELECT cookie, url, {time_sql('timestamp')} AS t, {host_sql('refererUrl')} AS host FROM page_clicks),
+o AS (SELECT *, CASE WHEN t - lag(t) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+      FROM c WHERE t IS NOT NULL AND cookie IS NOT NULL WINDOW w AS (PARTITION BY cookie ORDER BY t)),
+v AS (SELECT *, sum(opens) OVER (PARTITION BY cookie ORDER BY t) AS visit FROM o)
+SELECT cookie, min(t) AS started_at, max(t) AS ended_at, count(*) AS clicks, count(DISTINCT url) AS pages,
+       first(host ORDER BY t, host NULLS LAST) AS referrer_host
+FROM v GROUP BY cookie, visit
+"""
+
+
+def active_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Different visitors of every day, and of the 7 and 30 days up to it."""
+    return visits.active_visitors(tables.read_clicks(spark, root))
+
+
+ACTIVE_VISITORS_SQL = f"""
+WITH a AS (SELECT DISTINCT cookie, {day_sql('timestamp')} AS d FROM page_clicks WHERE cookie IS NOT NULL),
+s AS (SELECT cookie, d, CAST(unnest(generate_series(d, d + INTERVAL 29 DAY, INTERVAL 1 DAY)) AS DATE) AS day FROM a WHERE d IS NOT NULL)
+SELECT day, count(DISTINCT cookie) FILTER (WHERE day = d) AS daily, count(DISTINCT cookie) FILTER (WHERE day - d < 7) AS weekly,
+       count(DISTINCT cookie) AS monthly
+FROM s WHERE day <= (SELECT max(d) FROM a) GROUP BY day
+"""
+
+
+def traffic_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks credited to the outside site that last brought their visitor."""
+    return visits.traffic_sources(tables.read_clicks(spark, root))
+
+
+TRAFFIC_SOURCES_SQL = f"""
+WITH own AS (SELECT DISTINCT {host_sql('url')} AS host FROM page_clicks WHERE url IS NOT NULL),
+c AS (SELECT row_number() OVER () AS id, cookie, {time_sql('timestamp')} AS t, {host_sql('refererUrl')} AS host FROM page_clicks),
+o AS (SELECT id, cookie, t, CASE WHEN host <> '' AND host NOT IN (SELECT host FROM own) THEN host END AS outside FROM c),
+lent AS (SELECT cookie, t, min(outside) AS lent FROM o WHERE outside IS NOT NULL AND cookie IS NOT NULL AND t IS NOT NULL GROUP BY ALL),
+r AS (SELECT o.outside, lent.lent FROM o ASOF LEFT JOIN lent ON o.cookie = lent.cookie AND o.t >= lent.t)
+SELECT coalesce(outside, lent) AS source, count(*) AS clicks, count(*) FILTER (WHERE outside IS NULL AND lent IS NOT NULL) AS carried
+FROM r GROUP BY ALL
+"""

@@ -51,21 +51,26 @@ def clicks_per_cookie(clicks: DataFrame) -> DataFrame:
     return clicks.where(F.col("cookie").isNotNull()).groupBy("cookie").count()
 
 
-def clicks_per_email(clicks: DataFrame, cookie_map: DataFrame) -> DataFrame:
+def clicks_per_email(per_cookie: DataFrame, cookie_map: DataFrame) -> DataFrame:
     """Clicks per mapped email, one mapping row counting once per click of its cookie.
 
-    Clicks are summed per cookie before the cookie join and per email after
-    it, so neither a hot cookie nor an email with many cookies reaches the
+    Clicks come summed per cookie before the cookie join and are summed per email
+    after it, so neither a hot cookie nor an email with many cookies reaches the
     next join as more than one row.
     """
-    linked = clicks_per_cookie(clicks).join(cookie_map.select("cookie", "email"), "cookie")
+    linked = per_cookie.join(cookie_map.select("cookie", "email"), "cookie")
     return linked.groupBy("email").agg(F.sum("count").alias("count"))
 
 
 def audience_grain(clicks: DataFrame, cookie_map: DataFrame, people: DataFrame) -> DataFrame:
     """Identified click rows per (gender, year), from clicks counted per cookie, then per email."""
+    return cookies_grain(clicks_per_cookie(clicks), cookie_map, people)
+
+
+def cookies_grain(per_cookie: DataFrame, cookie_map: DataFrame, people: DataFrame) -> DataFrame:
+    """Identified click rows per (gender, year), from the count of each cookie."""
     persons = people.select("email", "gender", birth_year("birthDate").alias("year"))
-    linked = clicks_per_email(clicks, cookie_map).join(persons, "email")
+    linked = clicks_per_email(per_cookie, cookie_map).join(persons, "email")
     return linked.groupBy("gender", "year").agg(F.sum("count").cast("long").alias("count"))
 
 

@@ -41,16 +41,17 @@ def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADC
 def hot_keys(facts: DataFrame, on: str | Sequence[str], hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
     """Keys holding at least hot_share of the fact rows, NULL keys excluded.
 
-    The result has at most 1 / hot_share rows, so it is safe to broadcast.
+    The result has at most 1 / hot_share rows, so it is safe to broadcast. The facts are
+    read once: the total is the sum of the counts per key.
     """
     keys = _keys(on)
-    total = facts.count()
-    threshold = max(1, int(total * hot_share))
-    counts = facts.groupBy(*keys).count()
+    counts = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows").alias("_total"))
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    return counts.where(not_null & (F.col("count") >= threshold)).select(*keys)
+    hot = F.col("_rows") >= F.floor(F.col("_total") * hot_share)
+    return counts.where(not_null).join(F.broadcast(total), hot).select(*keys)
 
 
 def salted_join(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",
@@ -72,8 +73,8 @@ def salted_join(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], how:
     for k in keys:
         any_null = any_null | F.col(k).isNull()
     tagged = facts.join(hot, keys, "left")
-    # The row's place keeps equal rows apart; in a file scan a task that runs again sees the same places.
-    row_salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salts))
+    # Only the row's values decide, so a task that runs again after a lost executor gives each row the same salt.
+    row_salt = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in fact_cols)), F.lit(salts))
     salted_facts = tagged.withColumn(
         "_salt", F.when(F.col("_hot") | any_null, row_salt).otherwise(F.lit(0))).drop("_hot")
     copies = (dim.join(hot, keys, "left")

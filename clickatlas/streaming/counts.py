@@ -9,9 +9,10 @@ a period ends and the current counts are also written as
 ``<out>/snapshots/upto=<n>``. A read takes the newest finished snapshot and
 lists only the periods after it, however long the stream has run.
 
-Counts are kept at the finest grain the reports need (the matched geoname_id
-for geography, gender and birth year for the audience), so the state stays
-as small as the dimension, and the reports are rolled up when read.
+Geography counts are kept per matched geoname_id, so their state stays as small as
+the dimension. Audience counts are kept per cookie: a crawler cookie is one row after
+partial aggregation, and mappings and people join when the report is read, however
+large they are. The reports are rolled up when read.
 """
 
 from __future__ import annotations
@@ -22,9 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickatlas.functions.text import birth_year, click_day, referrer_host
+from clickatlas.functions.text import click_day, referrer_host
 from clickatlas.operators import audience, geography
-from clickatlas.operators.joins import join_dimension
 from clickatlas.operators.prefix_join import KeyedBlocks, longest_prefix_join
 from clickatlas.session import list_subfolders, path_exists
 from clickatlas.sources.json_lines import click_fields
@@ -82,7 +82,7 @@ def current_counts(spark: SparkSession, out: str, keys: Sequence[str], schema: s
 
 REFERRER_SCHEMA = "referrer_host string, dtime date, count long"
 GEONAME_SCHEMA = "geoname_id long, count long"
-AUDIENCE_SCHEMA = "gender string, year string, count long"
+COOKIE_SCHEMA = "cookie string, count long"
 
 
 def start_referrer_counts(records: DataFrame, out: str, checkpoint: str,
@@ -111,17 +111,12 @@ def geography_counts(spark: SparkSession, out: str, locations: DataFrame) -> Dat
     return geography.geography_counts(geography.location_grain_counts(ids, locations))
 
 
-def start_audience_counts(records: DataFrame, cookie_map: DataFrame, people: DataFrame, out: str,
-                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Running identified clicks per (gender, year); mappings and people are static sides."""
-    persons = people.select("email", "gender", birth_year("birthDate").alias("year"))
-    links = cookie_map.select("cookie", "email").join(persons, "email").select("cookie", "gender", "year")
-    linked = join_dimension(stream_clicks(records).select("cookie"), links, "cookie", "inner")
-    return _sink(linked.groupBy("gender", "year").count(), out, checkpoint, available_now, ["gender", "year"],
-                 AUDIENCE_SCHEMA)
+def start_audience_counts(records: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Running clicks per cookie."""
+    return _sink(audience.clicks_per_cookie(stream_clicks(records)), out, checkpoint, available_now, ["cookie"], COOKIE_SCHEMA)
 
 
-def audience_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Both audience reports, (report, value, count), from the running counts."""
-    grain = current_counts(spark, out, ["gender", "year"], AUDIENCE_SCHEMA)
-    return audience.audience_counts(grain)
+def audience_counts(spark: SparkSession, out: str, cookie_map: DataFrame, people: DataFrame) -> DataFrame:
+    """Both audience reports, (report, value, count), from the running counts and the mappings and people as they are now."""
+    per_cookie = current_counts(spark, out, ["cookie"], COOKIE_SCHEMA)
+    return audience.audience_counts(audience.cookies_grain(per_cookie, cookie_map, people))

@@ -66,10 +66,8 @@ def streaming_geography_counts(spark: SparkSession, root: str, out: str | None =
 def streaming_audience_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Running gender and birth-year counts of identified clicks over the topic."""
     base = out or work_dir(spark, "stream_audience")
-    _run_twice(lambda: counts.start_audience_counts(_records(spark, root), tables.read_cookie_map(spark, root),
-                                                    tables.read_people(spark, root), f"{base}/counts",
-                                                    f"{base}/checkpoint"))
-    return counts.audience_counts(spark, f"{base}/counts")
+    _run_twice(lambda: counts.start_audience_counts(_records(spark, root), f"{base}/counts", f"{base}/checkpoint"))
+    return counts.audience_counts(spark, f"{base}/counts", tables.read_cookie_map(spark, root), tables.read_people(spark, root))
 
 
 STREAM_LANDING_SQL = "SELECT decode(value) AS line FROM click_records"

@@ -66,8 +66,7 @@ def test_running_counts_survive_restarts(spark, root, parts, scratch, monkeypatc
             lambda: counts.start_referrer_counts(topics.record_stream(spark, topic, 1), out + "/ref", out + "/c1"),
             lambda: counts.start_geography_counts(topics.record_stream(spark, topic, 1), blocks, out + "/geo",
                                                   out + "/c2"),
-            lambda: counts.start_audience_counts(topics.record_stream(spark, topic, 1), cookie_map, people,
-                                                 out + "/aud", out + "/c3"),
+            lambda: counts.start_audience_counts(topics.record_stream(spark, topic, 1), out + "/aud", out + "/c3"),
         ):
             query = start()
             query.awaitTermination()
@@ -81,6 +80,6 @@ def test_running_counts_survive_restarts(spark, root, parts, scratch, monkeypatc
                                                                 tables.read_locations(spark, root)).collect())
     assert got_geo == expected_geo
     expected_aud = Counter(tuple(r) for r in audience_counts(audience_grain(clicks, cookie_map, people)).collect())
-    assert Counter(tuple(r) for r in counts.audience_counts(spark, out + "/aud").collect()) == expected_aud
+    assert Counter(tuple(r) for r in counts.audience_counts(spark, out + "/aud", cookie_map, people).collect()) == expected_aud
     snapshots = os.path.join(out, "ref", "snapshots")
     assert os.path.exists(snapshots) == (snapshot_every == 1)

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from clickatlas.operators.upkeep import mark_copies, monthly_history
 from clickatlas.plans.geography_queries import click_geonames_of
-from clickatlas.plans.sql_fragments import LOCATED_CLICKS, decoded_clicks_sql
+from clickatlas.plans.sql_fragments import LOCATED_CLICKS, day_sql, decoded_clicks_sql, host_sql
 from clickatlas.schemas import GEOGRAPHY_REPORTS, audience_report_schema, geography_report_schema
 from clickatlas.session import work_dir
 from clickatlas.sources import tables
-from clickatlas.sources.click_table import ClickTable
+from clickatlas.sources.click_table import ClickTable, ReferrerCounts
 from clickatlas.sources.reports import ReportStore
 
 # Name and time column of every stored history with a run stamp.
@@ -44,6 +44,25 @@ LANDED_CLICK_LOAD_SQL = (
 )
 
 
+def referrer_counts_upkeep(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """Bring the stored clicks per referrer host and day up to date from newly landed batches, and return them.
+
+    With the ``table_root`` of an earlier run, only batches that are new to it are read.
+    """
+    table = ReferrerCounts(spark, table_root or work_dir(spark, "referrer-counts"))
+    table.update(tables.read_landed_lines(spark, root))
+    return table.counts()
+
+
+REFERRER_COUNTS_UPKEEP_SQL = (
+    "WITH b AS (SELECT batch, list_sort(list(line)) AS content FROM landed_lines GROUP BY batch), "
+    "f AS (SELECT min(batch) AS batch FROM b GROUP BY content) "
+    f"SELECT {host_sql('refererUrl')} AS referrer_host, {day_sql('timestamp')} AS dtime, count(*) AS count, max(batch) AS last_batch FROM ("
+    + decoded_clicks_sql("SELECT batch, line FROM landed_lines JOIN f USING (batch)", skip_blank=True, keep="batch")
+    + ") GROUP BY ALL"
+)
+
+
 def geography_backfill(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Rebuild the continent, country and city histories as if the reports had run every month.
 

@@ -1,6 +1,6 @@
-"""A typed click table that takes in landed batches, each once.
+"""Tables that take in landed batches, each once: typed clicks, and clicks per referrer host and day.
 
-Every load writes its clicks to a folder of its own and then its ledger: the batches it
+Every load writes its rows to a folder of its own and then its ledger: the batches it
 saw, with a fingerprint of their lines. A load counts once its ledger is complete. What an
 interrupted load left behind is never read, and the next load takes its batches again. A
 batch that the ledger knows, by name or by its lines, adds no clicks.
@@ -11,16 +11,19 @@ One load runs at a time.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickatlas.functions.text import click_day, referrer_host
 from clickatlas.schemas import LANDED_CLICK
 from clickatlas.session import list_subfolders, path_exists
 from clickatlas.sources.json_lines import decode_lenient
 
 _LEDGER = "batch string, lines bigint, first_sum decimal(38,0), second_sum decimal(38,0), loaded boolean"
 _PRINT = ["lines", "first_sum", "second_sum"]
+_COUNTS = "referrer_host string, dtime date, count bigint, last_batch string"
 # The last millisecond of the year 9999.
 _LAST_MILLIS = 253_402_300_799_999
 
@@ -40,8 +43,8 @@ def batch_prints(lines: DataFrame) -> DataFrame:
           for seed, name in enumerate(_PRINT[1:])))
 
 
-class ClickTable:
-    """Typed clicks under ``root``, in one folder for each finished load."""
+class BatchTable:
+    """What the tables share: a ledger under ``root`` of the batches that finished loads have seen."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -55,19 +58,14 @@ class ClickTable:
         paths = [f"{self.root}/ledger/{name}" for name in self._loads()]
         return self.spark.read.schema(_LEDGER).parquet(*paths) if paths else self.spark.createDataFrame([], _LEDGER)
 
-    def clicks(self) -> DataFrame:
-        """The clicks of all finished loads."""
-        paths = [f"{self.root}/clicks/{name}" for name in self._loads()]
-        return self.spark.read.schema(LANDED_CLICK).parquet(*paths) if paths else self.spark.createDataFrame([], LANDED_CLICK)
-
-    def load(self, lines: DataFrame) -> int:
-        """Load the batches that are new; returns how many. ``lines`` has columns batch and line.
+    def _load(self, lines: DataFrame, write: Callable[[DataFrame, str], None]) -> int:
+        """Call ``write`` with the lines of batches that are new and a name for the load; returns the number of batches.
 
         Of new batches with the same lines, the first by name is loaded. A batch whose lines
-        were loaded before under any name is left out. Lines without text are no clicks; lines
-        that are no JSON object become clicks without values.
+        were loaded before under any name is left out.
         """
-        ledger, name = self.ledger(), uuid.uuid4().hex
+        # Names of later loads come later in order; the random part keeps clear of what an interrupted load left.
+        ledger, name = self.ledger(), f"{len(self._loads()):08}-{uuid.uuid4().hex}"
         # The ledger is small next to the lines: one row for each batch.
         new = lines.join(ledger.select("batch"), "batch", "left_anti")
         same = Window.partitionBy(*_PRINT).orderBy("batch")
@@ -80,9 +78,56 @@ class ClickTable:
         count = judged.where("loaded").count()
         if judged.isEmpty():
             return 0
-        wanted = new.join(judged.where("loaded").select("batch"), "batch", "left_semi")
-        decode_lenient(wanted, keep=["batch"]).select(
-            *(F.col(f.name) for f in LANDED_CLICK.fields if f.name != "landed_at"), landing_time("batch").alias("landed_at")
-        ).write.parquet(f"{self.root}/clicks/{name}")
+        write(new.join(judged.where("loaded").select("batch"), "batch", "left_semi"), name)
         judged.write.parquet(f"{self.root}/ledger/{name}")
         return count
+
+
+class ClickTable(BatchTable):
+    """Typed clicks under ``root``, in one folder for each finished load."""
+
+    def clicks(self) -> DataFrame:
+        """The clicks of all finished loads."""
+        paths = [f"{self.root}/clicks/{name}" for name in self._loads()]
+        return self.spark.read.schema(LANDED_CLICK).parquet(*paths) if paths else self.spark.createDataFrame([], LANDED_CLICK)
+
+    def load(self, lines: DataFrame) -> int:
+        """Load the batches that are new; returns how many. ``lines`` has columns batch and line.
+
+        Lines without text are no clicks; lines that are no JSON object become clicks without values.
+        """
+        def write(wanted: DataFrame, name: str) -> None:
+            decode_lenient(wanted, keep=["batch"]).select(
+                *(F.col(f.name) for f in LANDED_CLICK.fields if f.name != "landed_at"),
+                landing_time("batch").alias("landed_at")).write.parquet(f"{self.root}/clicks/{name}")
+
+        return self._load(lines, write)
+
+
+class ReferrerCounts(BatchTable):
+    """Clicks per referrer host and day under ``root``, one row each, brought up to date from new batches alone.
+
+    Each update writes the table anew, since it is small next to the clicks, and readers
+    see the former one until the update is complete.
+    """
+
+    def counts(self) -> DataFrame:
+        """Columns referrer_host, dtime, count, and last_batch: the last batch by name with such a click."""
+        newest = max(self._loads(), default=None)
+        if newest is None:
+            return self.spark.createDataFrame([], _COUNTS)
+        return self.spark.read.schema(_COUNTS).parquet(f"{self.root}/counts/{newest}")
+
+    def update(self, lines: DataFrame) -> int:
+        """Add the clicks of new batches; returns the number of batches. ``lines`` is as in :meth:`ClickTable.load`."""
+        before = self.counts()
+
+        def write(wanted: DataFrame, name: str) -> None:
+            added = (decode_lenient(wanted, keep=["batch"])
+                     .groupBy(referrer_host("refererUrl").alias("referrer_host"), click_day("timestamp").alias("dtime"))
+                     .agg(F.count(F.lit(1)).alias("count"), F.max("batch").alias("last_batch")))
+            (before.unionByName(added).groupBy("referrer_host", "dtime")
+             .agg(F.sum("count").alias("count"), F.max("last_batch").alias("last_batch"))
+             .write.parquet(f"{self.root}/counts/{name}"))
+
+        return self._load(lines, write)

@@ -11,7 +11,7 @@ from clickatlas.plans.jobs import geography_report
 from clickatlas.schemas import GEOGRAPHY_REPORTS
 from clickatlas.session import work_dir
 from clickatlas.sources import click_table
-from clickatlas.sources.click_table import ClickTable
+from clickatlas.sources.click_table import ClickTable, ReferrerCounts
 from clickatlas.sources.reports import ReportStore
 
 from tests.conftest import rows_of
@@ -51,6 +51,22 @@ def test_an_interrupted_load_is_taken_up_again(spark, monkeypatch):
     assert table.load(batches) == 2 and urls(table) == ["a", "b"]
 
 
+def test_counts_are_the_same_however_the_batches_are_split(spark, small_root, monkeypatch):
+    landed = spark.read.parquet(f"{small_root}/landed_lines.parquet").select("batch", "line")
+    names = sorted(r[0] for r in landed.select("batch").distinct().collect())
+    whole, parts = (ReferrerCounts(spark, work_dir(spark, "test-counts")) for _ in range(2))
+    whole.update(landed)
+    parts.update(landed.where(landed["batch"] < names[len(names) // 2]))
+    with monkeypatch.context() as broken:
+        broken.setattr(click_table, "click_day", lambda text: click_table.F.raise_error(click_table.F.lit("lost")).cast("date"))
+        with pytest.raises(Exception, match="lost"):
+            parts.update(landed)
+    parts.update(landed)
+    expected = sorted(rows_of(whole.counts()), key=str)
+    assert expected and sorted(rows_of(parts.counts()), key=str) == expected
+    assert parts.update(landed) == 0 and sorted(rows_of(parts.counts()), key=str) == expected
+
+
 def test_odd_batch_names_have_no_landing_time(spark):
     names = ["stream-86400123", "stream-", "stream-12x", "Stream-12", "stream-99999999999999999999", "stream-999999999999999999"]
     df = spark.createDataFrame([(n,) for n in names], "batch string")

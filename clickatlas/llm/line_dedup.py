@@ -25,9 +25,6 @@ SKETCH_BITS, NEAR_ERRORS = 12, 4
 # Texts that share this percentage of their word pairs are copies of one article. An edited word breaks only
 # two pairs, so copies with one word in fifteen changed still count, while texts that share some lines do not.
 COPY_WORDS, COPY_PERCENT = 2, 75
-# Of a widespread line only so many words count in this, so a notice that is longer than the rest of its pages
-# does not make copies of them.
-LINE_WORDS = 8
 # Copies are of similar length: the same band, or the next one, on a scale of this ratio.
 LENGTH_RATIO = 1.5
 # Most texts with widespread lines whose keys are sent to every executor; beyond it the texts are shuffled.
@@ -52,17 +49,6 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     return spread.where(F.col("sites") > min_sites + margin).select("line").union(exact)
 
 
-def condensed(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Columns _text and text of each distinct text, with only the first words of each widespread line.
-
-    ``texts`` has columns _text and text, ``lines`` the columns _text and at of the widespread lines.
-    """
-    places = lines.groupBy("_text").agg(F.collect_set("at").alias("places"))
-    pieces = F.transform(F.split("text", "\n"), lambda piece, at: F.when(
-        F.array_contains("places", at), F.substring_index(F.btrim(piece), " ", LINE_WORDS)).otherwise(piece))
-    return texts.join(places, "_text").select("_text", F.array_join(pieces, "\n").alias("text"))
-
-
 def copy_groups(texts: DataFrame) -> DataFrame:
     """The group of near copies of each distinct text, as columns _text and group. ``texts`` has columns _text and text."""
     return near_duplicates(texts, "_text", "text", COPY_WORDS, COPY_PERCENT).select(
@@ -109,8 +95,7 @@ def remove_boilerplate(documents: DataFrame, text_column: str = "text", site_col
     if fits_broadcast(holding, HOLDING_TEXTS):
         holding = F.broadcast(holding)
     texts = documents.where(text.isNotNull()).select(key[0], text.alias("text")).join(holding, "_text", "left_semi")
-    groups = copy_groups(stored(condensed(texts.groupBy("_text").agg(F.first("text").alias("text")),
-                                          lines.join(holding, "_text", "left_semi")), "condensed-texts"))
+    groups = copy_groups(stored(texts.groupBy("_text").agg(F.first("text").alias("text")), "open-texts"))
     removed = settled.union(boilerplate_lines(
         stored(one_site_per_group(open_lines.join(groups, "_text")), "group-sites"), min_sites))
     found = (lines.select("_text", "_length", "at", "line").join(removed, "line", "left_semi")

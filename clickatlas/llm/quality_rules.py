@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickatlas.llm.tables import named, numbered
+
 # Frequent function words of each reference language.
 COMMON_WORDS = {
     "de": ["der", "die", "das", "und", "in", "zu", "den", "von", "mit", "ist", "nicht", "ein"],
@@ -25,6 +27,10 @@ N_CLASSES = 6
 MAX_CLASS_DISTANCE, MIN_CLASS_WORDS = 0.2, 50
 MAX_WORD_DISTANCE, MIN_WORD_WORDS = 0.25, 100
 
+# Columns that the verdict adds to the documents.
+ADDED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance",
+         "kept"]
+
 _SPACES = " \t\n\v\f\r"
 _POSITION_BITS = 24
 
@@ -52,6 +58,9 @@ def with_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
     df = df.withColumn("_windows", F.slice(triples, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))))
     # Sorting hashes that carry their position in the low bits brings equal windows together.
     low = (1 << _POSITION_BITS) - 1
+    # Positions in longer texts need more bits, so there each hash is sorted beside its position.
+    df = df.withColumn("_beside", F.when(F.size("_windows") > low + 1, F.sort_array(F.transform(
+        "_windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))))
     df = df.withColumn("_sorted", F.sort_array(F.transform(
         "_windows", lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long")))))
     windows, ordered = F.col("_windows"), F.col("_sorted")
@@ -66,8 +75,12 @@ def with_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
             F.get(windows, position(x)) == F.get(windows, position(following)))
 
     firsts = F.filter(F.transform(ordered, lambda x, i: F.when(equals_next(x, i), i)), lambda i: i.isNotNull())
-    repeated = F.sort_array(F.flatten(F.transform(
-        firsts, lambda i: F.array(position(F.get(ordered, i)), position(F.get(ordered, i + 1))))))
+    beside = F.col("_beside")
+    found = F.when(beside.isNull(), F.transform(
+        firsts, lambda i: F.array(position(F.get(ordered, i)), position(F.get(ordered, i + 1))))).otherwise(F.transform(
+            beside, lambda x, i: F.when(F.get(beside, i + 1)["hash"] == x["hash"], F.array(x["at"], F.get(beside, i + 1)["at"]))
+            .otherwise(F.array().cast("array<int>"))))
+    repeated = F.sort_array(F.flatten(found))
     covered = F.aggregate(
         repeated, F.struct(F.lit(0).alias("total"), F.lit(0).alias("end")),
         lambda s, p: F.struct((s["total"] + p + 3 - F.greatest(s["end"], p)).alias("total"), (p + 3).alias("end")),
@@ -119,13 +132,10 @@ def distance(shares: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda s, x: s + x) / 2))
 
 
-def with_verdict(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
-    """Add the counts, class_distance, word_distance and kept to the documents.
-
-    A text is compared with the reference of its language, or with the nearest
-    one if its language is null or has none. Without references the plain rules
-    alone decide. Column names that this function adds must be free.
-    """
+def _judged(documents: DataFrame, text_column: str, language_column: str) -> DataFrame:
+    """The documents with numbered columns, and :data:`ADDED`."""
+    text_column, language_column = (f"_{documents.columns.index(c)}" for c in (text_column, language_column))
+    documents = numbered(documents)
     references = language_references(documents, text_column, language_column)
     df = with_histograms(with_counts(documents, text_column), text_column)
 
@@ -140,12 +150,22 @@ def with_verdict(documents: DataFrame, text_column: str = "text", language_colum
     df = df.withColumn("class_distance", to_reference("_classes", 0)).withColumn("word_distance", to_reference("_common", 1))
     strange = (((F.col("n_words") >= MIN_CLASS_WORDS) & (F.col("class_distance") > MAX_CLASS_DISTANCE))
                | ((F.col("n_words") >= MIN_WORD_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE)))
-    return df.withColumn("kept", ~F.col("base_failed") & ~strange).drop("_words", "_classes", "_common")
+    return df.withColumn("kept", ~F.col("base_failed") & ~strange)
+
+
+def with_verdict(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
+    """Add the counts, class_distance, word_distance and kept to the documents, in place of any columns with these names.
+
+    A text is compared with the reference of its language, or with the nearest
+    one if its language is null or has none. Without references the plain rules
+    alone decide.
+    """
+    return named(_judged(documents, text_column, language_column), documents.columns, ADDED)
 
 
 def passing(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """The documents that pass the quality rules, with their own columns."""
     # A filter moves below the expressions that it uses and repeats them over and over. It stays above
     # a column that differs at each evaluation, as the row number does.
-    judged = with_verdict(documents, text_column, language_column).withColumn("_row", F.monotonically_increasing_id())
-    return judged.where("kept and _row >= 0").select(*documents.columns)
+    judged = _judged(documents, text_column, language_column).withColumn("_row", F.monotonically_increasing_id())
+    return named(judged.where("kept and _row >= 0"), documents.columns)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickatlas.llm.tables import named, numbered
+
 # URLs of one host that are swept together; a host with more is split, and each part gets the host's rules.
 SWEEP_ROWS = 20_000
 
@@ -41,15 +43,16 @@ def _with_stacks(rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", default: str = "allow") -> DataFrame:
-    """Add host, path, rule and verdict to the pages; these column names must be free.
+    """Add host, path, rule and verdict to the pages, in place of any columns with these names.
 
     ``rules`` has host, path and verdict. A rule fits its host and all subdomains if
     the URL's path begins with the rule's. The longest rule wins, counted over host
     and path; between equally long ones the longer host. A URL that no rule fits has
     a null rule and the default verdict.
     """
-    host, path = url_parts(F.col(url_column))
-    pages = pages.withColumn("host", host).withColumn("path", path)
+    names = pages.columns
+    host, path = url_parts(F.col(f"_{names.index(url_column)}"))
+    pages = numbered(pages).withColumn("host", host).withColumn("path", path)
     # Only parents with as many labels as some rule's host can match.
     most = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 0
     labels = F.split("host", r"\.")
@@ -72,6 +75,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
             .groupBy("host", "path").agg(F.max(F.struct(
                 F.length("found.rule").alias("length"), F.length("site").alias("site"),
                 F.col("found.rule").alias("rule"), F.col("found.verdict").alias("verdict"))).alias("_best")))
-    return (pages.join(best, ["host", "path"], "left")
-            .select(*pages.columns, F.col("_best.rule").alias("rule"),
-                    F.coalesce("_best.verdict", F.lit(default)).alias("verdict")))
+    judged = pages.join(best, ["host", "path"], "left").select(
+        *pages.columns, F.col("_best.rule").alias("rule"), F.coalesce("_best.verdict", F.lit(default)).alias("verdict"))
+    return named(judged, names, ["host", "path", "rule", "verdict"])

@@ -24,6 +24,14 @@ def test_the_longest_rule_wins(spark):
         assert (r["host"], r["path"], r["rule"], r["verdict"]) == (host.lower(), path, *(max(fits)[1:] if fits else (None, "allow")))
 
 
+def test_columns_named_like_the_verdict_are_replaced(spark):
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    pages = spark.createDataFrame([("http://x.com/de/", 1, "old")], "path string, site long, Verdict string")
+    judged = url_filters.judge_urls(pages, rules, "path")
+    assert judged.columns == ["site", "host", "path", "rule", "verdict"]
+    assert tuple(judged.first()) == (1, "x.com", "/de/", "com/de/", "block")
+
+
 def test_archives_read_back_what_was_written(spark, scratch):
     pages = [(1, "http://a/ b\n", "same"), (2, None, "same"), (3, "u", ""), (4, "u", ""), (5, "é", "ü" * 90_000), (None, "n", "x")]
     df = spark.createDataFrame(pages, "id long, uri string, payload string")

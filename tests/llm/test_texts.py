@@ -89,7 +89,9 @@ def test_a_page_made_mostly_of_boilerplate_loses_it(spark):
     assert {r["_text"]: (r["text"], r["removed"]) for r in got.collect()} == {i: (o, i) for i, o in enumerate(own)}
 
 
-def test_quality_counts_equal_a_plain_count(spark, rows):
+@pytest.mark.parametrize("position_bits", [24, 3])
+def test_quality_counts_equal_a_plain_count(spark, rows, monkeypatch, position_bits):
+    monkeypatch.setattr(quality_rules, "_POSITION_BITS", position_bits)
     texts = [t for _, t in rows] + ["a b c " * 30, "x # y\nx # y\n\nz", "a a a a"]
     df = quality_rules.with_counts(spark.createDataFrame([(t,) for t in texts], "text string"))
     for r in df.collect():
@@ -102,6 +104,17 @@ def test_quality_counts_equal_a_plain_count(spark, rows):
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered))
 
 
+def test_quality_rules_accept_any_column_names(spark):
+    good = " ".join(f"the word{i} of" for i in range(60))
+    df = spark.createDataFrame([(good, "en", 7, "a"), ("# " * 200, "en", 8, "b"), (None, None, 9, "c")],
+                               "_words string, N_words string, kept long, _lines string")
+    judged = quality_rules.with_verdict(df, "_words", "N_words")
+    assert judged.columns == ["_words", "_lines", *quality_rules.ADDED]
+    assert {r["_lines"]: r["n_words"] for r in judged.collect()} == {"a": 180, "b": 200, "c": 0}
+    passed = quality_rules.passing(df, "_words", "N_words")
+    assert passed.columns == df.columns and not {r["kept"] for r in passed.collect()} & {8, 9}
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality_rules.with_verdict(empty).isEmpty() and line_dedup.remove_boilerplate(empty).isEmpty()

@@ -24,7 +24,7 @@ from clickatlas.operators import audience, geography
 from clickatlas.operators.blocks import usable_blocks
 from clickatlas.operators.prefix_join import longest_prefix_join
 from clickatlas.operators.referrers import referrer_daily_counts
-from clickatlas.schemas import GEOGRAPHY_REPORTS, REFERRER_REPORT, audience_report_schema, geography_report_schema
+from clickatlas.schemas import CLICK, GEOGRAPHY_REPORTS, REFERRER_REPORT, audience_report_schema, geography_report_schema
 from clickatlas.session import ensure_checkpoint_dir, work_dir
 from clickatlas.sources import tables
 from clickatlas.sources.json_lines import decode_lenient, read_landed_text
@@ -151,12 +151,13 @@ def run_landed_reports(spark: SparkSession, landed: str, blocks: DataFrame, loca
     """All reports from landed JSON-lines batches: decode once, then the three jobs with one stamp.
 
     ``landed`` names the landing sink's root or a glob over batch folders. The
-    typed clicks are checkpointed, so the three jobs read them without
-    decoding the text again.
+    typed clicks are written as a table, so the three jobs read only the columns
+    that they need, without decoding the text again.
     """
-    ensure_checkpoint_dir(spark)
     run_at = run_at or _now()
-    clicks = decode_lenient(read_landed_text(spark, landed)).checkpoint(eager=True)
+    typed = work_dir(spark, "landed-clicks")
+    decode_lenient(read_landed_text(spark, landed)).write.parquet(typed)
+    clicks = spark.read.schema(CLICK).parquet(typed)
     return {
         "geography": run_geography(clicks, blocks, locations, store, run_at),
         "referrers": run_referrers(clicks, store),

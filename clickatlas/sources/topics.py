@@ -36,14 +36,17 @@ def _stream_path(spark: SparkSession, path: str) -> str:
 
 
 def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                  topic: str | None = None) -> DataFrame:
+                  topic: str | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A stream of records stored as Parquet at ``path`` (a folder or one file), with the declared schema.
 
-    With ``topic``, only that topic's records are read, as a subscription would.
+    With ``topic``, only that topic's records are read, as a subscription would. A
+    micro-batch takes all new files unless one of the two bounds is given.
     """
     reader = spark.readStream.schema(RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     records = reader.parquet(_stream_path(spark, path))
     return records.where(F.col("topic") == topic) if topic else records
 

@@ -20,11 +20,14 @@ from clickatlas.streaming import counts, landing
 
 
 CLICK_TOPIC = "web-clicks"
+# Stored records that one micro-batch takes. A bound in files would make a backlog of many small files
+# wait a trigger interval for each.
+BATCH_BYTES = 1 << 30
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return topics.record_stream(spark, tables.table_path(root, "click_records"), max_files_per_trigger=1,
-                                topic=CLICK_TOPIC)
+    return topics.record_stream(spark, tables.table_path(root, "click_records"), topic=CLICK_TOPIC,
+                                max_bytes_per_trigger=BATCH_BYTES)
 
 
 def _run_twice(start) -> None:

@@ -13,7 +13,7 @@ from clickatlas.operators.audience import audience_counts, audience_grain
 from clickatlas.operators.referrers import referrer_daily_counts
 from clickatlas.plans.geography_queries import geography_counts_of
 from clickatlas.sources import tables, topics
-from clickatlas.streaming import counts, landing
+from clickatlas.streaming import counts, landing, queries
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +83,20 @@ def test_running_counts_survive_restarts(spark, root, parts, scratch, monkeypatc
     assert Counter(tuple(r) for r in counts.audience_counts(spark, out + "/aud", cookie_map, people).collect()) == expected_aud
     snapshots = os.path.join(out, "ref", "snapshots")
     assert os.path.exists(snapshots) == (snapshot_every == 1)
+
+
+@pytest.fixture(scope="module")
+def backlog(spark, small_root, scratch):
+    """A root whose stored records lie in six files."""
+    base = os.path.join(scratch, "backlog-" + uuid.uuid4().hex)
+    tables.read_records(spark, small_root).repartition(6).write.parquet(os.path.join(base, "click_records.parquet"))
+    for name in ("cookie_emails", "people"):
+        spark.read.parquet(os.path.join(small_root, f"{name}.parquet")).write.parquet(os.path.join(base, f"{name}.parquet"))
+    return base
+
+
+def test_a_backlog_of_small_files_lands_in_one_batch(spark, backlog):
+    out = os.path.join(backlog, "landing")
+    landed = queries.stream_landing(spark, backlog, out)
+    assert landed.count() == tables.read_records(spark, backlog).count()
+    assert [name for name in os.listdir(os.path.join(out, "checkpoint", "commits")) if name.isdigit()] == ["0"]

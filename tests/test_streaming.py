@@ -100,3 +100,10 @@ def test_a_backlog_of_small_files_lands_in_one_batch(spark, backlog):
     landed = queries.stream_landing(spark, backlog, out)
     assert landed.count() == tables.read_records(spark, backlog).count()
     assert [name for name in os.listdir(os.path.join(out, "checkpoint", "commits")) if name.isdigit()] == ["0"]
+
+
+def test_running_referrer_counts_take_a_backlog_in_one_batch(spark, backlog):
+    out = os.path.join(backlog, "referrers")
+    assert queries.streaming_referrer_counts(spark, backlog, out).count() > 0
+    assert os.listdir(os.path.join(out, "counts", "updates")) == ["period=0"]
+    assert os.listdir(os.path.join(out, "counts", "updates", "period=0")) == ["batch_id=0"]

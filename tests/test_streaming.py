@@ -107,3 +107,9 @@ def test_running_referrer_counts_take_a_backlog_in_one_batch(spark, backlog):
     assert queries.streaming_referrer_counts(spark, backlog, out).count() > 0
     assert os.listdir(os.path.join(out, "counts", "updates")) == ["period=0"]
     assert os.listdir(os.path.join(out, "counts", "updates", "period=0")) == ["batch_id=0"]
+
+
+def test_running_audience_counts_take_a_backlog_in_one_batch(spark, backlog):
+    out = os.path.join(backlog, "audience")
+    assert queries.streaming_audience_counts(spark, backlog, out).count() > 0
+    assert os.listdir(os.path.join(out, "counts", "updates", "period=0")) == ["batch_id=0"]

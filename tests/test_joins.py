@@ -1,7 +1,7 @@
 from collections import Counter
 
 
-from clickatlas.operators.joins import fits_broadcast, hot_keys, join_dimension, salted_join
+from clickatlas.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, hot_keys, join_dimension, salted_join
 
 
 def _facts(spark):
@@ -41,3 +41,8 @@ def test_few_but_wide_rows_do_not_fit_a_broadcast(spark):
     wide = spark.range(10).selectExpr("id", "repeat('x', 1000) AS text", "CAST(NULL AS string) AS missing")
     assert fits_broadcast(wide, 10, 11_000) and not fits_broadcast(wide, 9) and not fits_broadcast(wide, 10, 9_000)
     assert fits_broadcast(wide.limit(0), 0, 0)
+
+
+def test_a_dimension_that_would_fill_the_driver_is_not_broadcast(spark):
+    dim = spark.range(100).selectExpr("id", "repeat('x', 1000000) AS text")
+    assert not fits_broadcast(dim, DEFAULT_BROADCAST_ROWS)

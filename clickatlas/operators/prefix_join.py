@@ -12,10 +12,10 @@ Two plans:
   runs on a stream.
 * Beyond the bound, blocks of length 16 or less, of which there can be at
   most 2^17, are still probed by broadcast. For the longer lengths the
-  distinct addresses are exploded over the lengths, shuffle-joined with the
-  blocks (a key of length 17 or more covers at most 2^15 addresses, so no
-  key is hot), reduced to the longest match per address, and joined back to
-  the clicks with hot addresses salted.
+  distinct addresses are exploded over the lengths in use near them,
+  shuffle-joined with the blocks (a key of length 17 or more covers at most
+  2^15 addresses, so no key is hot), reduced to the longest match per
+  address, and joined back to the clicks with hot addresses salted.
 
 Clicks have no id, so the winner is never chosen by grouping click rows;
 each click keeps exactly one row.
@@ -33,10 +33,9 @@ from clickatlas.operators.joins import join_dimension
 from clickatlas.session import ensure_checkpoint_dir
 
 _IP = "_ip_number"
-# Largest keyed block table broadcast whole. A row is two longs (key, id), so
-# 8 million rows are about 128 MB before hashing; a full IPv4 city block list
-# has a few million rows and stays on the broadcast plan.
-BLOCK_BROADCAST_ROWS = 8_000_000
+# Largest keyed block table broadcast whole. A hashed row takes about 120 bytes,
+# and the driver holds the table more than once while it sends it.
+BLOCK_BROADCAST_ROWS = 1_000_000
 # Blocks this short number at most 2^(SHORT_PREFIX + 1) - 1, so they always fit a broadcast.
 SHORT_PREFIX = 16
 
@@ -74,10 +73,15 @@ def _chained(df: DataFrame, keyed: DataFrame, lengths: Sequence[int], out: str,
     return cur.select(*[F.col(c) for c in df.columns if c != _IP], geo.alias(out))
 
 
-def _exploded(df: DataFrame, keyed: DataFrame, lengths: Sequence[int], out: str) -> DataFrame:
-    """Longest match per distinct address by a shuffle join; lengths must all be above zero."""
+def _exploded(df: DataFrame, keyed: DataFrame, out: str) -> DataFrame:
+    """Longest match per distinct address by a shuffle join; all blocks must be longer than SHORT_PREFIX."""
     addresses = df.select(_IP).where(F.col(_IP).isNotNull()).distinct()
-    probes = addresses.select(_IP, F.explode(F.array(*[F.lit(p) for p in lengths])).alias("_plen"))
+    # Such a block lies within one network of SHORT_PREFIX bits, so an address needs only the lengths used in its own.
+    nearby = (keyed.select(F.shiftright("_bkey", 6 + 32 - SHORT_PREFIX).alias("_near"),
+                           F.pmod("_bkey", F.lit(64)).cast("int").alias("_plen"))
+              .groupBy("_near").agg(F.collect_set("_plen").alias("_plens")))
+    probes = (addresses.withColumn("_near", F.shiftright(_IP, 32 - SHORT_PREFIX)).join(F.broadcast(nearby), "_near")
+              .select(_IP, F.explode("_plens").alias("_plen")))
     mask = F.expr(f"shiftleft(shiftright({_IP}, 32 - _plen), 32 - _plen)")
     probes = probes.withColumn("_bkey", mask * 64 + F.col("_plen"))
     best = (probes.join(keyed, "_bkey")
@@ -107,7 +111,7 @@ def longest_prefix_join(df: DataFrame, blocks: DataFrame | KeyedBlocks, ip: str
     long_table = keyed.table.where(F.pmod(F.col("_bkey"), F.lit(64)) > SHORT_PREFIX)
     matched = with_number
     if long_lengths:
-        matched = _exploded(matched.withColumn("_keep", F.col(_IP)), long_table, long_lengths, "_long") \
+        matched = _exploded(matched.withColumn("_keep", F.col(_IP)), long_table, "_long") \
             .withColumnRenamed("_keep", _IP)
     else:
         matched = matched.withColumn("_long", F.lit(None).cast("long"))

@@ -9,20 +9,22 @@ a period ends and the current counts are also written as
 ``<out>/snapshots/upto=<n>``. A read takes the newest finished snapshot and
 lists only the periods after it, however long the stream has run.
 
-Geography counts are kept per matched geoname_id, so their state stays as small as
-the dimension. Audience counts are kept per cookie: a crawler cookie is one row after
-partial aggregation, and mappings and people join when the report is read, however
-large they are. The reports are rolled up when read.
+Geography counts are kept per address, and each batch looks up the addresses that it
+changed, so a block list of any size joins as it does in a batch job. Audience counts
+are kept per cookie: a crawler cookie is one row after partial aggregation, and mappings
+and people join when the report is read, however large they are. The reports are rolled
+up when read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickatlas.functions.ipv4 import ip_number
 from clickatlas.functions.text import click_day, referrer_host
 from clickatlas.operators import audience, geography
 from clickatlas.operators.prefix_join import KeyedBlocks, longest_prefix_join
@@ -39,9 +41,13 @@ SNAPSHOT_EVERY = 50
 
 
 def _sink(counts: DataFrame, out: str, checkpoint: str, available_now: bool, keys: Sequence[str],
-          schema: str) -> StreamingQuery:
+          schema: str, extend: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/period={batch_id // SNAPSHOT_EVERY}/batch_id={batch_id}")
+        # A lookup may read the batch more than once, and each read would run the stateful step again.
+        changed = extend(batch.persist()) if extend else batch
+        changed.write.mode("overwrite").parquet(f"{out}/updates/period={batch_id // SNAPSHOT_EVERY}/batch_id={batch_id}")
+        if extend:
+            batch.unpersist()
         if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
             snapshot = current_counts(batch.sparkSession, out, keys, schema, upto=batch_id)
             snapshot.write.mode("overwrite").parquet(f"{out}/snapshots/upto={batch_id}")
@@ -54,7 +60,7 @@ def _sink(counts: DataFrame, out: str, checkpoint: str, available_now: bool, key
 
 def current_counts(spark: SparkSession, out: str, keys: Sequence[str], schema: str,
                    upto: int | None = None) -> DataFrame:
-    """Per key, the count from the latest batch that updated it (up to batch ``upto``)."""
+    """Per key, the count and any other columns from the latest batch that updated it (up to batch ``upto``)."""
     marks = sorted(int(name.split("=", 1)[1]) for name in list_subfolders(spark, f"{out}/snapshots")
                    if name.startswith("upto="))
     # Newest first; a snapshot that is still being written, or was cut off, has no _SUCCESS file.
@@ -77,11 +83,13 @@ def current_counts(spark: SparkSession, out: str, keys: Sequence[str], schema: s
     if not parts:
         return spark.createDataFrame([], schema)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return rows.groupBy(*keys).agg(F.max_by("count", "batch_id").alias("count"))
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    return rows.groupBy(*keys).agg(*(F.max_by(c, "batch_id").alias(c) for c in values))
 
 
 REFERRER_SCHEMA = "referrer_host string, dtime date, count long"
 GEONAME_SCHEMA = "geoname_id long, count long"
+ADDRESS_SCHEMA = "ip string, " + GEONAME_SCHEMA
 COOKIE_SCHEMA = "cookie string, count long"
 
 
@@ -99,15 +107,16 @@ def referrer_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def start_geography_counts(records: DataFrame, blocks: KeyedBlocks, out: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Running clicks per matched geoname_id; the block table is a static side."""
-    located = longest_prefix_join(stream_clicks(records), blocks)
-    return _sink(located.groupBy("geoname_id").count(), out, checkpoint, available_now, ["geoname_id"],
-                 GEONAME_SCHEMA)
+    """Running clicks per address, with its matched geoname_id; invalid addresses count as NULL."""
+    address = F.when(ip_number(F.col("ip")).isNotNull(), F.col("ip")).alias("ip")
+    return _sink(stream_clicks(records).groupBy(address).count(), out, checkpoint, available_now, ["ip"], ADDRESS_SCHEMA,
+                 extend=lambda changed: longest_prefix_join(changed, blocks))
 
 
 def geography_counts(spark: SparkSession, out: str, locations: DataFrame) -> DataFrame:
-    """The three geography reports, (report, name, count), from the running id counts."""
-    ids = current_counts(spark, out, ["geoname_id"], GEONAME_SCHEMA)
+    """The three geography reports, (report, name, count), from the running address counts."""
+    ids = (current_counts(spark, out, ["ip"], ADDRESS_SCHEMA)
+           .groupBy("geoname_id").agg(F.sum("count").alias("count")))
     return geography.geography_counts(geography.location_grain_counts(ids, locations))
 
 

@@ -139,3 +139,12 @@ def test_invalid_addresses_stay_unmatched_under_a_default_route(spark, max_broad
            longest_prefix_join(clicks, blocks, max_broadcast_rows=max_broadcast_rows).collect()}
     assert all(got[ip] is None for ip in invalid)
     assert got["11.0.0.0"] == 99 and got["10.1.2.3"] == 4
+
+
+def test_two_million_blocks_are_shuffled_and_not_sent_whole(spark):
+    blocks = KeyedBlocks(spark.createDataFrame([(16909056, 24, 7), (16842752, 16, 8)], "net long, plen int, geoname_id long"))
+    blocks.rows = 2_000_000
+    clicks = spark.createDataFrame([("1.2.3.4",), ("1.1.9.9",), ("9.9.9.9",), (None,)], "ip string")
+    found = longest_prefix_join(clicks, blocks)
+    assert "Generate explode" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {("1.2.3.4", 7), ("1.1.9.9", 8), ("9.9.9.9", None), (None, None)}

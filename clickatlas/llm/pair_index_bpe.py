@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from clickatlas.llm.bpe_vocabulary import Vocabulary, load_vocabulary, split_pieces, split_words
 
 # Pieces of text whose ids a task keeps; beyond it the store starts anew.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 150_000
 # Characters of text that are encoded together, and tokens that are decoded together.
-BLOCK_CHARS, BLOCK_TOKENS = 2_000_000, 250_000
+BLOCK_CHARS, BLOCK_TOKENS = 1_000_000, 250_000
 
 
 class PairIndex:

@@ -29,12 +29,12 @@ from clickatlas.functions.text import click_day, referrer_host
 from clickatlas.operators import audience, geography
 from clickatlas.operators.prefix_join import KeyedBlocks, longest_prefix_join
 from clickatlas.session import list_subfolders, path_exists
-from clickatlas.sources.json_lines import click_fields
+from clickatlas.sources.json_lines import decode_every
 
 
 def stream_clicks(records: DataFrame) -> DataFrame:
     """One click per record: the value's JSON object fields, or all NULL."""
-    return records.select(*click_fields(F.col("value").cast("string")))
+    return decode_every(records.select(F.col("value").cast("string").alias("line")))
 
 
 SNAPSHOT_EVERY = 50

@@ -113,3 +113,13 @@ def test_running_audience_counts_take_a_backlog_in_one_batch(spark, backlog):
     out = os.path.join(backlog, "audience")
     assert queries.streaming_audience_counts(spark, backlog, out).count() > 0
     assert os.listdir(os.path.join(out, "counts", "updates", "period=0")) == ["batch_id=0"]
+
+
+def _parses(df):
+    """How often the plan names the JSON parser."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+
+def test_running_referrer_counts_parse_each_record_once(spark, small_root):
+    clicks = counts.stream_clicks(tables.read_records(spark, small_root))
+    assert _parses(referrer_daily_counts(clicks)) == _parses(clicks.select("url"))

@@ -48,7 +48,8 @@ def identified_clicks(clicks: DataFrame, cookie_map: DataFrame, people: DataFram
 
 def clicks_per_cookie(clicks: DataFrame) -> DataFrame:
     """Clicks per non-NULL cookie; partial aggregation absorbs hot cookies."""
-    return clicks.where(F.col("cookie").isNotNull()).groupBy("cookie").count()
+    # A filter on the cookie would move below the decoding of the clicks and decode each of them twice.
+    return clicks.groupBy("cookie").agg(F.count("cookie").alias("count")).where("count > 0")
 
 
 def clicks_per_email(per_cookie: DataFrame, cookie_map: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickatlas.operators.blocks import usable_blocks
 from clickatlas.operators.prefix_join import KeyedBlocks
-from clickatlas.operators.audience import audience_counts, audience_grain
+from clickatlas.operators.audience import audience_counts, audience_grain, clicks_per_cookie
 from clickatlas.operators.referrers import referrer_daily_counts
 from clickatlas.plans.geography_queries import geography_counts_of
 from clickatlas.sources import tables, topics
@@ -123,3 +123,8 @@ def _parses(df):
 def test_running_referrer_counts_parse_each_record_once(spark, small_root):
     clicks = counts.stream_clicks(tables.read_records(spark, small_root))
     assert _parses(referrer_daily_counts(clicks)) == _parses(clicks.select("url"))
+
+
+def test_running_audience_counts_parse_each_record_once(spark, small_root):
+    clicks = counts.stream_clicks(tables.read_records(spark, small_root))
+    assert _parses(clicks_per_cookie(clicks)) == _parses(clicks.select("url"))

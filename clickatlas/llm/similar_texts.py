@@ -172,18 +172,42 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
             .select("a", "part", "id", "text").mapInArrow(compare, "a bigint, b bigint"))
 
 
+def _copies(size: Column, strays: Column) -> Column:
+    """How often the blocks of a tile hold its texts, all told."""
+    return strays * F.ceil(size / BLOCK_TEXTS) + size * F.ceil(strays / BLOCK_TEXTS)
+
+
+def _joined_tiles(members: DataFrame) -> DataFrame:
+    """Tiles for the same sizes whose largest component is the same, laid together where that takes fewer copies of texts.
+
+    A large group of near copies fills many tiles with nearly the same texts. One other
+    text in each of them would bring the whole group along as many times.
+    """
+    size, strays = F.count(F.lit(1)), F.count_if(F.col("component") != F.col("bulk"))
+    apart = (members.groupBy("bulk", "upper", "tile").agg(_copies(size, strays).alias("copies"))
+             .groupBy("bulk", "upper").agg(F.sum("copies").alias("apart"), F.count(F.lit(1)).alias("tiles")).where("tiles > 1"))
+    together = (members.select("bulk", "upper", "id", "component").distinct()
+                .groupBy("bulk", "upper").agg(_copies(size, strays).alias("together")))
+    joined = (apart.join(together, ["bulk", "upper"]).where("together < apart")
+              .select("bulk", "upper", F.xxhash64("bulk", "upper").alias("joined")))
+    return (members.join(joined, ["bulk", "upper"], "left")
+            .select(F.coalesce("joined", "tile").alias("tile"), "bulk", "id", "component").distinct())
+
+
 def _blocks_apart(members: DataFrame, components: DataFrame) -> DataFrame:
     """The texts of every tile that holds several components, dealt to blocks.
 
-    In each block some texts outside the tile's largest component, marked as stray,
-    meet some of all its texts.
+    ``members`` has tile, upper and id. In each block some texts outside the tile's
+    largest component, marked as stray, meet some of all its texts.
     """
     members = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    counts = members.groupBy("tile", "component").count()
-    tiles = (counts.groupBy("tile").agg(F.max(F.struct("count", "component")).alias("bulk"), F.sum("count").alias("size"),
-                                        F.count(F.lit(1)).alias("components")).where("components > 1")
-             .select("tile", F.col("bulk.component").alias("bulk"), F.ceil(F.col("size") / BLOCK_TEXTS).cast("int").alias("rows"),
-                     F.ceil((F.col("size") - F.col("bulk.count")) / BLOCK_TEXTS).cast("int").alias("columns")))
+    several = (members.groupBy("tile", "component").count().groupBy("tile")
+               .agg(F.max(F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
+               .where("components > 1").select("tile", F.col("largest.component").alias("bulk")))
+    members = stored(_joined_tiles(stored(members.join(several, "tile"), "tiles-apart")), "joined-tiles")
+    tiles = members.groupBy("tile").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("rows"),
+        F.ceil(F.count_if(F.col("component") != F.col("bulk")) / BLOCK_TEXTS).cast("int").alias("columns"))
     members = members.join(tiles, "tile")
 
     def one(blocks: str) -> Column:
@@ -270,7 +294,7 @@ def linked_components(signed: DataFrame, texts: DataFrame, words: int, percent:
     keyed = signed.select("id", "band", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
     tiled = keyed.join(shared, "key").select("id", F.explode(F.array("band", F.col("band") + 1)).alias("upper"), "key").select(
-        "id", F.xxhash64("key", "upper").alias("tile"))
+        "id", "upper", F.xxhash64("key", "upper").alias("tile"))
     # Similar texts share many keys. Tiles with the same texts say the same, so one of them is enough.
     texts_in = F.struct(F.min("id").alias("leader"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"),
                         F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
@@ -286,7 +310,7 @@ def linked_components(signed: DataFrame, texts: DataFrame, words: int, percent:
     led = near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = stored(_verified(led, texts, words, percent), "leader-links")
     components = connected_components(links)
-    more = stored(_links_apart(_blocks_apart(members.select("tile", "id"), components), sketches, texts, words, percent),
+    more = stored(_links_apart(_blocks_apart(members.select("tile", "upper", "id"), components), sketches, texts, words, percent),
                   "links-apart")
     return components if more.isEmpty() else connected_components(links.union(more))
 

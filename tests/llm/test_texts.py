@@ -133,3 +133,11 @@ def test_every_document_meets_the_next_one(spark, rows, monkeypatch):
     got = {(-1 if r["doc_id"] is None else r["doc_id"]): r for r in df.collect()}
     assert {i: (r["n_chars"], r["edited_sha256"]) for i, r in got.items()} == expected
     assert got[904]["fingerprint"] == got[905]["fingerprint"] != "" and got[904]["near_next"] == 1
+
+
+def test_one_other_text_does_not_bring_a_large_group_along_with_each_tile(spark):
+    tiles = spark.range(20).selectExpr("id as tile", "7 as upper").crossJoin(spark.range(41))
+    components = spark.range(40).selectExpr("id", "0L as component")
+    blocks = similar_texts._blocks_apart(tiles, components).collect()
+    # All 41 texts once, and the one outside the group once more as the stray that meets them.
+    assert sorted((row["id"], row["stray"]) for row in blocks) == sorted([(i, False) for i in range(41)] + [(40, True)])

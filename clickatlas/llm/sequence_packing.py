@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 from collections.abc import Iterator
-from itertools import chain, combinations_with_replacement
+from itertools import chain, combinations_with_replacement, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,51 +28,81 @@ SEQUENCE_TOKENS = 2048
 GROUP_ITEMS = 8_192
 # Words whose ids a task keeps; beyond it the store starts anew.
 KEPT_WORDS = 400_000
-# A word that stands between others while they are encoded, and the words in such a line.
-MARK_WORD, LINE_WORDS = "|", 100
+# Bytes of text that are encoded together, beside the first text, which may be longer.
+BLOCK_BYTES = 8_000_000
+# Words that are encoded as one text.
+LINE_WORDS = 100
+# A word of Latin letters, and the signs after it.
+LETTERS_AND_SIGNS = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<signs>[!-/:-@\[-`{-~]*)$"
 
 
 class WordIds:
     """Ids of each word in little-endian 32-bit form. Words stand between ASCII white space.
 
     The vocabulary drops white space and never joins across it, so the ids of a
-    text are those of its words in a row.
+    text are those of its words in a row. Where it also ignores case and never joins
+    a letter and the sign after it, "End", "end." and "end," share the ids of "end".
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-        self._ids: dict[bytes, bytes] = {}
+        self._ids: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._mark = self._tokenizer.encode(MARK_WORD, add_special_tokens=False).ids
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word. Words are encoded in lines with a mark between them, which costs less than one by one."""
+        normalizer, splitter, capitals = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, string.ascii_uppercase
+        self._shares = (normalizer is not None and normalizer.normalize_str(capitals) == capitals.lower()
+                        and splitter is not None
+                        and all(len(splitter.pre_tokenize_str("a" + sign)) == 2 for sign in string.punctuation))
+        # Whether an id ends a run of letters, in vocabularies that tell.
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_run = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_run[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _encode_alone(self, words: list[str]) -> list[bytes]:
+        """The ids of words of any form."""
+        found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(encoding.ids, dtype="<u4").tobytes() for encoding in found]
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """The ids of words of letters alone, which are encoded in lines. That costs less than one by one."""
         lines = [words[at:at + LINE_WORDS] for at in range(0, len(words), LINE_WORDS)]
-        found = self._tokenizer.encode_batch_fast([f" {MARK_WORD} ".join(line) for line in lines], add_special_tokens=False)
+        found = self._tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)
         encoded: list[bytes] = []
         for line, encoding in zip(lines, found):
             ids = np.array(encoding.ids, dtype="<u4")
-            marks = np.flatnonzero(ids == self._mark[0])
-            if len(self._mark) == 1 and len(marks) == len(line) - 1:
-                data = ids.tobytes()
-                starts, ends = [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), len(data)]
-                encoded += map(data.__getitem__, map(slice, starts, ends))
-            else:  # a word holds the mark itself
-                alone = self._tokenizer.encode_batch_fast(line, add_special_tokens=False)
-                encoded += [np.array(e.ids, dtype="<u4").tobytes() for e in alone]
+            ends = (4 * np.flatnonzero(self._ends_run[ids]) + 4).tolist()
+            if len(ends) == len(line):
+                encoded += map(ids.tobytes().__getitem__, map(slice, [0, *ends[:-1]], ends))
+            else:  # a letter's normal form holds a mark, which is a run of its own
+                encoded += self._encode_alone(line)
         return encoded
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of new words."""
+        letters: list[str] = []
+        others: list[str] = []
+        in_lines = bool(self._ends_run.any())
+        for word in words:
+            if word not in self._ids:
+                (letters if in_lines and word.isalpha() else others).append(word)
+        self._ids.update(zip(letters, self._encode_letters(letters)))
+        self._ids.update(zip(others, self._encode_alone(others)))
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of each word."""
         if len(self._ids) > KEPT_WORDS:
             self._ids.clear()
-        split = [text.encode().split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._ids))
-        self._ids.update(zip(new, self._encode_words([w.decode() for w in new])))
-        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
+        found = pc.extract_regex(words, LETTERS_AND_SIGNS if self._shares else "^(?P<letters>)(?P<signs>)$")
+        letters = pc.coalesce(pc.utf8_lower(pc.struct_field(found, "letters")), words)
+        signs = pc.struct_field(found, "signs").fill_null("")
+        parts = pa.concat_arrays([letters, signs]).dictionary_encode()
+        names = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(names)
+        ids = pa.array([self._ids[name] for name in names], pa.binary()).take(parts.indices)
+        return pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], b"")
 
 
 @functools.lru_cache(maxsize=1)
@@ -78,6 +110,32 @@ def _word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
+def _blocks(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in slices of about :data:`BLOCK_BYTES`."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES)) + 1
+    for begin, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield texts.slice(begin, end - begin)
+
+
+def _cut_runs(texts: pa.Array, words: WordIds, end: bytes, width: int) -> pa.Array:
+    """The ids of each text with ``end`` after them, in pieces of at most ``width`` bytes."""
+    split = pc.ascii_split_whitespace(texts.fill_null(""))
+    found = split.flatten().dictionary_encode()
+    ids = pa.concat_arrays([words.encode(found.dictionary), pa.array([end], pa.binary())])
+    ends = split.offsets.to_numpy()[1:]
+    runs = ids.take(pa.array(np.insert(found.indices.to_numpy(), ends, len(found.dictionary))))
+    # The runs lie end to end in one buffer, so cutting them only takes new offsets into it.
+    after = np.cumsum(pc.binary_length(runs).to_numpy(), dtype=np.int64)[ends + np.arange(len(ends))]
+    starts = np.append(0, after[:-1])
+    counts = -(-(after - starts) // width)
+    first = np.cumsum(counts) - counts
+    cuts = np.repeat(starts - first * width, counts) + width * np.arange(counts.sum())
+    offsets = pa.py_buffer(np.append(cuts, after[-1]).astype(np.int32))
+    pieces = pa.Array.from_buffers(pa.binary(), len(cuts), [None, offsets, runs.buffers()[2]])
+    return pa.ListArray.from_arrays(pa.array(np.append(first, len(cuts)), pa.int32()), pieces)
+
+
 def token_pieces(text: Column, vocabulary_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> Column:
     """The token ids of each text and the end id after them, cut into pieces of at most ``capacity`` tokens.
 
@@ -91,12 +149,8 @@ def token_pieces(text: Column, vocabulary_file: str, capacity: int = SEQUENCE_TO
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _word_ids(vocabulary_file)
         for batch in batches:
-            pieces: list[list[bytes]] = []
-            for begin in range(0, len(batch), 500):
-                for ids in words.encode([t or "" for t in batch[begin:begin + 500].to_pylist()]):
-                    run = ids + end
-                    pieces.append([run[at:at + width] for at in range(0, len(run), width)])
-            yield pa.array(pieces, pa.list_(pa.binary()))
+            cut = [_cut_runs(block, words, end, width) for block in _blocks(batch) if len(block)]
+            yield pa.concat_arrays([pa.array([], pa.list_(pa.binary())), *cut])
 
     return encode(text)
 

@@ -4,9 +4,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from clickatlas.llm import pair_index_bpe, queries, sequence_packing, token_counts
 
@@ -50,6 +51,47 @@ def test_chunks_compose_to_the_whole_text(chunk):
             assert counts.count(text, chunk_chars=chunk) == counts.count(text)
 
 
+def test_words_share_the_ids_of_their_letters():
+    words = sequence_packing.WordIds(queries.vocabulary_file("word_bpe_49k.json"))
+    end, comma = (e.ids for e in words._tokenizer.encode_batch(["end", ","], add_special_tokens=False))
+    found = words.encode(pa.array(["End", "end,", "END", "end"])).to_pylist()
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [end, end + comma, end, end]
+    assert set(words._ids) == {"end", ",", ""}
+
+
+def test_runs_of_any_letter_equal_the_library():
+    # Made-up words. Some of these letters turn into a letter and a mark, or have two small forms.
+    letters = [c for c in map(chr, [*range(33, 0x250), *range(0x370, 0x400), 0x958, 0x1E9E, 0x212A, 0x212B, 0xFB1D]) if c.strip()]
+    texts = [f"{c}. x{c}... {c}x, {c}{c} X{c}'s J\u030c{c}! {c}\u0301." for c in letters] + ["", None, "  ", "a " * 99]
+    words = sequence_packing.WordIds(queries.vocabulary_file("word_bpe_49k.json"))
+    cut = sequence_packing._cut_runs(pa.array(["left out", *texts])[1:], words, bytes(4), 40).to_pylist()
+    library = words._tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [np.frombuffer(b"".join(pieces), "<u4").tolist() for pieces in cut] == [[*e.ids, 0] for e in library]
+    assert all(len(piece) == 40 for pieces in cut for piece in pieces[:-1])
+    assert all(0 < len(pieces[-1]) <= 40 for pieces in cut)
+
+
+@pytest.mark.parametrize("splitter", [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.BertPreTokenizer()])
+@pytest.mark.parametrize("options", [{}, {"end_of_word_suffix": "</w>"}])
+def test_vocabularies_that_keep_case_or_signs_equal_the_library(tmp_path, splitter, options):
+    tokens = [c + end for end in ("", "</w>") for c in "aAbB.,"]
+    library = Tokenizer(models.BPE({token: i for i, token in enumerate(tokens)}, [], **options))
+    library.pre_tokenizer = splitter
+    library.save(str(tmp_path / "small.json"))
+    texts = ["aB. Ab, a.b b", "A a", "", "B., .a"]
+    words = sequence_packing.WordIds(str(tmp_path / "small.json"))
+    cut = sequence_packing._cut_runs(pa.array(texts), words, b"", 4000).to_pylist()
+    assert [np.frombuffer(b"".join(pieces), "<u4").tolist() for pieces in cut] == [library.encode(t).ids for t in texts]
+
+
+def test_texts_are_encoded_in_blocks_of_a_bounded_size(monkeypatch):
+    monkeypatch.setattr(sequence_packing, "BLOCK_BYTES", 10)
+    texts = pa.array(["a" * 4, None, "b" * 4, "c" * 30, "", "d" * 4, "e" * 4])
+    blocks = list(sequence_packing._blocks(texts))
+    assert pa.concat_arrays(blocks).equals(texts)
+    assert len(blocks) > 2 and all(sum(len(t or "") for t in b.to_pylist()[1:]) < 10 for b in blocks)
+
+
 def test_packed_pieces_are_whole_and_gapless(texts):
     runs = texts.select("id", sequence_packing.token_pieces(
         F.col("text"), queries.vocabulary_file("word_bpe_49k.json"), 64).alias("pieces"))

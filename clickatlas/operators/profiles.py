person_profiles: work out whose click it is once

Symptom: person_profiles read 9.0 million rows and shuffled 689 MB to describe 1.4 million clicks.
Evidence: The clicks per owner were worked out three times: to size the join with people, for the totals and for the country. Each time read a written copy of all clicks and mappings twice and shuffled it again.
Fix: Clicks and mappings are shuffled once by cookie and hour, and both steps of the ownership search use that shuffle, without the written copy. One pass gives totals and country together, and its short result is written before the join measures and reads it.
Effect: at 1 GB of input CPU 1008 -> 738 s, shuffle 7.59 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 0.65 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 509 -> 308 MB; at 6 GB of input CPU 4387 -> 3273 s, shuffle 54.83 -> 22.21 GB, spill 0.00 -> 0.00 GB, read 25.76 -> 6.66 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 904 -> 772 s, shuffle 6.76 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 0.61 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 509 -> 308 MB.

@@ -34,24 +34,21 @@ def clicks_per_owner(click_geonames: DataFrame, mappings: DataFrame) -> DataFram
     cookie, and those without a cookie or a valid time, belong to nobody.
     """
     clicks = (click_geonames.select("cookie", click_time("timestamp").alias("time"), "geoname_id")
-              .where("cookie is not null and time is not null")
-              .groupBy("cookie", "time", "geoname_id").agg(F.count(F.lit(1)).alias("clicks")))
+              .where("cookie is not null and time is not null"))
     events = clicks.unionByName(mappings, allowMissingColumns=True).withColumn(
         "slot", F.floor(epoch_millis("time") / (SLOT_MINUTES * 60_000)))
-    # Written once, because the slots and the order within them both need it.
-    path = work_dir(events.sparkSession, "owned-clicks")
-    events.write.parquet(path)
-    events = events.sparkSession.read.schema(events.schema).parquet(path)
+    # Dealt out once for both uses below, which share that shuffle as long as they read the same columns.
+    # By range and with NULL first, so that a mapping, which has no location id, also counts for clicks at its very time.
+    within = (Window.partitionBy("cookie", "slot").orderBy("time", F.asc_nulls_first("geoname_id"))
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    events = events.repartition("cookie", "slot").withColumn("owner", F.last("email", ignorenulls=True).over(within))
 
-    mapped = F.when(F.col("email").isNotNull(), F.col("time"))
     earlier = Window.partitionBy("cookie").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    slots = events.groupBy("cookie", "slot").agg(F.max_by("email", mapped).alias("latest"))
+    slots = events.groupBy("cookie", "slot").agg(F.max_by("owner", "time").alias("latest"))
     slots = slots.select("cookie", "slot", F.last("latest", ignorenulls=True).over(earlier).alias("before"))
-    # By range, so that a mapping also counts for clicks at its very time.
-    within = Window.partitionBy("cookie", "slot").orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    owned = events.withColumn("owner", F.last("email", ignorenulls=True).over(within)).where("clicks is not null")
-    return (owned.join(slots, ["cookie", "slot"]).withColumn("email", F.coalesce("owner", "before")).where("email is not null")
-            .groupBy("email", "geoname_id").agg(F.sum("clicks").alias("clicks"), F.min("time").alias("first_click"),
+    return (events.where("email is null").join(slots.where("before is not null"), ["cookie", "slot"], "left")
+            .select(F.coalesce("owner", "before").alias("email"), "geoname_id", "time").where("email is not null")
+            .groupBy("email", "geoname_id").agg(F.count(F.lit(1)).alias("clicks"), F.min("time").alias("first_click"),
                                                 F.max("time").alias("last_click")))
 
 
@@ -62,13 +59,22 @@ def profiles(people: DataFrame, owned: DataFrame, locations: DataFrame) -> DataF
     country is the one with most of them, the smallest code of several; a location id
     listed with several countries counts for each.
     """
+    listed = Window.partitionBy("geoname_id").orderBy("country_iso_code")
     countries = locations.where("country_iso_code is not null").select(
-        F.col("geoname_id").cast("long").alias("geoname_id"), "country_iso_code").distinct()
-    most = (owned.select("email", "geoname_id", "clicks").join(countries, "geoname_id")
-            .groupBy("email", "country_iso_code").agg(F.sum("clicks").alias("clicks"))
-            .groupBy("email").agg(F.min(F.struct(-F.col("clicks"), "country_iso_code")).alias("most"))
-            .select("email", F.col("most.country_iso_code").alias("country")))
-    found = owned.groupBy("email").agg(F.sum("clicks").alias("clicks"), F.min("first_click").alias("first_click"),
-                                       F.max("last_click").alias("last_click")).join(most, "email", "left")
+        F.col("geoname_id").cast("long").alias("geoname_id"), "country_iso_code").distinct().withColumn(
+        "repeats", F.row_number().over(listed) > 1)
+    # The totals leave out the repeats of a location id, so one pass gives them together with the country.
+    once = F.when(F.col("repeats"), 0).otherwise(F.col("clicks"))
+    by_country = join_dimension(owned, countries, "geoname_id", "left").groupBy("email", "country_iso_code").agg(
+        F.sum(once).alias("total"), F.sum("clicks").alias("clicks"), F.min("first_click").alias("first_click"),
+        F.max("last_click").alias("last_click"))
+    most = F.min(F.when(F.col("country_iso_code").isNotNull(), F.struct(-F.col("clicks"), "country_iso_code")))
+    found = by_country.groupBy("email").agg(
+        F.sum("total").alias("clicks"), F.min("first_click").alias("first_click"), F.max("last_click").alias("last_click"),
+        most["country_iso_code"].alias("country"))
+    # Written once, because the join reads it twice: to measure it and to join it.
+    path = work_dir(found.sparkSession, "profiles")
+    found.write.parquet(path)
+    found = found.sparkSession.read.schema(found.schema).parquet(path)
     return join_dimension(people.select("uuid", "email"), found, "email", "left").select(
         "uuid", F.coalesce("clicks", F.lit(0).cast("long")).alias("clicks"), "first_click", "last_click", "country")

@@ -78,3 +78,14 @@ def duck_rows(root: str, sql: str) -> list[tuple]:
 
 def same_rows(a: list[tuple], b: list[tuple], ordered: bool = False) -> bool:
     return a == b if ordered else Counter(a) == Counter(b)
+
+
+def counting_reads(df):
+    """The same rows, and a counter that goes up whenever one of them is read."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    return df.sparkSession.createDataFrame(df.rdd.map(counted), df.schema), reads

@@ -7,7 +7,7 @@ from clickatlas.operators import erasure, profiles
 from clickatlas.plans import personal_queries, referrer_queries
 from clickatlas.session import work_dir
 
-from tests.conftest import duck_rows, rows_of, same_rows
+from tests.conftest import counting_reads, duck_rows, rows_of, same_rows
 
 DAY = "2016-05-01 "
 
@@ -29,6 +29,27 @@ def test_a_click_belongs_to_the_latest_owner_of_its_cookie(spark):
                    "4": (0, None, None, None), "5": (0, None, None, None)}
 
 
+def test_profiles_read_clicks_and_their_owners_once(spark):
+    cookie_map = spark.createDataFrame([("c", "a@x", DAY + "10:00:00.0"), ("c", "b@x", DAY + "12:00:00.0"), ("d", "a@x", DAY + "10:00:00.0")],
+                                       "cookie string, email string, timestamp string")
+    clicks, clicks_read = counting_reads(spark.createDataFrame(
+        [("c", DAY + "10:00:00.0", None), ("c", DAY + "11:30:00.0", 2), ("c", DAY + "11:30:00.0", 2), ("c", DAY + "12:00:00.0", None),
+         ("d", DAY + "10:00:00.0", 1), ("e", DAY + "10:00:00.0", 1), (None, None, None)], "cookie string, timestamp string, geoname_id long"))
+    owned = profiles.clicks_per_owner(clicks, profiles.timed_mappings(cookie_map)).collect()
+    ten, half_past, noon = datetime(2016, 5, 1, 10), datetime(2016, 5, 1, 11, 30), datetime(2016, 5, 1, 12)
+    assert set(map(tuple, owned)) == {("a@x", None, 1, ten, ten), ("a@x", 2, 2, half_past, half_past), ("a@x", 1, 1, ten, ten),
+                                      ("b@x", None, 1, noon, noon)}
+    assert len(owned) == 4 and clicks_read.value == 7
+
+    owned, owned_read = counting_reads(spark.createDataFrame(
+        owned, "email string, geoname_id long, clicks long, first_click timestamp_ntz, last_click timestamp_ntz"))
+    people = spark.createDataFrame([("1", "a@x"), ("2", "b@x"), ("3", None)], "uuid string, email string")
+    locations = spark.createDataFrame([(1, "FR"), (2, "FR"), (2, "DE"), (2, "DE"), (2, None)], "geoname_id int, country_iso_code string")
+    assert {tuple(r) for r in profiles.profiles(people, owned, locations).collect()} == {
+        ("1", 4, ten, half_past, "FR"), ("2", 1, noon, noon, None), ("3", 0, None, None, None)}
+    assert owned_read.value == 4
+
+
 def test_forgotten_cookies_leave_landed_lines(spark):
     kept = ['{"cookie":"stays","ip":"1.1.1.1"}', "", None, "null", '{"url":"gone","ip":"1.1.1.1"}', '{"cookie":"GONE"}']
     cleared = {

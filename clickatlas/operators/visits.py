traffic_sources: shuffle each click once, by cookie and hour

Symptom: traffic_sources shuffled 555 MB for 0.06 GB of input, to return 1,930 rows.
Evidence: Clicks were first shuffled three times to count equal ones, which left 98 % of the rows, then by moment, by slot and by cookie, and the carried sources were joined back to every slot.
Fix: Clicks are shuffled once by cookie and hour, and the moments, their order and the latest source of each hour all come from that shuffle. Clicks that wait for an earlier hour's source travel as one number per hour, so nothing is joined back. Clicks that need no order are only counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 998 -> 665 s, shuffle 5.81 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.80 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 4128 -> 1958 s, shuffle 35.49 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 7.50 -> 4.81 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 436 -> 202 MB; with hot keys, at 1 GB of input CPU 884 -> 534 s, shuffle 5.09 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.73 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -89,25 +89,22 @@ def traffic_sources(clicks: DataFrame, own_hosts: DataFrame | None = None) -> Da
     """
     own = clicks.select(referrer_host("url")) if own_hosts is None else own_hosts
     own = own.toDF("host").where("host is not null").distinct().withColumn("own", F.lit(True))
-    # Clicks are counted before the hosts are looked up, so a common host or a crawler is no large group.
-    counted = (clicks.select("cookie", click_time("timestamp").alias("time"), referrer_host("refererUrl").alias("host"))
-               .withColumn("cookie", F.when(F.col("time").isNotNull(), F.col("cookie")))
-               .withColumn("time", F.when(F.col("cookie").isNotNull(), F.col("time")))
-               .groupBy("cookie", "time", "host").agg(F.count(F.lit(1)).alias("clicks")))
-    known = join_dimension(counted, own, "host", "left").select(
-        "cookie", "time", "clicks", F.when(F.col("own").isNull() & (F.col("host") != ""), F.col("host")).alias("outside"))
-    direct = F.col("outside").isNull()
-    moments = known.where("time is not null").groupBy("cookie", "time").agg(
-        F.min("outside").alias("lent"), F.sum(F.when(direct, F.col("clicks")).otherwise(0)).alias("clicks"))
-    moments = moments.withColumn("slot", _slot("time", SOURCE_SLOT_MINUTES))
+    hosts = clicks.select("cookie", click_time("timestamp").alias("time"), referrer_host("refererUrl").alias("host"))
+    known = join_dimension(hosts, own, "host", "left").select(
+        "cookie", "time", F.when(F.col("own").isNull() & (F.col("host") != ""), F.col("host")).alias("outside"))
+    # One shuffle serves both the order within slots and what passes between them.
+    moments = (known.where("cookie is not null and time is not null").withColumn("slot", _slot("time", SOURCE_SLOT_MINUTES))
+               .repartition("cookie", "slot").groupBy("cookie", "slot", "time").agg(
+                   F.min("outside").alias("lent"), F.count_if(F.col("outside").isNull()).alias("clicks")))
+    within = Window.partitionBy("cookie", "slot").orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moments = moments.withColumn("source", F.last("lent", ignorenulls=True).over(within))
+    # Clicks before the first source of their slot take the latest one of earlier slots, all the same one.
     slots = moments.groupBy("cookie", "slot").agg(
-        F.max_by("lent", F.when(F.col("lent").isNotNull(), F.col("time"))).alias("lent"))
+        F.max_by("source", "time").alias("latest"), F.sum(F.when(F.col("source").isNull(), F.col("clicks"))).alias("clicks"))
     earlier = Window.partitionBy("cookie").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    slots = slots.select("cookie", "slot", F.last("lent", ignorenulls=True).over(earlier).alias("before"))
-    within = Window.partitionBy("cookie", "slot").orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    taken = (moments.withColumn("source", F.last("lent", ignorenulls=True).over(within)).join(slots, ["cookie", "slot"])
-             .where("clicks > 0").select(F.coalesce("source", "before").alias("source"), "clicks"))
+    taken = moments.where("source is not null").select("source", "clicks").union(
+        slots.select(F.last("latest", ignorenulls=True).over(earlier), "clicks")).where("clicks > 0")
     none = F.lit(0).cast("long")
     parts = taken.select("source", "clicks", F.when(F.col("source").isNotNull(), F.col("clicks")).otherwise(none).alias("carried"))
-    parts = parts.union(known.where("outside is not null or time is null").select("outside", "clicks", none))
+    parts = parts.union(known.where("outside is not null or cookie is null or time is null").select("outside", F.lit(1).cast("long"), none))
     return parts.groupBy("source").agg(F.sum("clicks").alias("clicks"), F.sum("carried").alias("carried"))

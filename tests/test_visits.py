@@ -4,6 +4,8 @@ from datetime import date, datetime
 
 from clickatlas.operators import visits
 
+from tests.conftest import counting_reads
+
 CLICK = "url string, refererUrl string, cookie string, timestamp string"
 DAY = "2016-02-28 "
 
@@ -44,6 +46,20 @@ def test_direct_clicks_take_the_latest_outside_source(spark):
         (None, 3, 0), ("one.example", 3, 2), ("two.example", 2, 0)}
 
 
+def test_sources_pass_over_hours_from_one_shuffle_of_the_clicks(spark):
+    df, reads = counting_reads(clicks(
+        spark, ("p", None, "a", DAY + "09:10:00.0"), ("p", "http://one.example/", "a", DAY + "09:20:00.0"),
+        ("p", "http://two.example/", "a", DAY + "09:40:00.0"), ("p", "http://own.example/", "a", DAY + "11:10:00.0"),
+        ("p", "http://own.example/", "a", DAY + "11:10:00.0"), ("p", "http://one.example/", "a", DAY + "11:20:00.0"),
+        ("p", None, "a", DAY + "11:30:00.0"), ("p", "", "a", DAY + "23:00:00.0"), ("p", None, None, DAY + "23:00:00.0"),
+        ("p", None, None, None), ("p", "http://two.example/", None, None)))
+    own = spark.createDataFrame([("own.example",), (None,)], "host string")
+    assert {tuple(r) for r in visits.traffic_sources(df, own).collect()} == {
+        (None, 3, 0), ("one.example", 4, 2), ("two.example", 4, 2)}
+    # Once for the shuffle, and once for the clicks that need no order.
+    assert reads.value == 2 * 11
+
+
 def test_no_clicks_give_no_rows(spark):
     none = clicks(spark)
     assert visits.visits(none).isEmpty() and visits.active_visitors(none).isEmpty() and visits.traffic_sources(none).isEmpty()

click_visits: shuffle clicks once, and only long visits again

Symptom: click_visits shuffled 793 MB for 0.06 GB of input.
Evidence: Clicks were read, parsed and shuffled by cookie, slot and URL twice, once to find where visits start and once to count them. Then every URL was shuffled three more times to join its visit's start and to count the pages, though a visit within one slot needs neither.
Fix: Clicks are shuffled once by cookie and slot of the pause's length, and all steps start from there. Only visits over several slots get their start joined and their pages counted across slots.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 808 -> 507 s, shuffle 7.89 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.45 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 285 -> 352 MB; at 6 GB of input CPU 3448 -> 1741 s, shuffle 47.19 -> 10.94 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 2.69 GB, longest task 47 -> 16 s, peak JVM execution memory of a task 403 -> 252 MB; with hot keys, at 1 GB of input CPU 689 -> 497 s, shuffle 7.01 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.41 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 285 -> 352 MB.

@@ -35,22 +35,29 @@ def visits(clicks: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
     not count.
     """
     timed = clicks.select("cookie", "url", click_time("timestamp").alias("time"), referrer_host("refererUrl").alias("host"))
-    timed = timed.where("cookie is not null and time is not null").withColumn("slot", _slot("time", pause_minutes))
-    # Clicks in one slot of a pause's length always belong together.
+    timed = timed.withColumn("slot", _slot("time", pause_minutes)).where("cookie is not null and slot is not null")
+    # Clicks in one slot of a pause's length always belong together. All steps below start from this one shuffle,
+    # as long as they read the same columns of the clicks.
     first = F.min(F.struct("time", F.isnull("host").alias("unknown"), "host")).alias("first")
-    seen = timed.groupBy("cookie", "slot", "url").agg(first, F.max("time").alias("last"), F.count(F.lit(1)).alias("clicks"))
+    seen = timed.repartition("cookie", "slot").groupBy("cookie", "slot", "url").agg(
+        first, F.max("time").alias("last"), F.count(F.lit(1)).alias("clicks"))
     slots = seen.groupBy("cookie", "slot").agg(F.min("first.time").alias("begin"), F.max("last").alias("end"))
     in_order = Window.partitionBy("cookie").orderBy("slot")
     pause = epoch_millis("begin") - epoch_millis(F.lag("end").over(in_order))
-    opened = slots.withColumn("pause", pause).withColumn(
-        "opens", F.when(F.col("pause").isNull() | (F.col("pause") > pause_minutes * 60_000), F.col("begin")))
-    started = opened.select("cookie", "slot", F.last("opens", ignorenulls=True).over(in_order).alias("started_at"))
-    pages = seen.join(started, ["cookie", "slot"]).groupBy("cookie", "started_at", "url").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("clicks").alias("clicks"))
-    return pages.groupBy("cookie", "started_at").agg(
-        F.max("last").alias("ended_at"), F.sum("clicks").alias("clicks"), F.count("url").alias("pages"),
-        F.min("first").alias("first")).select(
-        "cookie", "started_at", "ended_at", "clicks", "pages", F.col("first.host").alias("referrer_host"))
+    opened = slots.withColumn("goes_on", F.coalesce(pause <= pause_minutes * 60_000, F.lit(False)))
+    started = F.last(F.when(~F.col("goes_on"), F.col("begin")), ignorenulls=True).over(in_order)
+    # Only visits over several slots have to be put together; their pages may repeat from slot to slot.
+    several = F.col("goes_on") | F.lead("goes_on", 1, False).over(in_order)
+    shared = opened.select("cookie", "slot", F.when(several, started).alias("started_at")).where("started_at is not null")
+    joined = seen.join(shared, ["cookie", "slot"], "left")
+    totals = (F.min("first").alias("first"), F.max("last").alias("last"), F.sum("clicks").alias("clicks"))
+    short = joined.where("started_at is null").groupBy("cookie", "slot")
+    long = (joined.where("started_at is not null").groupBy("cookie", "started_at", "url").agg(*totals)
+            .groupBy("cookie", "started_at"))
+    short, long = (v.agg(*totals, F.count("url").alias("pages")).select(
+        "cookie", F.col("first.time").alias("started_at"), F.col("last").alias("ended_at"), "clicks", "pages",
+        F.col("first.host").alias("referrer_host")) for v in (short, long))
+    return short.union(long)
 
 
 def active_visitors(clicks: DataFrame) -> DataFrame:

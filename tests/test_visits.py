@@ -26,6 +26,19 @@ def test_a_pause_of_exactly_the_limit_does_not_end_a_visit(spark):
     assert visits.visits(df, pause_minutes=31).count() == 2
 
 
+def test_visits_of_any_length_come_from_one_reading_of_the_clicks(spark):
+    df, reads = counting_reads(clicks(
+        spark, ("p", "http://b.example/", "a", DAY + "09:59:00.0"), ("q", None, "a", DAY + "10:01:00.0"), ("p", None, "a", DAY + "10:31:00.0"),
+        ("p", None, "a", DAY + "10:31:00.0"), ("p", "http://c.example/", "a", DAY + "11:05:00.0"), ("q", None, "a", DAY + "11:06:00.0"),
+        (None, None, "b", DAY + "10:01:00.0"), (None, None, "b", DAY + "10:01:00.0"), ("p", None, None, None)))
+    at = datetime(2016, 2, 28)
+    assert sorted(map(tuple, visits.visits(df).collect())) == [
+        ("a", at.replace(hour=9, minute=59), at.replace(hour=10, minute=31), 4, 2, "b.example"),
+        ("a", at.replace(hour=11, minute=5), at.replace(hour=11, minute=6), 2, 2, "c.example"),
+        ("b", at.replace(hour=10, minute=1), at.replace(hour=10, minute=1), 2, 0, None)]
+    assert reads.value == 9
+
+
 def test_visitors_stay_active_for_a_month_and_count_once(spark):
     df = clicks(spark, *[("p", None, c, d) for c, d in (
         ("a", "2016-02-28"), ("a", "2016-02-28"), ("a", "2016-03-02"), ("b", "2016-03-02"), ("b", "2016-05-01"), (None, "2016-06-01"))])

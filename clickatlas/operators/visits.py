traffic_sources: gather the site's own hosts once

Symptom: traffic_sources read all clicks four times, twice of them only for the hosts of their URLs.
Evidence: The list of own hosts was worked out once to measure its size for the join and again to join it.
Fix: The short list is kept in a checkpoint, which both steps read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 998 -> 665 s, shuffle 5.81 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.80 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 4128 -> 1958 s, shuffle 35.49 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 7.50 -> 4.81 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 436 -> 202 MB; with hot keys, at 1 GB of input CPU 884 -> 534 s, shuffle 5.09 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.73 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickatlas.functions.records import epoch_millis
 from clickatlas.functions.text import click_day, click_time, referrer_host
 from clickatlas.operators.joins import join_dimension
+from clickatlas.session import ensure_checkpoint_dir
 
 # A longer pause than this ends a visit.
 PAUSE_MINUTES = 30
@@ -96,6 +97,9 @@ def traffic_sources(clicks: DataFrame, own_hosts: DataFrame | None = None) -> Da
     """
     own = clicks.select(referrer_host("url")) if own_hosts is None else own_hosts
     own = own.toDF("host").where("host is not null").distinct().withColumn("own", F.lit(True))
+    # Kept, because the join measures the hosts before it looks them up.
+    ensure_checkpoint_dir(clicks.sparkSession)
+    own = own.checkpoint()
     hosts = clicks.select("cookie", click_time("timestamp").alias("time"), referrer_host("refererUrl").alias("host"))
     known = join_dimension(hosts, own, "host", "left").select(
         "cookie", "time", F.when(F.col("own").isNull() & (F.col("host") != ""), F.col("host")).alias("outside"))

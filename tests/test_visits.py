@@ -73,6 +73,13 @@ def test_sources_pass_over_hours_from_one_shuffle_of_the_clicks(spark):
     assert reads.value == 2 * 11
 
 
+def test_own_hosts_are_gathered_once(spark):
+    df, reads = counting_reads(clicks(spark, ("http://own.example/p", "http://own.example/", "a", DAY + "09:10:00.0"), (None, "http://one.example/", "a", None)))
+    assert {tuple(r) for r in visits.traffic_sources(df).collect()} == {(None, 1, 0), ("one.example", 1, 0)}
+    # Once for the hosts, and twice for the sources.
+    assert reads.value == 3 * 2
+
+
 def test_no_clicks_give_no_rows(spark):
     none = clicks(spark)
     assert visits.visits(none).isEmpty() and visits.active_visitors(none).isEmpty() and visits.traffic_sources(none).isEmpty()
